@@ -1,0 +1,86 @@
+"""Feeding the loaded history to a job that needs its input in ``received_at`` order.
+
+A table's files are in no particular order, and a watermark discards what comes too late. So
+the history is cut into spans of time that are released into a watched folder one by one.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillbook.functions.periods import epoch_seconds
+from tillbook.operators.joins import stack
+from tillbook.session import temporary_settings
+from tillbook.sources.storage import Location
+from tillbook.sources.stored_table import Journal
+from tillbook.sources.tables import Layout, read_tables, table_path
+from tillbook.streaming.runner import table_stream
+
+ROWS_PER_SPAN = 500_000_000
+
+# With at least two spans, no batch is the whole history.
+_MIN_SPANS = 2
+# Every state partition writes a checkpoint in every batch and Spark never merges them, so a
+# short history gets fewer than the session's shuffle partitions.
+_ROWS_PER_STATE_PARTITION = 100_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    layouts: Sequence[Layout],
+    feed_dir: str,
+    start: Callable[..., StreamingQuery],
+    rows_per_span: int = ROWS_PER_SPAN,
+) -> None:
+    """Run ``start`` on one stream per table until the history is used up.
+
+    ``start`` must return a query that stops when it has caught up. Run again with the same
+    ``feed_dir``, the backfill goes on with the spans that are still waiting.
+    """
+    waiting = {layout: f"{feed_dir}/waiting/{layout.name}" for layout in layouts}
+    journal = Journal(spark, feed_dir)
+    if journal.read() is None:
+        for layout in layouts:
+            Location(spark, table_path(feed_dir, layout.name)).make_folder()
+        journal.write({"rows": _cut_into_spans(spark, data_dir, waiting, rows_per_span)})
+    needed = journal.read()["rows"] // _ROWS_PER_STATE_PARTITION + 1
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
+
+    def catch_up() -> None:
+        # A span's files are unordered too, so it has to be taken in a single batch.
+        streams = (table_stream(spark, feed_dir, layout, batch_bytes=None) for layout in layouts)
+        with temporary_settings(spark, {_PARTITIONS: str(partitions)}):
+            query = start(*streams)
+        query.awaitTermination()
+
+    folders = {name for path in waiting.values() for name in Location(spark, path).children()}
+    spans = sorted(name for name in folders if name.startswith("span="))
+    for name in spans:
+        for layout, path in waiting.items():
+            folder = Location(spark, f"{path}/{name}")
+            if folder.exists():
+                folder.move_to(f"{table_path(feed_dir, layout.name)}/{name}")
+        catch_up()
+    if not spans:
+        catch_up()
+
+
+def _cut_into_spans(
+    spark: SparkSession, data_dir: str, folders: dict[Layout, str], rows_per_span: int
+) -> int:
+    """Write each table by equal spans of time, named so that they sort; return the row count."""
+    tables = read_tables(spark, data_dir, *folders)
+    seconds = epoch_seconds("received_at").cast("double")
+    arrivals = stack(table.select(seconds.alias("seconds")) for table in tables)
+    rows, first, last = arrivals.agg(F.count("*"), F.min("seconds"), F.max("seconds")).first()
+    spans = max(_MIN_SPANS, math.ceil(rows / rows_per_span))
+    number = F.width_bucket(seconds, F.lit(first or 0.0), F.lit((last or 0.0) + 1), spans)
+    for table, folder in zip(tables, folders.values()):
+        by_span = table.withColumn("span", F.lpad(number.cast("string"), 9, "0"))
+        by_span.write.mode("overwrite").partitionBy("span").parquet(folder)
+    return rows

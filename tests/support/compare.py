@@ -37,6 +37,11 @@ def in_order(unsorted) -> list[tuple]:
     return sorted(unsorted, key=lambda row: [(value is not None, value) for value in row])
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. A rewritten partition has new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def assert_matches_statement(frame: DataFrame, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the named SQL statement."""
     with connect(data_dir) as database:

@@ -5,6 +5,7 @@ a row once no partner can still arrive, so the join's state stays a few weeks de
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,10 @@ DISORDER = "24 hours"
 # lanes and its header is copied to each. A running job's checkpoint depends on the number.
 LANES = 4
 
+# Watermarks start at 1970 and would drop rows with an earlier or a zero timestamp, so event
+# times run exactly 2,000 years ahead. Progress reports show the year 2024 as 4024.
+_CLOCK_LEAD = timedelta(days=730_485)
+
 
 def match_in_time(
     orders: DataFrame,
@@ -140,7 +145,7 @@ def stream_unmatched_lines(
 
 
 def _event_time() -> Column:
-    return F.timestamp_seconds(epoch_seconds("received_at"))
+    return F.timestamp_seconds(epoch_seconds("received_at") + int(_CLOCK_LEAD.total_seconds()))
 
 
 def _alerts(lines: DataFrame, reason: str) -> DataFrame:

@@ -6,14 +6,18 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.build import deliver, line, order
+from tests.support.build import deliver, line, order, sales
 from tests.support.compare import assert_matches_statement, fetch, rows
 from tillbook.catalog import QUERIES
 from tillbook.session import temporary_settings
 from tillbook.sources.stored_table import StoredTable
 from tillbook.sources.tables import ITEMS, ORDERS
 from tillbook.streaming.loading import stream_ingest_order_items, stream_order_upsert
-from tillbook.streaming.matching import start_line_alerts, stream_store_sales_outliers
+from tillbook.streaming.matching import (
+    match_in_time,
+    start_line_alerts,
+    stream_store_sales_outliers,
+)
 from tillbook.streaming.runner import table_stream
 
 
@@ -59,12 +63,30 @@ def test_rows_in_any_order_with_stops(
     assert_matches_statement(run(), folder, name)
 
 
-def test_matched_streams_resume_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+def test_matched_streams_resume_after_stops_and_take_up_later_files(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     def run():
-        return stream_store_sales_outliers(spark, awkward_dir, str(tmp_path))
+        return stream_store_sales_outliers(spark, folder, str(tmp_path / "out"))
+
+    def arrive(when: str) -> str:
+        tables = (ORDERS.name, ITEMS.name)
+        arrived = {name: fetch(awkward_dir, f"FROM {name} WHERE {when}") for name in tables}
+        return deliver(tmp_path / "in", **arrived)
+
+    folder = arrive("received_at < '2024-04-01'")
+    run_until_stopped(monkeypatch, run, batch=0, stored=False)
+    run_until_stopped(monkeypatch, run, batch=1, stored=True)
+    arrive("received_at >= '2024-04-01'")
+    assert_matches_statement(run(), folder, "stream_store_sales_outliers")
+
 
-    run_until_stopped(monkeypatch, run, batch=2, stored=True)
-    assert_matches_statement(run(), awkward_dir, "stream_store_sales_outliers")
+def test_a_hot_order_is_spread_over_lanes_and_loses_no_pair(spark):
+    lines = [line(1, line_id=n) for n in range(1000)] + [line(2)]
+    orders, items = sales(spark, [order(1), order(1), order(2)], lines)
+    pairs = match_in_time(orders, items, [], "inner", hot_orders=[1])
+    assert rows(pairs.groupBy("order_id").count()) == [(1, 2000), (2, 1)]
+    assert max(rows(pairs.groupBy("lane").count(), "count")) < (100,)
 
 
 def test_a_line_waits_seven_days_for_its_order_across_restarts(spark, tmp_path):
@@ -102,4 +124,4 @@ def test_csv_files_are_loaded_once_each(spark, tmp_path):
 def test_orders_without_an_id_are_set_aside(spark, tmp_path):
     folder = deliver(tmp_path, store_orders=[order(1), order(None, store=9)])
     assert rows(stream_order_upsert(spark, folder, f"{folder}/out"), "order_id") == [(1,)]
-    assert rows(spark.read.parquet(f"{folder}/out/orders_without_id"), "store_id") == [(9,)]
+    assert rows(spark.read.parquet(f"{folder}/out/live/orders_without_id"), "store_id") == [(9,)]

@@ -42,6 +42,11 @@ def order_headers(orders: DataFrame, order_keys: Keys) -> DataFrame:
     return known.groupBy("order_id", *order_keys).agg(F.count("*").alias("copies"))
 
 
+def with_order_copies(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``copies``: the number of order rows that have the line's ``order_id``."""
+    return join_groups(lines, order_headers(orders, []), ["order_id"], how)
+
+
 def line_measures(items: DataFrame, line_keys: Keys = ()) -> DataFrame:
     """Each line's ``order_id`` and keys, with its ``line_count``, ``units`` and ``cents``."""
     return items.select(
@@ -74,6 +79,8 @@ def line_sales(
     Sum the three measures over any grouping of the keys; do not count the rows.
     """
     lines = line_measures(items, line_keys)
+    if not order_keys:
+        return _weigh(with_order_copies(lines, orders))
     return _weigh(lines.join(order_headers(orders, order_keys), "order_id"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import sum_or_zero
 from tillbook.operators.joins import stack
-from tillbook.sources.csv_files import read_csv, write_csv
+from tillbook.sources.csv_files import read_csv, write_csv_tables
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import ALL_TABLES, Layout, read_table
 
@@ -31,8 +31,8 @@ def export_tables_csv(
 ) -> DataFrame:
     """Write the five tables as CSV inputs for the batch job, and count what reads back."""
     output_dir = output_folder(spark, output_dir)
-    for layout in ALL_TABLES:
-        write_csv(read_table(spark, data_dir, layout), output_dir, layout)
+    tables = {layout: read_table(spark, data_dir, layout) for layout in ALL_TABLES}
+    write_csv_tables(spark, tables, output_dir)
     return stack(
         control_totals(read_csv(spark, output_dir, layout, check_header=True), layout)
         for layout in ALL_TABLES

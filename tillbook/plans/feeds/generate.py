@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount
 from tillbook.operators.ordering import running_totals
 from tillbook.operators.sales import sales_lines
-from tillbook.sources.csv_files import read_csv, write_csv
+from tillbook.sources.csv_files import read_csv, write_csv_tables
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, STORES, Layout, read_tables
 
@@ -99,8 +99,7 @@ def generate_tables(spark: SparkSession, chain: Chain) -> dict[Layout, DataFrame
 
 def write_dataset(spark: SparkSession, output_dir: str, chain: Chain) -> None:
     """Replace the five CSV folders under ``output_dir`` with a generated data set."""
-    for layout, rows in generate_tables(spark, chain).items():
-        write_csv(rows, output_dir, layout)
+    write_csv_tables(spark, generate_tables(spark, chain), output_dir)
 
 
 def generate_retail_dataset(
@@ -108,8 +107,9 @@ def generate_retail_dataset(
 ) -> DataFrame:
     """Write a synthetic CSV data set as large as the real one, and return its lines as stored."""
     real = read_tables(spark, data_dir, STORES, PRODUCTS, CUSTOMERS, ORDERS)
+    sizes = run_together(spark, (table.count for table in real))
     output_dir = output_folder(spark, output_dir)
-    write_dataset(spark, output_dir, Chain(seed, *(table.count() for table in real)))
+    write_dataset(spark, output_dir, Chain(seed, *sizes))
     orders, items, products = (
         read_csv(spark, output_dir, layout) for layout in (ORDERS, ITEMS, PRODUCTS)
     )

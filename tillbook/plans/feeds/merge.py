@@ -71,10 +71,14 @@ def merge_catalog(table: StoredTable, edition: DataFrame) -> None:
 def merge_order_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the current version of every loaded order, then upsert the delivered order files."""
+    """Upsert the delivered order files into the table of current orders.
+
+    The first run starts that table with the latest version of every loaded order.
+    """
     output_dir = output_folder(spark, output_dir)
     table = keyed_table(spark, f"{output_dir}/merged_orders", ORDERS.key)
-    start_table(table, latest_versions(read_table(spark, data_dir, ORDERS), ORDERS), ORDERS)
+    if not table.exists():
+        start_table(table, latest_versions(read_table(spark, data_dir, ORDERS), ORDERS), ORDERS)
     merge_orders(table, _take_delivery(spark, data_dir, output_dir, ORDERS))
     return table.read()
 
@@ -82,11 +86,16 @@ def merge_order_deliveries(
 def merge_catalog_edition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a new catalog edition into the loaded one, marking added, changed and retired rows."""
+    """Merge a new catalog edition into the stored one, marking added, changed and retired rows.
+
+    The first run starts the stored catalog from the loaded products, whose category and price
+    the result shows as ``old_*``.
+    """
     output_dir = output_folder(spark, output_dir)
     products = read_table(spark, data_dir, PRODUCTS)
     table = keyed_table(spark, f"{output_dir}/merged_catalog", PRODUCTS.key)
-    start_table(table, products, PRODUCTS)
+    if not table.exists():
+        start_table(table, products, PRODUCTS)
     merge_catalog(table, _take_delivery(spark, data_dir, output_dir, PRODUCTS))
     before = products.select(
         "product_id",

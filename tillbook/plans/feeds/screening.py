@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import stack
 from tillbook.sources.csv_format import typed_columns
 from tillbook.sources.csv_lines import check_headers, field_count, split_fields
-from tillbook.sources.parquet import publish
+from tillbook.sources.parquet import publish_all
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import DELIVERED_TABLES, Layout, read_landed_lines, table_path
 
@@ -50,12 +50,12 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load sound CSV lines into typed tables and set the others aside, each with its reason."""
     output_dir = output_folder(spark, output_dir)
-    quarantine = []
+    tables, quarantine = {}, []
     for layout in DELIVERED_TABLES:
         accepted, faulty = screen_lines(read_landed_lines(spark, data_dir, layout), layout)
-        publish(accepted, table_path(f"{output_dir}/accepted", layout.name))
+        tables[table_path(f"{output_dir}/accepted", layout.name)] = accepted
         quarantine.append(faulty)
-    return publish(stack(quarantine), f"{output_dir}/csv_quarantine")
+    return publish_all(spark, {f"{output_dir}/csv_quarantine": stack(quarantine), **tables})[0]
 
 
 def _source_table(layout: Layout) -> Column:

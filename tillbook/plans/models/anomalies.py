@@ -1,9 +1,9 @@
 """Store days that neither the weekday, the store's trend nor a chain-wide peak explains.
 
 Expected sales are ``trend * weekday_factor * chain_factor``. Each factor is fitted in turn as
-a ratio of sums while the others are held. The day under test, and for the chain factor its
-whole store, is left out of these sums, so that no day explains itself. Between sweeps, extreme
-days are pulled in, so that they don't bend the factors of the days around them.
+a ratio of sums while the others are held. The day under test is left out of these sums, so that
+no day explains itself. Between sweeps, extreme days are pulled in, so that they don't bend the
+factors of the days around them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -17,6 +17,8 @@ from tillbook.sources.tables import ITEMS, ORDERS, STORES, read_tables
 # The trend is the store's level over this many days on either side.
 TREND_DAYS = 28
 SWEEPS = 2
+# The chain factor is the median over pools of stores, which one store's outage cannot move.
+POOLS = 6
 # Days are pulled in to this many deviations for fitting, and flagged beyond the second number.
 FIT_DEVIATIONS = 3
 FLAG_DEVIATIONS = 4
@@ -62,37 +64,61 @@ def seasonal_store_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sweep(days: DataFrame) -> DataFrame:
     trend, weekday, chain = F.col("trend"), F.col("weekday_factor"), F.col("chain_factor")
     store = Window.partitionBy("store_id")
-    same_weekday = Window.partitionBy("store_id", F.weekday("sale_date"))
     miss = F.sqrt("tamed") - F.sqrt("expected")
 
     def bound(side: int) -> Column:
         root = F.sqrt("expected") + F.col("bias") + side * FIT_DEVIATIONS * F.col("spread")
         return F.when(root < 0, 0.0).otherwise(root**2)
 
-    # A store that seldom sells has a tiny deviation, and yet one ordinary sale is no anomaly.
-    usual_sale = F.median(F.when(F.col("sold") > 0, F.col("sold"))).over(store)
-    quiet_share = F.avg((F.col("sold") == 0).cast("int")).over(store)
-    least_spread = F.sqrt(usual_sale) * F.greatest(quiet_share / 2, F.lit(0.005))
-    spread = F.greatest(F.stddev(miss).over(store), least_spread)
     return (
-        days.withColumn("chain_factor", _factor(trend * weekday, Window.partitionBy("sale_date")))
-        .withColumn("weekday_factor", _factor(trend * chain, same_weekday))
+        days.withColumn("chain_factor", _chain_factor(trend * weekday))
+        .withColumn("weekday_factor", _weekday_factor(trend * chain))
         .withColumn("trend", _trend())
         .withColumn("expected", trend * weekday * chain)
-        .withColumns({"bias": F.avg(miss).over(store), "spread": spread})
+        .withColumns({"bias": F.avg(miss).over(store), "spread": _spread(miss)})
         .withColumn("tamed", F.least(F.greatest("sold", bound(-1)), bound(1)))
     )
 
 
+def _spread(miss: Column) -> Column:
+    """The store's deviation, widened on busy days as far as its misses grow with its sales."""
+    store = Window.partitionBy("store_id")
+    growth = F.greatest(F.regr_slope(miss**2, "expected").over(store), F.lit(0.0))
+    above_average = F.greatest(F.col("expected") - F.avg("expected").over(store), F.lit(0.0))
+    deviation = F.sqrt(F.variance(miss).over(store) + growth * above_average)
+    # A store that seldom sells has a tiny deviation, and yet one ordinary sale is no anomaly.
+    usual_sale = F.median(F.when(F.col("sold") > 0, F.col("sold"))).over(store)
+    quiet_share = F.avg((F.col("sold") == 0).cast("int")).over(store)
+    return F.greatest(deviation, F.sqrt(usual_sale) * F.greatest(quiet_share / 2, F.lit(0.005)))
+
+
 def _others(term: Column, window: WindowSpec) -> Column:
     """The sum of a non-negative term over the other rows of the window."""
     own = F.coalesce(term, F.lit(0.0))
     return F.greatest(F.sum(own).over(window) - own, F.lit(0.0))
 
 
-def _factor(otherwise_expected: Column, window: WindowSpec) -> Column:
-    seen = _others(F.when(otherwise_expected.isNotNull(), F.col("tamed")), window)
-    return F.coalesce(ratio(seen, _others(otherwise_expected, window)), F.lit(1.0))
+def _chain_factor(otherwise_expected: Column) -> Column:
+    """How the day went for the stores outside this one's pool; 1 if there are none."""
+    pool = F.pmod("store_id", F.lit(POOLS))
+
+    def pooled(term: Column, number: int) -> Column:
+        counts = (pool == number) & otherwise_expected.isNotNull()
+        return F.sum(F.when(counts, term)).over(Window.partitionBy("sale_date"))
+
+    factors = (
+        F.when(pool != n, ratio(pooled(F.col("tamed"), n), pooled(otherwise_expected, n)))
+        for n in range(POOLS)
+    )
+    rising = F.sort_array(F.array_compact(F.array(*factors)))
+    lower, upper = (F.get(rising, F.shiftright(F.size(rising) - step, 1)) for step in (1, 0))
+    return F.coalesce((lower + upper) / 2, F.lit(1.0))
+
+
+def _weekday_factor(otherwise_expected: Column) -> Column:
+    same_weekday = Window.partitionBy("store_id", F.weekday("sale_date"))
+    seen = _others(F.when(otherwise_expected.isNotNull(), F.col("tamed")), same_weekday)
+    return F.coalesce(ratio(seen, _others(otherwise_expected, same_weekday)), F.lit(1.0))
 
 
 def _trend() -> Column:

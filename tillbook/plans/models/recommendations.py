@@ -1,26 +1,29 @@
 """Products that a customer has not bought yet and is likely to."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import Baskets
-from tillbook.operators.joins import join_groups, stack
+from tillbook.operators.joins import stack
 from tillbook.operators.ordering import with_position
 from tillbook.operators.ranking import first_rows
 from tillbook.operators.sales import line_sales
+from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, read_tables
 
 CUTOFF = date(2024, 10, 1)
 
-# The model knows for each product its strongest companions among those it shares baskets with.
-COMPANIONS = 5
-MIN_SHARED_ORDERS = 2
+# A product accompanies another if they share this many baskets and the one makes the other this
+# much likelier. Every such companion is used, however many a product has.
+MIN_SHARED_ORDERS = 3
+MIN_PULL = 0.05
 # Counts of baskets are padded by this much, so that a chance meeting of rare products is weak.
 _CAUTION = 10
-# The best-seller list is searched for products that a customer lacks in pages of this size.
+# The best-seller chart is searched for products that a customer lacks in pages of this size.
 _PAGE = 64
 _OWNERSHIP = ["customer_id", "product_id"]
 
@@ -31,31 +34,29 @@ def recommend(
     """For each customer who bought before the cutoff, the best products that they lack.
 
     A product's score estimates the chance that such a customer buys it: its share of all
-    buyers, plus the pull of those of the customer's products that it accompanies. The best
-    sellers that a customer lacks always compete, so the list is exactly the top of that score
-    over the whole range, and is short only if the range runs out.
+    buyers, plus the strongest pull of a product of theirs that it accompanies. The best sellers
+    that a customer lacks always compete, so the list is exactly the top of that score over the
+    whole range, and is short only if the range runs out.
     """
     earlier = orders.dropna(subset="customer_id").where(F.col("order_date") < F.lit(cutoff))
     sales = line_sales(earlier, items.dropna(subset="product_id"), ["customer_id"])
     purchases = materialize(sales.select("order_id", *_OWNERSHIP), "purchases")
-    owned = materialize(purchases.select(_OWNERSHIP).distinct(), "owned")
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    chart = with_position(buyers, [F.desc("buyers"), "product_id"], "position")
-
-    pulled = (
-        join_groups(owned, _companions(purchases), ["product_id"])
-        .select("customer_id", F.col("companion").alias("product_id"), "pull")
-        .join(owned, _OWNERSHIP, "left_anti")
+    (owned, chart), companions = run_together(
+        orders.sparkSession, [partial(_ownership, purchases), partial(_companions, purchases)]
+    )
+    shares = chart.select(F.col("product_id").alias("companion"), "share")
+    pulled = owned.join(companions.join(shares, "companion"), "product_id").select(
+        "customer_id",
+        F.col("companion").alias("product_id"),
+        (F.col("share") + F.col("pull")).alias("score"),
     )
+    lacking = pulled.join(owned, _OWNERSHIP, "left_anti")
     candidates = (
-        stack([pulled, _missing_best_sellers(owned, customers, chart, count)])
+        stack([lacking, _missing_best_sellers(owned, chart, count)])
         .groupBy(_OWNERSHIP)
-        .agg(F.coalesce(F.max("pull"), F.lit(0.0)).alias("pull"))
+        .agg(F.max("score").alias("score"))
     )
-    score = F.col("buyers") / max(customers.count(), 1) + F.col("pull")
-    scored = candidates.join(chart, "product_id").withColumn("score", score)
-    best = first_rows(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
+    best = first_rows(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
@@ -64,6 +65,14 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = C
     return recommend(*read_tables(spark, data_dir, ORDERS, ITEMS), cutoff)
 
 
+def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who has which product, and the chart: each product's ``position`` and ``share`` of buyers."""
+    owned = materialize(purchases.select(_OWNERSHIP).distinct(), "owned")
+    buyers = max(owned.select("customer_id").distinct().count(), 1)
+    shares = owned.groupBy("product_id").agg((F.count("*") / buyers).alias("share"))
+    return owned, with_position(shares, [F.desc("share"), "product_id"], "position")
+
+
 def _companions(purchases: DataFrame) -> DataFrame:
     """Each product's ``pull`` on a companion: how much likelier it makes it in the same basket."""
     baskets = Baskets(purchases, MIN_SHARED_ORDERS)
@@ -80,14 +89,12 @@ def _companions(purchases: DataFrame) -> DataFrame:
         for own, other in ("ab", "ba")
     ]
     pairs = baskets.with_supports(baskets.frequent_pairs())
-    pulls = pairs.select(F.inline(F.array(*both_ways))).where(F.col("pull") > 0)
-    return first_rows(pulls, ["product_id"], [F.desc("pull"), "companion"], COMPANIONS)
+    pulls = pairs.select(F.inline(F.array(*both_ways))).where(F.col("pull") >= MIN_PULL)
+    return materialize(pulls, "companions")
 
 
-def _missing_best_sellers(
-    owned: DataFrame, customers: DataFrame, chart: DataFrame, count: int
-) -> DataFrame:
-    """At least the ``count`` best sellers that each customer lacks.
+def _missing_best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """At least the ``count`` best sellers that each customer lacks, scored by their share.
 
     Someone who has n products lacks that many among the first n + ``count`` positions.
     """
@@ -97,13 +104,17 @@ def _missing_best_sellers(
         .groupBy("customer_id", page)
         .agg(F.collect_list("position").alias("taken"))
     )
-    last_page = F.floor((F.col("products") + count - 1) / _PAGE)
-    pages = customers.select("customer_id", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
+    last_page = F.floor((F.col("count") + count - 1) / _PAGE)
+    pages = (
+        owned.groupBy("customer_id")
+        .count()
+        .select("customer_id", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
+    )
     positions = F.sequence(F.col("page") * _PAGE + 1, (F.col("page") + 1) * _PAGE)
     free = F.slice(F.coalesce(F.array_except(positions, "taken"), positions), 1, count)
     return (
         pages.join(taken, ["customer_id", "page"], "left")
         .select("customer_id", F.explode(free).alias("position"))
         .join(chart, "position")
-        .select(_OWNERSHIP)
+        .select(*_OWNERSHIP, F.col("share").alias("score"))
     )

@@ -11,8 +11,8 @@ from tillbook.operators.sales import (
     distinct_orders,
     line_measures,
     line_sales,
-    order_headers,
     totals,
+    with_order_copies,
 )
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
@@ -23,11 +23,9 @@ _RANGE_BITS = 16
 def reconcile_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and revenue by load month and fate, as loaded and as multiplied by re-sent orders."""
     month = month_start(F.to_date("received_at")).alias("month")
-    lines = (
-        line_measures(items, ["product_id", month])
-        .join(products.select("product_id", F.lit(True).alias("listed")), "product_id", "left")
-        .join(order_headers(orders, []), "order_id", "left")
-    )
+    catalog = products.select("product_id", F.lit(True).alias("listed"))
+    looked_up = line_measures(items, ["product_id", month]).join(catalog, "product_id", "left")
+    lines = with_order_copies(looked_up, orders, "left")
     outcome = (
         F.when(F.col("copies").isNull(), "no_order")
         .when(F.col("listed").isNull(), "unknown_product")

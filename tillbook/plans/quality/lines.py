@@ -7,7 +7,7 @@ from tillbook.functions.money import amount, divide_half_up, hundredths
 from tillbook.operators.joins import join_groups
 from tillbook.operators.ordering import with_position
 from tillbook.operators.versions import latest_versions
-from tillbook.sources.parquet import publish
+from tillbook.sources.parquet import publish_all
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import ITEMS, PRODUCTS, read_table, read_tables
 
@@ -84,8 +84,11 @@ def order_line_validation(
     """Store the valid order lines, and quarantine the rest with every rule they break."""
     output_dir = output_folder(spark, output_dir)
     valid, failing = validate_lines(read_table(spark, data_dir, ITEMS))
-    publish(valid, f"{output_dir}/valid_order_lines")
-    return publish(failing, f"{output_dir}/order_line_quarantine").drop("received_at")
+    outputs = {
+        f"{output_dir}/order_line_quarantine": failing,
+        f"{output_dir}/valid_order_lines": valid,
+    }
+    return publish_all(spark, outputs)[0].drop("received_at")
 
 
 def renumber_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +102,11 @@ def current_order_lines(
     """Store the latest version of every order line, and set aside the rows without an id."""
     output_dir = output_folder(spark, output_dir)
     items = read_table(spark, data_dir, ITEMS)
-    publish(items.where(F.col(ITEMS.key).isNull()), f"{output_dir}/order_lines_without_id")
-    return publish(latest_lines(items), f"{output_dir}/current_order_lines")
+    outputs = {
+        f"{output_dir}/current_order_lines": latest_lines(items),
+        f"{output_dir}/order_lines_without_id": items.where(F.col(ITEMS.key).isNull()),
+    }
+    return publish_all(spark, outputs)[0]
 
 
 def _broken_rules(holds: dict[str, Column]) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount, hundredths, sum_or_zero
 from tillbook.operators.joins import stack
 from tillbook.plans.reports.publishing import REPORTS, Report, publish_reports
+from tillbook.sources.parquet import is_published
 from tillbook.sources.scratch import output_folder
-from tillbook.sources.storage import Location
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
 
@@ -27,7 +27,7 @@ def audit_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _describe(spark: SparkSession, report: Report, path: str) -> DataFrame:
-    if not Location(spark, f"{path}/_SUCCESS").exists():
+    if not is_published(spark, path):
         raise FileNotFoundError(f"no complete {report.name} report at {path}")
     rows = spark.read.parquet(path).select(
         F.lit(True).alias("is_row"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import stack
 from tillbook.operators.sales import line_sales, sale_date
 from tillbook.plans.reports import core
+from tillbook.session import run_together
 from tillbook.sources.parquet import publish
 from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
@@ -70,7 +72,8 @@ def publish_reports(
 ) -> dict[Report, DataFrame]:
     """Replace all three report folders, and return the reports as stored."""
     reports = build_reports(orders, items, products)
-    return {report: report.publish(rows, output_dir) for report, rows in reports.items()}
+    writes = (partial(report.publish, rows, output_dir) for report, rows in reports.items())
+    return dict(zip(reports, run_together(orders.sparkSession, writes)))
 
 
 def side_by_side(reports: Mapping[Report, DataFrame]) -> DataFrame:

@@ -4,7 +4,8 @@ A refresh finds the periods that the new rows touch, computes those anew from th
 replaces them. Nothing is added onto stored figures, so repeating a refresh changes nothing.
 
 Each report has a ``store_*`` function for its first edition and an ``update_*`` function for
-every later load. The ``refresh_*`` queries run the two in turn around a cutoff.
+every later load. A ``refresh_*`` job applies the rows received from its cutoff on, so a schedule
+passes it the time of its last run. If nothing is stored yet, it first publishes the earlier rows.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ from tillbook.operators.sales import sale_date, sale_month, with_category
 from tillbook.plans.reports import core
 from tillbook.plans.reports.core import STORE_DAY
 from tillbook.plans.reports.publishing import CATEGORY_TICKETS, STORE_OUTLIERS, TOP_PRODUCTS
-from tillbook.sources.parquet import write_partitions
+from tillbook.sources.parquet import is_published, write_partitions
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable, is_among, partition_values
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
@@ -71,7 +72,7 @@ def touched_orders(
 def store_top_products(orders: DataFrame, items: DataFrame, path: str) -> None:
     """Write the first top products report, with a folder per day."""
     report = core.top_products(orders, items).withColumn("refreshed", F.lit(False))
-    write_partitions(report, path, "sale_date", keep_others=False)
+    write_partitions(report, path, "sale_date", keep_others=False, tiny=True)
 
 
 def update_top_products(
@@ -81,7 +82,7 @@ def update_top_products(
     days = partition_values(touched_orders(orders, items, since, [sale_date()]), "sale_date")
     affected = orders.where(is_among(F.col("order_date"), days))
     report = core.top_products(affected, items).withColumn("refreshed", F.lit(True))
-    write_partitions(report, path, "sale_date", keep_others=True)
+    write_partitions(report, path, "sale_date", keep_others=True, tiny=True)
     return orders.sparkSession.read.schema(report.schema).parquet(path).select(report.columns)
 
 
@@ -133,30 +134,33 @@ def update_outlier_days(
 def refresh_top_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Publish the daily top products as of a cutoff, then rewrite the days that later rows touch."""
+    """Bring the stored daily top products up to date, rewriting only the days that changed."""
     orders, items = read_tables(spark, data_dir, ORDERS, ITEMS)
-    path = TOP_PRODUCTS.path(output_folder(spark, output_dir))
-    store_top_products(*_as_of(cutoff, orders, items), path)
+    path = TOP_PRODUCTS.path(f"{output_folder(spark, output_dir)}/refreshed")
+    if not is_published(spark, path):
+        store_top_products(*_as_of(cutoff, orders, items), path)
     return update_top_products(orders, items, path, cutoff)
 
 
 def refresh_category_ticket(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Publish the category report as of a cutoff, then restate the months that later rows touch."""
+    """Restate the months of the stored category report that new rows touch."""
     orders, items, products = read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS)
-    table = category_table(spark, output_folder(spark, output_dir))
-    store_category_tickets(*_as_of(cutoff, orders, items), products, table)
+    table = category_table(spark, f"{output_folder(spark, output_dir)}/refreshed")
+    if not table.exists():
+        store_category_tickets(*_as_of(cutoff, orders, items), products, table)
     return update_category_tickets(orders, items, products, table, cutoff)
 
 
 def refresh_store_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Publish the store report as of a cutoff, then revise the days that later rows change."""
+    """Revise the days of the stored store report whose sales or history new rows change."""
     orders, items = read_tables(spark, data_dir, ORDERS, ITEMS)
-    table = outlier_table(spark, output_folder(spark, output_dir))
-    store_outlier_days(*_as_of(cutoff, orders, items), table)
+    table = outlier_table(spark, f"{output_folder(spark, output_dir)}/refreshed")
+    if not table.exists():
+        store_outlier_days(*_as_of(cutoff, orders, items), table)
     return update_outlier_days(orders, items, table, cutoff)
 
 

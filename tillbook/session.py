@@ -1,12 +1,16 @@
-"""Spark sessions and the settings that the jobs are tuned for."""
+"""Spark sessions, the settings that the jobs rely on, and running several actions at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+Result = TypeVar("Result")
+
+JOIN_SETTINGS = {
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition of one side proves this small.
@@ -23,10 +27,14 @@ STARTUP_SETTINGS = {
 def build_session(
     app_name: str = "tillbook", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Values given here or to spark-submit beat ``SQL_DEFAULTS``."""
+    """Start or join a session. The master and all sizing are left to spark-submit."""
     builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _apply(spark, missing_settings(spark, SQL_DEFAULTS))
+    return tuned(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session those ``JOIN_SETTINGS`` that it has no value for. They change no result."""
+    _apply(spark, missing_settings(spark, JOIN_SETTINGS))
     return spark
 
 
@@ -46,6 +54,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
         _apply(spark, before)
 
 
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
+
+    All of them come to an end before the first failure, if there is one, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for key, value in settings.items():
         if value is None:

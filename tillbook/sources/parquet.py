@@ -1,6 +1,12 @@
 """Parquet outputs that are safe to write again."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.session import run_together
+from tillbook.sources.storage import Location
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -9,14 +15,30 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitions(rows: DataFrame, path: str, *columns: str, keep_others: bool) -> None:
+def publish_all(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """``publish`` to several paths side by side; the stored tables come in the order given."""
+    return run_together(spark, (partial(publish, rows, path) for path, rows in outputs.items()))
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder has run to its end."""
+    return Location(spark, f"{path}/_SUCCESS").exists()
+
+
+def write_partitions(
+    rows: DataFrame, path: str, *columns: str, keep_others: bool, tiny: bool = False
+) -> None:
     """Replace the partitions that occur in ``rows``; all others too, unless ``keep_others``.
 
-    Rebalancing gives a small partition one file and lets many tasks write a large one.
+    Rebalancing gives a small partition one file and lets many tasks write a large one. It would
+    leave hundreds of ``tiny`` partitions to a single task, so those are dealt to all cores.
     """
+    if tiny:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    else:
+        rows = rows.hint("rebalance", *columns)
     (
-        rows.hint("rebalance", *columns)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(*columns)
         .parquet(path)

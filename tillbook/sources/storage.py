@@ -15,15 +15,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether anything exists that this path matches as a glob pattern."""
-        return bool(self._files.globStatus(self._path))
-
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def matches(self) -> list[str]:
+        """The sorted paths that this one matches as a glob pattern."""
+        found = self._files.globStatus(self._path) or []
+        return sorted(entry.getPath().toString() for entry in found)
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -1,9 +1,14 @@
-"""The declared layout of the retail tables, and readers for their Parquet form."""
+"""The declared layout of the retail tables, and readers for their Parquet form.
+
+Every job starts with a reader, so this is also where a session from elsewhere is ``tuned``.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import tuned
+
 
 @dataclass(frozen=True, eq=False)
 class Layout:
@@ -106,7 +111,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """Read a typed table. The declared schema saves Spark a pass over the file footers."""
-    return spark.read.schema(layout.schema).parquet(table_path(data_dir, layout.name))
+    return tuned(spark).read.schema(layout.schema).parquet(table_path(data_dir, layout.name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:
@@ -116,4 +121,5 @@ def read_tables(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[Da
 
 def read_landed_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """Read the lines of the CSV files that were delivered for a table."""
-    return spark.read.schema(LANDING_SCHEMA).parquet(table_path(data_dir, layout.landing_table))
+    path = table_path(data_dir, layout.landing_table)
+    return tuned(spark).read.schema(LANDING_SCHEMA).parquet(path)

@@ -33,8 +33,7 @@ class BatchLog:
         return self._read("shard={" + ",".join(map(str, shards)) + "}", last_batch_id)
 
     def _read(self, folders: str, last_batch_id: int) -> DataFrame:
-        pattern = f"{self._path}/{folders}"
-        paths = [pattern] if Location(self._spark, pattern).has_matches() else []
+        paths = Location(self._spark, f"{self._path}/{folders}").matches()
         reader = self._spark.read.schema(self._schema)
         if paths:
             reader = reader.option("basePath", self._path)

@@ -52,7 +52,7 @@ def stream_hourly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show takings per hour as order lines stream in, counting re-sent copies once."""
-    table = hourly_table(spark, output_folder(spark, output_dir))
+    table = hourly_table(spark, f"{output_folder(spark, output_dir)}/live")
     start_hourly_sales(table_stream(spark, data_dir, ITEMS), table).awaitTermination()
     hours = table.read().where(F.col("line_count") > 0)
     return hours.select("hour_start", "line_count", "units", "revenue")
@@ -66,7 +66,7 @@ def _bookings(moves: DataFrame) -> DataFrame:
     return entries.select(
         hour_start("at").alias("hour_start"),
         sign.alias("line_count"),
-        (sign * F.col("quantity")).alias("units"),
+        (sign * F.col("quantity")).alias("quantity"),
         (sign * cents).alias("cents"),
         F.when(F.col("quantity").isNotNull(), sign).alias("lines_with_units"),
         F.when(cents.isNotNull(), sign).alias("lines_with_revenue"),
@@ -74,12 +74,13 @@ def _bookings(moves: DataFrame) -> DataFrame:
 
 
 def _add_up_hours(rows: DataFrame) -> DataFrame:
+    """The running sums of each hour, and the figures they give: null if no line has a value."""
     hours = rows.groupBy("hour_start").agg(
-        *totals("line_count", "units", "cents", "lines_with_units", "lines_with_revenue")
+        *totals("line_count", "quantity", "cents", "lines_with_units", "lines_with_revenue")
     )
     return hours.withColumns(
         {
-            "units": F.when(F.col("lines_with_units") > 0, F.col("units")),
+            "units": F.when(F.col("lines_with_units") > 0, F.col("quantity")),
             "revenue": F.when(F.col("lines_with_revenue") > 0, amount("cents")),
         }
     )

@@ -1,10 +1,10 @@
 """Matching a stream of orders with a stream of lines, when either may come first.
 
 Both streams must be in ``received_at`` order to within ``DISORDER``. That lets Spark forget
-a row once no partner can still arrive, so the join's state stays a few weeks deep.
+a row once no partner can still arrive, so the join's state stays about a week deep.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -17,19 +17,33 @@ from tillbook.functions.periods import epoch_seconds
 from tillbook.operators.sales import sale_date
 from tillbook.plans.reports.core import STORE_DAY, flag_store_days, store_days
 from tillbook.plans.reports.refresh import outlier_table, reported_days, revised_days
+from tillbook.session import temporary_settings
 from tillbook.sources.parquet import publish
 from tillbook.sources.scratch import output_folder
-from tillbook.sources.stored_table import StoredTable
-from tillbook.sources.tables import ITEMS, ORDERS, read_tables
-from tillbook.streaming.backfill import backfill
-from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_appending, start_updating
-
-MATCH_WINDOW = "168 hours"
+from tillbook.sources.stored_table import Journal, StoredTable
+from tillbook.sources.tables import ITEMS, ORDERS, read_table, read_tables
+from tillbook.streaming.ordered_feed import feed_in_order
+from tillbook.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    start_appending,
+    start_updating,
+    table_stream,
+)
+
+MATCH_WINDOW = timedelta(hours=168)
 DISORDER = "24 hours"
 
-# Adaptive execution cannot split join state, so an order's lines are dealt into this many
-# lanes and its header is copied to each. A running job's checkpoint depends on the number.
-LANES = 4
+# Adaptive execution cannot split join state. So the lines of a hot order, one with about this
+# share of all lines, are dealt into many lanes, and its header is copied to each. A running
+# job's checkpoint depends on the number of lanes and on which orders are hot.
+HOT_SHARE = 0.01
+LANES = 64
+
+# Every state partition writes a checkpoint in every batch and Spark never merges them, so a
+# short history gets fewer than the session's shuffle partitions.
+_LINES_PER_STATE_PARTITION = 50_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Watermarks start at 1970 and would drop rows with an earlier or a zero timestamp, so event
 # times run exactly 2,000 years ahead. Progress reports show the year 2024 as 4024.
@@ -41,30 +55,34 @@ def match_in_time(
     items: DataFrame,
     order_columns: Sequence[Column | str],
     how: str,
-    lanes: int = LANES,
+    hot_orders: Sequence[int] = (),
 ) -> DataFrame:
     """Join lines to the rows of their order that were received within ``MATCH_WINDOW`` of them.
 
     It works on streams and on tables. ``order_time`` is null for a line without a match.
     """
     keyed = F.col("order_id").isNotNull()
-    lane = F.pmod(F.hash(*ITEMS.stored_columns), F.lit(lanes))
-    lines = items.where(keyed).withColumns({"lane": lane, "line_time": _event_time()})
+    lanes = F.when(F.col("order_id").isin(*hot_orders), LANES).otherwise(1)
+    lines = items.where(keyed).withColumns(
+        {"lane": F.pmod(F.hash(*items.columns), lanes), "line_time": _event_time()}
+    )
     headers = orders.where(keyed).select(
         F.col("order_id").alias("header_id"),
-        F.explode(F.lit(list(range(lanes)))).alias("header_lane"),
+        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("header_lane"),
         _event_time().alias("order_time"),
         *order_columns,
     )
-    window = F.expr(f"INTERVAL {MATCH_WINDOW}")
+    line_time = F.col("line_time")
     partners = [
         F.col("order_id") == F.col("header_id"),
         F.col("lane") == F.col("header_lane"),
-        F.col("order_time").between(F.col("line_time") - window, F.col("line_time") + window),
+        F.col("order_time").between(line_time - MATCH_WINDOW, line_time + MATCH_WINDOW),
     ]
-    return lines.withWatermark("line_time", DISORDER).join(
-        headers.withWatermark("order_time", DISORDER), partners, how
-    )
+    # Spark adds an interval's whole days in the session's zone, where a day can have 23 hours.
+    with temporary_settings(items.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
+        return lines.withWatermark("line_time", DISORDER).join(
+            headers.withWatermark("order_time", DISORDER), partners, how
+        )
 
 
 def start_store_outliers(
@@ -72,10 +90,10 @@ def start_store_outliers(
     items: DataFrame,
     table: StoredTable,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    lanes: int = LANES,
+    hot_orders: Sequence[int] = (),
 ) -> StreamingQuery:
     """Add each batch's pairs to the store report, revising the later days that they shift."""
-    pairs = match_in_time(orders, items, ["store_id", sale_date()], "inner", lanes)
+    pairs = match_in_time(orders, items, ["store_id", sale_date()], "inner", hot_orders)
     sales = pairs.select(*STORE_DAY, line_cents(items).alias("cents"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -86,12 +104,17 @@ def start_store_outliers(
             changes = flag_store_days(store_days(batch))
         table.upsert(changes, batch_id=batch_id)
 
-    return start_updating(sales, table, handle, trigger)
+    # A batch without input finds no pairs, and old state can as well go with the next input.
+    only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with temporary_settings(table.spark, only_with_input):
+        return start_updating(sales, table, handle, trigger)
 
 
-def unmatched_lines(orders: DataFrame, items: DataFrame, lanes: int = LANES) -> DataFrame:
+def unmatched_lines(
+    orders: DataFrame, items: DataFrame, hot_orders: Sequence[int] = ()
+) -> DataFrame:
     """An alert for each line without an order id, or whose order does not come in time."""
-    matches = match_in_time(orders, items, [], "left_outer", lanes)
+    matches = match_in_time(orders, items, [], "left_outer", hot_orders)
     unseen = _alerts(matches.where(F.col("order_time").isNull()), "order_not_seen")
     return unseen.unionByName(_alerts(items.where(F.col("order_id").isNull()), "no_order_id"))
 
@@ -101,10 +124,10 @@ def start_line_alerts(
     items: DataFrame,
     path: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    lanes: int = LANES,
+    hot_orders: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append alerts to a table, each as soon as both streams have passed its line's window."""
-    return start_appending(unmatched_lines(orders, items, lanes), path, trigger)
+    return start_appending(unmatched_lines(orders, items, hot_orders), path, trigger)
 
 
 def waiting_lines(orders: DataFrame, items: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -118,17 +141,16 @@ def waiting_lines(orders: DataFrame, items: DataFrame, alerts: DataFrame) -> Dat
     if last_alerted:
         since = F.lit(last_alerted).cast("timestamp_ntz")
         items = items.where(F.col("received_at") > since)
-        orders = orders.where(F.col("received_at") > since - F.expr(f"INTERVAL {MATCH_WINDOW}"))
-    return _alerts(match_in_time(orders, items, [], "left_anti", lanes=1), "order_not_seen")
+        orders = orders.where(F.col("received_at") > since - MATCH_WINDOW)
+    return _alerts(match_in_time(orders, items, [], "left_anti"), "order_not_seen")
 
 
 def stream_store_sales_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match streaming orders with streaming lines and keep the store outlier flags current."""
-    table = outlier_table(spark, output_folder(spark, output_dir))
-    start = partial(start_store_outliers, table=table)
-    backfill(spark, data_dir, [ORDERS, ITEMS], f"{table.path}.feed", start)
+    table = outlier_table(spark, f"{output_folder(spark, output_dir)}/live")
+    _match_arrivals(spark, data_dir, table.path, partial(start_store_outliers, table=table))
     return table.read()
 
 
@@ -136,14 +158,41 @@ def stream_unmatched_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each streaming order line whose order does not arrive in time."""
-    path = f"{output_folder(spark, output_dir)}/unmatched_lines"
-    start = partial(start_line_alerts, path=path)
-    backfill(spark, data_dir, [ORDERS, ITEMS], f"{path}.feed", start)
+    path = f"{output_folder(spark, output_dir)}/live/unmatched_lines"
+    _match_arrivals(spark, data_dir, path, partial(start_line_alerts, path=path))
     orders, items = read_tables(spark, data_dir, ORDERS, ITEMS)
-    alerts = spark.read.schema(unmatched_lines(orders, items).schema).parquet(path)
+    alerts = spark.read.schema(_alerts(items, "").schema).parquet(path)
     return alerts.unionByName(publish(waiting_lines(orders, items, alerts), f"{path}_waiting"))
 
 
+def _match_arrivals(
+    spark: SparkSession, data_dir: str, path: str, start: Callable[..., StreamingQuery]
+) -> None:
+    """Feed what has arrived to a matching job, whose state is laid out on its first run."""
+    layout = Journal(spark, f"{path}.feed")
+    if layout.read() is None:
+        layout.write(_state_layout(read_table(spark, data_dir, ITEMS)))
+    state = layout.read()
+
+    def start_matching(orders: DataFrame, items: DataFrame) -> StreamingQuery:
+        with temporary_settings(spark, {_PARTITIONS: str(state["partitions"])}):
+            return start(orders, items, hot_orders=state["hot_orders"])
+
+    streams = [table_stream(spark, data_dir, table, batch_bytes=None) for table in (ORDERS, ITEMS)]
+    feed_in_order(streams, f"{path}.feed", start_matching)
+
+
+def _state_layout(items: DataFrame) -> dict:
+    """The number of state partitions and the hot orders, from one pass over the lines so far."""
+    leaders = F.call_function("approx_top_k", F.col("order_id"), F.lit(round(1 / HOT_SHARE)))
+    lines, largest = items.dropna(subset="order_id").agg(F.count("*"), leaders).first()
+    available = int(items.sparkSession.conf.get(_PARTITIONS))
+    return {
+        "partitions": min(lines // _LINES_PER_STATE_PARTITION + 1, available),
+        "hot_orders": [order_id for order_id, count in largest if count >= HOT_SHARE * lines],
+    }
+
+
 def _event_time() -> Column:
     return F.timestamp_seconds(epoch_seconds("received_at") + int(_CLOCK_LEAD.total_seconds()))
 

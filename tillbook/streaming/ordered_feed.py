@@ -1,0 +1,69 @@
+"""Feeding a backlog to a job that needs its input in ``received_at`` order.
+
+A table's files are in no particular order, and a watermark discards what comes too late. So an
+intake stream sorts whatever has arrived into spans of time, and these are released into a
+watched folder one after the other. The job's state then never holds more than a span plus
+its own time window, however long the backlog is.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillbook.functions.periods import epoch_seconds
+from tillbook.operators.joins import stack
+from tillbook.sources.storage import Location
+from tillbook.streaming.runner import UNTIL_CAUGHT_UP, file_reader, start_query
+
+ROWS_PER_SPAN = 500_000_000
+
+# With at least two spans, no batch is the whole backlog.
+_MIN_SPANS = 2
+
+
+def feed_in_order(
+    streams: Sequence[DataFrame],
+    feed_dir: str,
+    start: Callable[..., StreamingQuery],
+    rows_per_span: int = ROWS_PER_SPAN,
+) -> None:
+    """Run ``start`` on ordered copies of the streams until all that has arrived is worked off.
+
+    The streams must not limit their batch size, and ``start`` must return a query that stops
+    when it has caught up. Run again with the same ``feed_dir``, the feed goes on with the spans
+    that are still waiting and then with the files that are new.
+    """
+    spark = streams[0].sparkSession
+    tagged = stack(rows.withColumn("stream", F.lit(n)) for n, rows in enumerate(streams))
+    intake = partial(_write_spans, f"{feed_dir}/waiting", rows_per_span)
+    writer = tagged.writeStream.foreachBatch(intake)
+    start_query(spark, writer, f"{feed_dir}/intake", UNTIL_CAUGHT_UP).awaitTermination()
+
+    # A span's files are unordered too, so it has to be taken in a single batch.
+    ordered = [
+        file_reader(spark, rows.schema, None).parquet(f"{feed_dir}/released/*/stream={n}")
+        for n, rows in enumerate(streams)
+    ]
+    Location(spark, f"{feed_dir}/released").make_folder()
+    waiting = Location(spark, f"{feed_dir}/waiting/*/span=*").matches()
+    for span in waiting:
+        name = "-".join(span.split("/")[-2:])
+        Location(spark, span).move_to(f"{feed_dir}/released/{name}")
+        start(*ordered).awaitTermination()
+    if not waiting:
+        # An earlier run may have stopped while it was working on the last span.
+        start(*ordered).awaitTermination()
+
+
+def _write_spans(folder: str, rows_per_span: int, batch: DataFrame, batch_id: int) -> None:
+    """Write a batch by equal spans of time, into folders whose names sort in time order."""
+    seconds = epoch_seconds("received_at").cast("double")
+    rows, first, last = batch.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
+    spans = max(_MIN_SPANS, math.ceil(rows / rows_per_span))
+    number = F.width_bucket(seconds, F.lit(first or 0.0), F.lit((last or 0.0) + 1), spans)
+    by_span = batch.withColumn("span", F.lpad(number.cast("string"), 9, "0"))
+    by_span.write.mode("overwrite").partitionBy("span", "stream").parquet(f"{folder}/{batch_id:09}")

@@ -86,7 +86,7 @@ def stream_top_products_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily top ten products current while order lines stream in."""
-    table = top_products_table(spark, output_folder(spark, output_dir))
+    table = top_products_table(spark, f"{output_folder(spark, output_dir)}/live")
     orders = read_table(spark, data_dir, ORDERS)
     start_top_products(orders, table_stream(spark, data_dir, ITEMS), table).awaitTermination()
     return table.read()
@@ -96,7 +96,7 @@ def stream_month_category_ticket(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep monthly customers, orders and average ticket per category current from a stream."""
-    table = category_table(spark, output_folder(spark, output_dir))
+    table = category_table(spark, f"{output_folder(spark, output_dir)}/live")
     orders, products = read_tables(spark, data_dir, ORDERS, PRODUCTS)
     items = table_stream(spark, data_dir, ITEMS)
     start_category_tickets(orders, items, products, table).awaitTermination()

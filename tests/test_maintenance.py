@@ -75,8 +75,8 @@ def test_deliveries_with_a_wrong_header_or_no_key_are_set_aside(spark):
         *landed("early.csv", [header, "1,early,Audio,1"], 10),
         *landed("swapped.csv", ["product_id,category,product_name,list_price", "2,a,b,1"], 20),
     ]
-    latest, set_aside = merge.screen_deliveries(frame(spark, LANDING_SCHEMA, lines), PRODUCTS)
-    assert rows(latest) == [(1, "second", None, None)]
+    sound, set_aside = merge.screen_deliveries(frame(spark, LANDING_SCHEMA, lines), PRODUCTS)
+    assert rows(merge.last_delivered(sound, PRODUCTS)) == [(1, "second", None, None)]
     assert rows(set_aside, "line_id", "reason") == [(4, "no_product_id"), (21, "wrong_header")]
 
 

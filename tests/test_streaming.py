@@ -12,12 +12,15 @@ from tillbook.catalog import QUERIES
 from tillbook.session import temporary_settings
 from tillbook.sources.stored_table import StoredTable
 from tillbook.sources.tables import ITEMS, ORDERS
-from tillbook.streaming.loading import stream_ingest_order_items, stream_order_upsert
-from tillbook.streaming.matching import (
-    match_in_time,
+from tillbook.streaming.alerts import (
+    open_lines,
+    order_arrivals,
     start_line_alerts,
-    stream_store_sales_outliers,
+    stream_unmatched_lines,
 )
+from tillbook.streaming.loading import stream_ingest_order_items, stream_order_upsert
+from tillbook.streaming.matching import match_in_time
+from tillbook.streaming.outliers import stream_store_sales_outliers
 from tillbook.streaming.runner import table_stream
 
 
@@ -63,28 +66,54 @@ def test_rows_in_any_order_with_stops(
     assert_matches_statement(run(), folder, name)
 
 
-def test_matched_streams_resume_after_stops_and_take_up_later_files(
-    spark, awkward_dir, tmp_path, monkeypatch
-):
-    def run():
-        return stream_store_sales_outliers(spark, folder, str(tmp_path / "out"))
+@pytest.fixture
+def arrive(awkward_dir, tmp_path):
+    """Delivers the orders and lines that meet a condition, and returns the data folder."""
 
-    def arrive(when: str) -> str:
+    def deliver_rows(when: str) -> str:
         tables = (ORDERS.name, ITEMS.name)
         arrived = {name: fetch(awkward_dir, f"FROM {name} WHERE {when}") for name in tables}
         return deliver(tmp_path / "in", **arrived)
 
+    return deliver_rows
+
+
+def test_matched_streams_resume_after_stops_and_take_up_later_files(
+    spark, arrive, tmp_path, monkeypatch
+):
+    def run(rows_per_span=2000):
+        return stream_store_sales_outliers(spark, folder, str(tmp_path / "out"), rows_per_span)
+
     folder = arrive("received_at < '2024-04-01'")
     run_until_stopped(monkeypatch, run, batch=0, stored=False)
     run_until_stopped(monkeypatch, run, batch=1, stored=True)
     arrive("received_at >= '2024-04-01'")
-    assert_matches_statement(run(), folder, "stream_store_sales_outliers")
+    assert_matches_statement(run(rows_per_span=6000), folder, "stream_store_sales_outliers")
+
+
+def test_waiting_lines_meet_orders_of_later_spans_and_later_files(spark, arrive, tmp_path):
+    for when in ("received_at < '2024-04-01'", "received_at >= '2024-04-01'"):
+        folder = arrive(when)
+        alerts = stream_unmatched_lines(spark, folder, str(tmp_path / "out"), rows_per_span=3000)
+        assert_matches_statement(alerts, folder, "stream_unmatched_lines")
+
+
+def test_an_order_that_is_sent_every_hour_is_matched_through_a_few_arrivals(spark):
+    def hour(number: int) -> datetime:
+        return datetime(2024, 3, 1) + timedelta(hours=number)
+
+    sent = [order(1, at=hour(n)) for n in [*range(200, 700), *range(1100, 1200)]]
+    orders, items = sales(spark, sent, [line(1, at=hour(n), line_id=n) for n in range(1400)])
+    arrivals = order_arrivals(orders)
+    assert arrivals.count() <= 12
+    too_far = [*range(32), *range(868, 932), *range(1368, 1400)]
+    assert rows(open_lines(arrivals, items), "order_item_id") == list(zip(too_far))
 
 
 def test_a_hot_order_is_spread_over_lanes_and_loses_no_pair(spark):
     lines = [line(1, line_id=n) for n in range(1000)] + [line(2)]
     orders, items = sales(spark, [order(1), order(1), order(2)], lines)
-    pairs = match_in_time(orders, items, [], "inner", hot_orders=[1])
+    pairs = match_in_time(orders, items, "inner", hot_orders=[1])
     assert rows(pairs.groupBy("order_id").count()) == [(1, 2000), (2, 1)]
     assert max(rows(pairs.groupBy("lane").count(), "count")) < (100,)
 

@@ -78,9 +78,10 @@ from tillbook.plans.stores.outliers import (
     store_clipped_baseline,
 )
 from tillbook.plans.stores.tickets import store_ticket_percentiles
+from tillbook.streaming.alerts import stream_unmatched_lines
 from tillbook.streaming.hourly import stream_hourly_sales
 from tillbook.streaming.loading import stream_ingest_order_items, stream_order_upsert
-from tillbook.streaming.matching import stream_store_sales_outliers, stream_unmatched_lines
+from tillbook.streaming.outliers import stream_store_sales_outliers
 from tillbook.streaming.reports import stream_month_category_ticket, stream_top_products_daily
 
 Query = Callable[..., DataFrame]

@@ -21,6 +21,14 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(names), same_group, how).drop(*names.values())
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, where null is a key like any other.
+
+    Spark cannot split a hot key on the right of a semi join, so its repeats are removed first.
+    """
+    return join_groups(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

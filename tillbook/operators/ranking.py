@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_groups
 from tillbook.operators.ordering import running_totals
 
 # A block of a tally spans 2**16 consecutive whole numbers, so it has at most that many rows.

@@ -2,8 +2,8 @@
 
 A *sales line* is a pair of an order row and a line row with the same non-null ``order_id``.
 Both tables repeat ids, and every pair counts. ``line_sales`` and ``order_sales`` give the
-same totals without spelling the pairs out: re-sent headers become one row with a weight
-before the join, so copies neither multiply the rows nor pile up in one task.
+same totals without spelling the pairs out: one side is added up before the join, so copies
+neither multiply the rows nor pile up in one task.
 
 No join here names a strategy. Spark broadcasts a side only after checking its size, and
 otherwise shuffles it and splits hot keys.
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_cents
 from tillbook.functions.periods import month_start
-from tillbook.operators.joins import join_groups
+from tillbook.operators.joins import join_groups, with_key_in
 
 Keys = Sequence[Column | str]
 
+MEASURES = ("line_count", "units", "cents")
+
 
 def sale_date() -> Column:
     """The order key for daily figures."""
@@ -84,14 +86,24 @@ def line_sales(
     return _weigh(lines.join(order_headers(orders, order_keys), "order_id"))
 
 
-def order_sales(orders: DataFrame, items: DataFrame, order_keys: Keys) -> DataFrame:
-    """One row per ``order_id`` and keys, with its ``line_count``, ``units`` and ``cents``.
+def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The order rows that have lines, each with their ``line_count``, ``units`` and ``cents``.
 
     Lines are added up before they are shuffled, so only a row per order travels.
     """
     lines = line_measures(items).where(F.col("order_id").isNotNull())
-    per_order = lines.groupBy("order_id").agg(*totals("line_count", "units", "cents"))
-    return _weigh(join_groups(order_headers(orders, order_keys), per_order, ["order_id"]))
+    per_order = lines.groupBy("order_id").agg(*totals(*MEASURES))
+    return join_groups(orders, per_order, ["order_id"])
+
+
+def order_tickets(orders: DataFrame, items: DataFrame, order_keys: Keys) -> DataFrame:
+    """``order_sales`` added up to one row per ``order_id`` and keys."""
+    return _weigh(order_sales(order_headers(orders, order_keys), items))
+
+
+def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The order rows that at least one of the given lines belongs to."""
+    return with_key_in(orders, items.where(F.col("order_id").isNotNull()), ["order_id"])
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,5 +112,5 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _weigh(pairs: DataFrame) -> DataFrame:
-    weighted = {name: F.col(name) * F.col("copies") for name in ("line_count", "units", "cents")}
+    weighted = {name: F.col(name) * F.col("copies") for name in MEASURES}
     return pairs.withColumns(weighted).drop("copies")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount, sum_or_zero
 from tillbook.functions.periods import REPORT_DATE
 from tillbook.operators.ranking import with_quantile_scores
-from tillbook.operators.sales import distinct_orders, order_sales
+from tillbook.operators.sales import distinct_orders, order_sales, order_tickets
 from tillbook.operators.trailing import HISTORY_LENGTH, history, is_spike, with_long_history
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, read_tables
@@ -20,7 +20,7 @@ def score_customers(
     """Each buyer's recency, frequency and spend, scored by the share of buyers who do worse."""
     known = orders.dropna(subset="customer_id").where(F.col("order_date") <= F.lit(report_date))
     buyers = (
-        order_sales(known, items, ["customer_id", "order_date"])
+        order_sales(known, items)
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(report_date), F.max("order_date")).alias("recency_days"),
@@ -42,7 +42,7 @@ def unusual_purchases(
     orders: DataFrame, items: DataFrame, history_length: int = HISTORY_LENGTH
 ) -> DataFrame:
     """The purchases far above the same customer's previous ones, in accounts of any size."""
-    purchases = order_sales(
+    purchases = order_tickets(
         orders.dropna(subset=["customer_id", "order_date"]),
         items.dropna(subset=["quantity", "unit_price"]),
         ["customer_id", "order_date"],

@@ -7,32 +7,38 @@ writes nothing. Each stored row says in ``merge_action`` what merging last did t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_groups
 from tillbook.operators.versions import latest_versions
 from tillbook.sources.csv_lines import check_headers, parse_lines
 from tillbook.sources.parquet import publish
-from tillbook.sources.scratch import output_folder
+from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.stored_table import StoredTable, keyed_table
 from tillbook.sources.tables import ORDERS, PRODUCTS, Layout, read_landed_lines, read_table
 
+# The order in which delivered lines arrived.
+ARRIVAL = ["received_at", "line_id"]
+
 
 def screen_deliveries(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """The last delivered version of each key, and the lines that cannot be merged.
+    """The typed rows with their ``ARRIVAL``, and the lines that cannot be merged.
 
     These are the lines of files with a wrong header, whose fields would land in the wrong
     columns, and lines without a key.
     """
     headers = check_headers(lines.where(F.col("line_no") == 1), layout)
-    checked = join_groups(lines, headers.select("file_name", "status"), ["file_name"], "left")
+    verdicts = materialize(headers.select("file_name", "status"), "headers")
     reason = F.when(~F.col("status").eqNullSafe("ok"), "wrong_header").when(
         F.col(layout.key).isNull(), f"no_{layout.key}"
     )
-    rows = parse_lines(checked, layout).withColumn("reason", reason)
-    latest = latest_versions(
-        rows.where(F.col("reason").isNull()), layout, precedence=["received_at", "line_id"]
-    )
-    set_aside = rows.where(F.col("reason").isNotNull())
-    return latest.select(layout.columns), set_aside.select(*lines.columns, "reason")
+    fault = F.when(reason.isNotNull(), F.struct(*lines.columns, reason.alias("reason")))
+    parsed = parse_lines(lines.join(verdicts, "file_name", "left"), layout)
+    rows = materialize(parsed.select(*layout.columns, *ARRIVAL, fault.alias("fault")), "delivery")
+    sound = F.col("fault").isNull()
+    return rows.where(sound).drop("fault"), rows.where(~sound).select("fault.*")
+
+
+def last_delivered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The version of each key that arrived last, among the rows that passed the screening."""
+    return latest_versions(rows, layout, precedence=ARRIVAL).select(layout.columns)
 
 
 def start_table(table: StoredTable, rows: DataFrame, layout: Layout) -> None:
@@ -109,9 +115,9 @@ def merge_catalog_edition(
 def _take_delivery(
     spark: SparkSession, data_dir: str, output_dir: str, layout: Layout
 ) -> DataFrame:
-    latest, set_aside = screen_deliveries(read_landed_lines(spark, data_dir, layout), layout)
+    rows, set_aside = screen_deliveries(read_landed_lines(spark, data_dir, layout), layout)
     publish(set_aside, f"{output_dir}/{layout.feed}_set_aside")
-    return latest
+    return last_delivered(rows, layout)
 
 
 def _values(layout: Layout) -> Column:

@@ -1,40 +1,50 @@
 """Finding the delivered files and lines that lenient reading would load wrongly."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import stack
+from tillbook.session import run_together
 from tillbook.sources.csv_format import typed_columns
 from tillbook.sources.csv_lines import check_headers, field_count, split_fields
-from tillbook.sources.parquet import publish_all
-from tillbook.sources.scratch import output_folder
+from tillbook.sources.parquet import publish
+from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.tables import DELIVERED_TABLES, Layout, read_landed_lines, table_path
 
+_ORIGIN = ["line_id", "file_name", "line_no", "line_text"]
+
 
 def screen_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """Split data lines into accepted typed rows, and faulty lines with their origin and reason.
 
     A line is faulty if it has the wrong number of fields, or a field that is not empty and yet
-    unreadable. Accepted rows have the columns of the typed table.
+    unreadable. Accepted rows have the columns of the typed table. Parsing is the costly step,
+    so it is done once for both.
     """
     width = len(layout.columns)
+    values = F.struct(*(value.alias(column) for column, value in typed_columns(layout).items()))
+    unreadable = (
+        F.when((F.col(column) != "") & F.col("values")[column].isNull(), column)
+        for column in layout.columns
+    )
     reason = (
         F.when(F.col("field_count") < width, "too_few_fields")
         .when(F.col("field_count") > width, "too_many_fields")
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
-    judged = (
+    fault = F.struct(*_ORIGIN, "field_count", "bad_column", reason.alias("reason"))
+    judged = materialize(
         split_fields(lines, layout)
-        .withColumns({"field_count": field_count(), "bad_column": _first_unreadable(layout)})
-        .withColumn("reason", reason)
+        .withColumns({"values": values, "field_count": field_count()})
+        .withColumn("bad_column", F.coalesce(*unreadable))
+        .select("values.*", "received_at", F.when(reason.isNotNull(), fault).alias("fault")),
+        "screened-lines",
     )
-    accepted = judged.where(F.col("reason").isNull()).withColumns(typed_columns(layout))
-    faulty = judged.where(F.col("reason").isNotNull()).select(
-        _source_table(layout),
-        *("line_id", "file_name", "line_no", "line_text"),
-        *("field_count", "bad_column", "reason"),
-    )
-    return accepted.select(layout.stored_columns), faulty
+    accepted = judged.where(F.col("fault").isNull()).select(layout.stored_columns)
+    faulty = judged.where(F.col("fault").isNotNull()).select(_source_table(layout), "fault.*")
+    return accepted, faulty
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,22 +60,15 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load sound CSV lines into typed tables and set the others aside, each with its reason."""
     output_dir = output_folder(spark, output_dir)
-    tables, quarantine = {}, []
-    for layout in DELIVERED_TABLES:
+
+    def load(layout: Layout) -> DataFrame:
         accepted, faulty = screen_lines(read_landed_lines(spark, data_dir, layout), layout)
-        tables[table_path(f"{output_dir}/accepted", layout.name)] = accepted
-        quarantine.append(faulty)
-    return publish_all(spark, {f"{output_dir}/csv_quarantine": stack(quarantine), **tables})[0]
+        publish(accepted, table_path(f"{output_dir}/accepted", layout.name))
+        return faulty
+
+    faulty = run_together(spark, (partial(load, layout) for layout in DELIVERED_TABLES))
+    return publish(stack(faulty), f"{output_dir}/csv_quarantine")
 
 
 def _source_table(layout: Layout) -> Column:
     return F.lit(layout.landing_table).alias("source_table")
-
-
-def _first_unreadable(layout: Layout) -> Column:
-    return F.coalesce(
-        *(
-            F.when((F.col(column) != "") & value.isNull(), column)
-            for column, value in typed_columns(layout).items()
-        )
-    )

@@ -8,7 +8,7 @@ differs from the catalog is a real hint that the catalog is wrong.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_groups
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import PRODUCTS, read_table
 
@@ -30,7 +30,9 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     model = materialize(model.dropna(subset="label"), "clue-counts")
 
     others = F.col("count") - F.col("label").eqNullSafe(F.col("category")).cast("int")
-    described = products.withColumn("clues", _clues()).select(
+    # While Spark finds the model small enough to broadcast, this is the only shuffle of scoring.
+    dealt = products.repartition(shuffle_partitions(products.sparkSession), "product_id")
+    described = dealt.withColumn("clues", _clues()).select(
         "product_id", "category", F.size("clues").alias("clues"), F.explode("clues").alias("clue")
     )
     candidates = (

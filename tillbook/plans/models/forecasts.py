@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount, ratio, sum_or_zero
-from tillbook.operators.sales import line_sales, sale_date
+from tillbook.operators.sales import line_sales, sale_date, totals
 from tillbook.plans.models.linear import fit_value
 from tillbook.plans.reports.core import STORE_DAY
 from tillbook.plans.stores.trading_days import dated_store_days, fill_trading_days
@@ -59,7 +59,8 @@ def forecast_demand(
     weeks, the long-run rate and a spell without sales. It works on logarithms, so that slow
     sellers matter as much as best sellers.
     """
-    snapshots = materialize(_demand_snapshots(orders, items, cutoff, horizon), "demand")
+    periods = _demand_periods(orders, items, cutoff, horizon)
+    snapshots = materialize(_demand_snapshots(periods, horizon), "demand")
     # The weighted number of days since the first sale: the integral of the decay over them.
     exposure = (1 - _decay(F.col("days_listed") + 7)) * HALF_LIFE_DAYS / F.log(F.lit(2))
     usual = F.log1p(F.col("weighted_units") / exposure * horizon)
@@ -119,25 +120,44 @@ def _weekday_levels(past: DataFrame, cutoff: date) -> DataFrame:
     return sums.withColumn("rhythm", rhythm).select("store_id", "weekday", level.alias("level"))
 
 
-def _demand_snapshots(orders: DataFrame, items: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Each product's history and outcome as of the cutoff (``backtest`` 0) and earlier ones."""
+def _demand_periods(orders: DataFrame, items: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """Each product's sales by ``period``: 0 from the cutoff on, 1 for the horizon before it.
+
+    All that lies before the earliest backtest's recent horizon is a single period.
+    """
     sales = line_sales(
         orders.where(F.col("order_date") < F.lit(cutoff + timedelta(horizon))),
         items.dropna(subset="product_id").where(F.col("quantity") > 0),
         [sale_date()],
     )
-    age = F.datediff(F.lit(cutoff), "sale_date") - F.col("backtest") * horizon
-    known = age > 0
+    age = F.datediff(F.lit(cutoff), "sale_date")
+    period = F.least(F.ceil(age / horizon), F.lit(BACKTESTS + 2)).alias("period")
+    return sales.groupBy("product_id", period).agg(
+        *totals("units"),
+        F.sum(_decay(age) * F.col("units")).alias("weighted_units"),
+        F.sum(_decay(age) * F.col("line_count")).alias("weighted_lines"),
+        F.min(age).alias("days_idle"),
+        F.max(age).alias("days_listed"),
+    )
+
+
+def _demand_snapshots(periods: DataFrame, horizon: int) -> DataFrame:
+    """Each product's history and outcome as of the cutoff (``backtest`` 0) and earlier ones."""
+    period, days_back = F.col("period") - F.col("backtest"), F.col("backtest") * horizon
+
+    def known(name: str) -> Column:
+        return F.when(period > 0, F.col(name))
+
     return (
-        sales.withColumn("backtest", F.explode(F.lit(list(range(BACKTESTS + 1)))))
+        periods.withColumn("backtest", F.explode(F.lit(list(range(BACKTESTS + 1)))))
         .groupBy("product_id", "backtest")
         .agg(
-            sum_or_zero(F.when(age.between(1, horizon), F.col("units"))).alias("recent_units"),
-            sum_or_zero(F.when(age.between(1 - horizon, 0), F.col("units"))).alias("actual_units"),
-            F.sum(F.when(known, _decay(age) * F.col("units"))).alias("weighted_units"),
-            F.sum(F.when(known, _decay(age) * F.col("line_count"))).alias("weighted_lines"),
-            F.min(F.when(known, age)).alias("days_idle"),
-            F.max(F.when(known, age)).alias("days_listed"),
+            sum_or_zero(F.when(period == 1, F.col("units"))).alias("recent_units"),
+            sum_or_zero(F.when(period == 0, F.col("units"))).alias("actual_units"),
+            F.sum(known("weighted_units") / _decay(days_back)).alias("weighted_units"),
+            F.sum(known("weighted_lines") / _decay(days_back)).alias("weighted_lines"),
+            F.min(known("days_idle") - days_back).alias("days_idle"),
+            F.max(known("days_listed") - days_back).alias("days_listed"),
         )
         .dropna(subset="days_listed")
     )

@@ -24,10 +24,11 @@ def rank_all_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     """
     days = materialize(product_days(line_sales(orders, items, [sale_date()])), "product-days")
     day_totals = days.groupBy("sale_date").agg(F.sum("cents").alias("day_cents"))
-    ranked = join_groups(days, day_totals, ["sale_date"])
-    for value, name in (("cents", "sales_rank"), ("units", "units_rank")):
-        ranks = ranks_by_value(days, ["sale_date"], value, name)
-        ranked = join_groups(ranked, ranks, ["sale_date", value])
+    by_revenue = ranks_by_value(days, ["sale_date"], "cents", "sales_rank")
+    by_units = ranks_by_value(days, ["sale_date"], "units", "units_rank")
+    by_units = join_groups(by_units, day_totals, ["sale_date"])
+    ranked = join_groups(days, by_revenue, ["sale_date", "cents"])
+    ranked = join_groups(ranked, by_units, ["sale_date", "units"])
     return ranked.select(
         "sale_date",
         "product_id",

@@ -43,7 +43,7 @@ def store_outliers(
 
 def daily_store_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The whole ``cents`` that each store took on each ``sale_date``."""
-    return store_days(order_sales(orders, items, ["store_id", sale_date()]))
+    return store_days(order_sales(orders, items).select("store_id", sale_date(), "cents"))
 
 
 def product_days(sales: DataFrame) -> DataFrame:

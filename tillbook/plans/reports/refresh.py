@@ -8,7 +8,6 @@ every later load. A ``refresh_*`` job applies the rows received from its cutoff
 passes it the time of its last run. If nothing is stored yet, it first publishes the earlier rows.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +16,19 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import hundredths
 from tillbook.functions.periods import month_label
 from tillbook.operators.joins import join_groups
-from tillbook.operators.sales import sale_date, sale_month, with_category
+from tillbook.operators.sales import (
+    Keys,
+    order_headers,
+    orders_with_lines,
+    sale_date,
+    sale_month,
+    with_category,
+)
 from tillbook.plans.reports import core
 from tillbook.plans.reports.core import STORE_DAY
 from tillbook.plans.reports.publishing import CATEGORY_TICKETS, STORE_OUTLIERS, TOP_PRODUCTS
 from tillbook.sources.parquet import is_published, write_partitions
-from tillbook.sources.scratch import output_folder
+from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.stored_table import StoredTable, is_among, partition_values
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
@@ -60,13 +66,12 @@ def revised_days(report: DataFrame, days: DataFrame) -> DataFrame:
     return join_groups(flagged, report, flagged.columns, "left_anti")
 
 
-def touched_orders(
-    orders: DataFrame, items: DataFrame, since: datetime, keys: Sequence[Column | str]
-) -> DataFrame:
+def touched_orders(orders: DataFrame, items: DataFrame, since: datetime, keys: Keys) -> DataFrame:
     """The distinct keys of the sales lines of which either half was received since then."""
-    by_new_line = orders.join(items.where(_is_new(since)), "order_id", "left_semi")
-    by_new_order = orders.where(_is_new(since)).join(items, "order_id", "left_semi")
-    return by_new_line.unionByName(by_new_order).select(*keys).distinct()
+    by_new_line = orders_with_lines(orders, items.where(_is_new(since))).select(*keys)
+    # As an inner join, this lets Spark broadcast the new orders if they are few.
+    by_new_order = order_headers(orders.where(_is_new(since)), keys).join(items, "order_id")
+    return by_new_line.union(by_new_order.select(by_new_line.columns)).distinct()
 
 
 def store_top_products(orders: DataFrame, items: DataFrame, path: str) -> None:
@@ -121,8 +126,8 @@ def update_outlier_days(
     new statistics from the sales that the report already holds.
     """
     touched = touched_orders(orders, items, since, ["store_id", "order_date"])
-    affected = join_groups(orders, touched, touched.columns, "left_semi")
-    recounted = core.daily_store_totals(affected, items)
+    affected = join_groups(orders, materialize(touched, "touched"), touched.columns, "left_semi")
+    recounted = materialize(core.daily_store_totals(affected, items), "store-days")
     stored = table.read()
     untouched = join_groups(reported_days(stored), recounted, STORE_DAY, "left_anti")
     revised = revised_days(stored, untouched.unionByName(recounted))

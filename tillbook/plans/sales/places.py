@@ -29,7 +29,7 @@ ROLLUP_GRAINS = {
 
 def roll_up(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Exact orders, customers, revenue and average ticket at each of ``ROLLUP_GRAINS``."""
-    sales = order_sales(orders, items, ["store_id", sale_month(), "customer_id"])
+    sales = order_sales(orders, items).select("*", sale_month())
     placed = sales.join(stores.select("store_id", "city"), "store_id", "left")
     measures = [distinct_orders(), distinct_customers(), *totals("cents")]
     return by_grains(placed, ROLLUP_GRAINS, measures).select(
@@ -49,7 +49,7 @@ def flows_between_cities(
 ) -> DataFrame:
     """Sales by the customer's city and the store's, whatever their case or padding."""
     flows = (
-        order_sales(orders, items, ["customer_id", "store_id"])
+        order_sales(orders, items)
         .join(customers.select("customer_id", _city("home_city")), "customer_id", "left")
         .join(stores.select("store_id", _city("store_city")), "store_id", "left")
         .groupBy("home_city", "store_city")

@@ -14,6 +14,7 @@ from tillbook.operators.sales import distinct_orders, line_sales, totals
 from tillbook.operators.trailing import HISTORY_LENGTH, OUTLIER_DEVIATIONS, history
 from tillbook.plans.reports.core import STORE_DAY, daily_store_totals, store_outliers
 from tillbook.plans.stores.trading_days import dated_store_days, fill_trading_days
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, read_tables
 
 
@@ -54,9 +55,8 @@ def products_behind_outliers(orders: DataFrame, items: DataFrame, top: int = 3)
     Orders are narrowed to the flagged days before they meet their lines.
     """
     flagged = store_outliers(orders, items).where("is_outlier").select(*STORE_DAY, "day_sales")
-    on_those_days = join_groups(
-        orders.withColumnRenamed("order_date", "sale_date"), flagged, STORE_DAY
-    )
+    dated = orders.withColumnRenamed("order_date", "sale_date")
+    on_those_days = join_groups(dated, materialize(flagged, "flagged-days"), STORE_DAY)
     earners = (
         line_sales(on_those_days, items, flagged.columns)
         .groupBy(*flagged.columns, "product_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount, ratio
 from tillbook.functions.periods import month_label
 from tillbook.operators.ranking import tallied_percentile, tally
-from tillbook.operators.sales import order_sales, sale_month
+from tillbook.operators.sales import order_tickets, sale_month
 from tillbook.sources.tables import ITEMS, ORDERS, read_tables
 
 
@@ -21,7 +21,7 @@ def ticket_percentiles(
     spreads even the largest store over many.
     """
     keys = ["store_id", "month"]
-    tickets = order_sales(orders, items, ["store_id", sale_month()]).dropna(subset="cents")
+    tickets = order_tickets(orders, items, ["store_id", sale_month()]).dropna(subset="cents")
     count = F.sum("equal")
     groups = (
         tally(tickets, keys, "cents")

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 JOIN_SETTINGS = {
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,6 +40,11 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def missing_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings that nobody has given the session a value for."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

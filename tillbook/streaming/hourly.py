@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import amount, line_cents
 from tillbook.functions.periods import hour_start, month_label
-from tillbook.operators.joins import join_groups
+from tillbook.operators.joins import with_key_in
 from tillbook.operators.sales import totals
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable, id_bucket
@@ -34,7 +34,7 @@ def start_hourly_sales(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         logged = log.read_around(batch, batch_id - 1)
-        copies = join_groups(logged, batch.select(ITEMS.key), [ITEMS.key], "left_semi")
+        copies = with_key_in(logged, batch, [ITEMS.key])
         lines = (
             copies.select(*ITEMS.columns, F.col("received_at").alias("counted_at"))
             .unionByName(batch, allowMissingColumns=True)

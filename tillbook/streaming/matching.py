@@ -6,30 +6,17 @@ a row once no partner can still arrive, so the join's state stays about a week d
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.money import amount, line_cents
 from tillbook.functions.periods import epoch_seconds
-from tillbook.operators.sales import sale_date
-from tillbook.plans.reports.core import STORE_DAY, flag_store_days, store_days
-from tillbook.plans.reports.refresh import outlier_table, reported_days, revised_days
-from tillbook.session import temporary_settings
-from tillbook.sources.parquet import publish
-from tillbook.sources.scratch import output_folder
-from tillbook.sources.stored_table import Journal, StoredTable
-from tillbook.sources.tables import ITEMS, ORDERS, read_table, read_tables
-from tillbook.streaming.ordered_feed import feed_in_order
-from tillbook.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    start_appending,
-    start_updating,
-    table_stream,
-)
+from tillbook.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from tillbook.sources.stored_table import Journal
+from tillbook.sources.tables import ITEMS, ORDERS, read_table
+from tillbook.streaming.ordered_feed import Condense, feed_in_order
+from tillbook.streaming.runner import table_stream
 
 MATCH_WINDOW = timedelta(hours=168)
 DISORDER = "24 hours"
@@ -42,8 +29,7 @@ LANES = 64
 
 # Every state partition writes a checkpoint in every batch and Spark never merges them, so a
 # short history gets fewer than the session's shuffle partitions.
-_LINES_PER_STATE_PARTITION = 50_000
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_LINES_PER_STATE_PARTITION = 100_000
 
 # Watermarks start at 1970 and would drop rows with an earlier or a zero timestamp, so event
 # times run exactly 2,000 years ahead. Progress reports show the year 2024 as 4024.
@@ -51,15 +37,11 @@ _CLOCK_LEAD = timedelta(days=730_485)
 
 
 def match_in_time(
-    orders: DataFrame,
-    items: DataFrame,
-    order_columns: Sequence[Column | str],
-    how: str,
-    hot_orders: Sequence[int] = (),
+    orders: DataFrame, items: DataFrame, how: str, hot_orders: Sequence[int] = ()
 ) -> DataFrame:
     """Join lines to the rows of their order that were received within ``MATCH_WINDOW`` of them.
 
-    It works on streams and on tables. ``order_time`` is null for a line without a match.
+    ``order_id`` and ``received_at`` are the line's. ``order_time`` is null without a match.
     """
     keyed = F.col("order_id").isNotNull()
     lanes = F.when(F.col("order_id").isin(*hot_orders), LANES).otherwise(1)
@@ -70,7 +52,7 @@ def match_in_time(
         F.col("order_id").alias("header_id"),
         F.explode(F.sequence(F.lit(0), lanes - 1)).alias("header_lane"),
         _event_time().alias("order_time"),
-        *order_columns,
+        *orders.drop("order_id", "received_at").columns,
     )
     line_time = F.col("line_time")
     partners = [
@@ -85,108 +67,36 @@ def match_in_time(
         )
 
 
-def start_store_outliers(
-    orders: DataFrame,
-    items: DataFrame,
-    table: StoredTable,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    hot_orders: Sequence[int] = (),
-) -> StreamingQuery:
-    """Add each batch's pairs to the store report, revising the later days that they shift."""
-    pairs = match_in_time(orders, items, ["store_id", sale_date()], "inner", hot_orders)
-    sales = pairs.select(*STORE_DAY, line_cents(items).alias("cents"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            report = table.read()
-            changes = revised_days(report, store_days(reported_days(report).unionByName(batch)))
-        else:
-            changes = flag_store_days(store_days(batch))
-        table.upsert(changes, batch_id=batch_id)
-
-    # A batch without input finds no pairs, and old state can as well go with the next input.
-    only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with temporary_settings(table.spark, only_with_input):
-        return start_updating(sales, table, handle, trigger)
-
-
-def unmatched_lines(
-    orders: DataFrame, items: DataFrame, hot_orders: Sequence[int] = ()
-) -> DataFrame:
-    """An alert for each line without an order id, or whose order does not come in time."""
-    matches = match_in_time(orders, items, [], "left_outer", hot_orders)
-    unseen = _alerts(matches.where(F.col("order_time").isNull()), "order_not_seen")
-    return unseen.unionByName(_alerts(items.where(F.col("order_id").isNull()), "no_order_id"))
-
-
-def start_line_alerts(
-    orders: DataFrame,
-    items: DataFrame,
+def match_arrivals(
+    spark: SparkSession,
+    data_dir: str,
     path: str,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    hot_orders: Sequence[int] = (),
-) -> StreamingQuery:
-    """Append alerts to a table, each as soon as both streams have passed its line's window."""
-    return start_appending(unmatched_lines(orders, items, hot_orders), path, trigger)
-
-
-def waiting_lines(orders: DataFrame, items: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Alerts for the lines that the stream still holds back, in case nothing more arrives.
+    condense: Condense,
+    start: Callable[..., StreamingQuery],
+    rows_per_span: int,
+) -> None:
+    """Feed the orders and lines that have arrived to the matching job that writes to ``path``.
 
-    Lines time out in order of arrival, so these are the unmatched ones after the last alerted.
-    The stream's own state is left alone, and it can go on later.
+    The job's state is laid out on its first run, and ``start`` is told the ``hot_orders``.
     """
-    timed_out = alerts.where(F.col("reason") == "order_not_seen")
-    last_alerted = timed_out.agg(F.max("received_at").cast("string")).first()[0]
-    if last_alerted:
-        since = F.lit(last_alerted).cast("timestamp_ntz")
-        items = items.where(F.col("received_at") > since)
-        orders = orders.where(F.col("received_at") > since - MATCH_WINDOW)
-    return _alerts(match_in_time(orders, items, [], "left_anti"), "order_not_seen")
-
-
-def stream_store_sales_outliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Match streaming orders with streaming lines and keep the store outlier flags current."""
-    table = outlier_table(spark, f"{output_folder(spark, output_dir)}/live")
-    _match_arrivals(spark, data_dir, table.path, partial(start_store_outliers, table=table))
-    return table.read()
-
-
-def stream_unmatched_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Raise an alert for each streaming order line whose order does not arrive in time."""
-    path = f"{output_folder(spark, output_dir)}/live/unmatched_lines"
-    _match_arrivals(spark, data_dir, path, partial(start_line_alerts, path=path))
-    orders, items = read_tables(spark, data_dir, ORDERS, ITEMS)
-    alerts = spark.read.schema(_alerts(items, "").schema).parquet(path)
-    return alerts.unionByName(publish(waiting_lines(orders, items, alerts), f"{path}_waiting"))
-
-
-def _match_arrivals(
-    spark: SparkSession, data_dir: str, path: str, start: Callable[..., StreamingQuery]
-) -> None:
-    """Feed what has arrived to a matching job, whose state is laid out on its first run."""
     layout = Journal(spark, f"{path}.feed")
     if layout.read() is None:
         layout.write(_state_layout(read_table(spark, data_dir, ITEMS)))
     state = layout.read()
 
     def start_matching(orders: DataFrame, items: DataFrame) -> StreamingQuery:
-        with temporary_settings(spark, {_PARTITIONS: str(state["partitions"])}):
+        with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(state["partitions"])}):
             return start(orders, items, hot_orders=state["hot_orders"])
 
     streams = [table_stream(spark, data_dir, table, batch_bytes=None) for table in (ORDERS, ITEMS)]
-    feed_in_order(streams, f"{path}.feed", start_matching)
+    feed_in_order(streams, f"{path}.feed", condense, start_matching, rows_per_span)
 
 
 def _state_layout(items: DataFrame) -> dict:
     """The number of state partitions and the hot orders, from one pass over the lines so far."""
     leaders = F.call_function("approx_top_k", F.col("order_id"), F.lit(round(1 / HOT_SHARE)))
     lines, largest = items.dropna(subset="order_id").agg(F.count("*"), leaders).first()
-    available = int(items.sparkSession.conf.get(_PARTITIONS))
+    available = shuffle_partitions(items.sparkSession)
     return {
         "partitions": min(lines // _LINES_PER_STATE_PARTITION + 1, available),
         "hot_orders": [order_id for order_id, count in largest if count >= HOT_SHARE * lines],
@@ -195,13 +105,3 @@ def _state_layout(items: DataFrame) -> dict:
 
 def _event_time() -> Column:
     return F.timestamp_seconds(epoch_seconds("received_at") + int(_CLOCK_LEAD.total_seconds()))
-
-
-def _alerts(lines: DataFrame, reason: str) -> DataFrame:
-    return lines.select(
-        "order_item_id",
-        "order_id",
-        "received_at",
-        amount(line_cents(lines)).alias("line_revenue"),
-        F.lit(reason).alias("reason"),
-    )

@@ -8,9 +8,8 @@ its own time window, however long the backlog is.
 
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,34 +18,44 @@ from tillbook.operators.joins import stack
 from tillbook.sources.storage import Location
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, file_reader, start_query
 
-ROWS_PER_SPAN = 500_000_000
+Condense = Callable[..., Sequence[DataFrame]]
 
-# With at least two spans, no batch is the whole backlog.
-_MIN_SPANS = 2
+ROWS_PER_SPAN = 500_000_000
 
 
 def feed_in_order(
     streams: Sequence[DataFrame],
     feed_dir: str,
+    condense: Condense,
     start: Callable[..., StreamingQuery],
     rows_per_span: int = ROWS_PER_SPAN,
 ) -> None:
     """Run ``start`` on ordered copies of the streams until all that has arrived is worked off.
 
+    A row costs far more in a state store than in a batch, so ``condense`` first reduces the
+    arrivals of all streams to the rows that the job needs of each.
+
     The streams must not limit their batch size, and ``start`` must return a query that stops
     when it has caught up. Run again with the same ``feed_dir``, the feed goes on with the spans
     that are still waiting and then with the files that are new.
     """
     spark = streams[0].sparkSession
-    tagged = stack(rows.withColumn("stream", F.lit(n)) for n, rows in enumerate(streams))
-    intake = partial(_write_spans, f"{feed_dir}/waiting", rows_per_span)
-    writer = tagged.writeStream.foreachBatch(intake)
-    start_query(spark, writer, f"{feed_dir}/intake", UNTIL_CAUGHT_UP).awaitTermination()
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        arrivals = [
+            batch.where(F.col("stream") == n).select(rows.columns) for n, rows in enumerate(streams)
+        ]
+        spans = _tagged(condense(*arrivals)).withColumn("span", _span(batch, rows_per_span))
+        writer = spans.write.mode("overwrite").partitionBy("span", "stream")
+        writer.parquet(f"{feed_dir}/waiting/{batch_id:09}")
+
+    intake = _tagged(streams).writeStream.foreachBatch(take_in)
+    start_query(spark, intake, f"{feed_dir}/intake", UNTIL_CAUGHT_UP).awaitTermination()
 
     # A span's files are unordered too, so it has to be taken in a single batch.
     ordered = [
         file_reader(spark, rows.schema, None).parquet(f"{feed_dir}/released/*/stream={n}")
-        for n, rows in enumerate(streams)
+        for n, rows in enumerate(condense(*streams))
     ]
     Location(spark, f"{feed_dir}/released").make_folder()
     waiting = Location(spark, f"{feed_dir}/waiting/*/span=*").matches()
@@ -59,11 +68,14 @@ def feed_in_order(
         start(*ordered).awaitTermination()
 
 
-def _write_spans(folder: str, rows_per_span: int, batch: DataFrame, batch_id: int) -> None:
-    """Write a batch by equal spans of time, into folders whose names sort in time order."""
+def _tagged(streams: Sequence[DataFrame]) -> DataFrame:
+    return stack(rows.withColumn("stream", F.lit(n)) for n, rows in enumerate(streams))
+
+
+def _span(batch: DataFrame, rows_per_span: int) -> Column:
+    """Which of the batch's equal spans of time a row is in, as a name that sorts in time order."""
     seconds = epoch_seconds("received_at").cast("double")
     rows, first, last = batch.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
-    spans = max(_MIN_SPANS, math.ceil(rows / rows_per_span))
+    spans = max(math.ceil(rows / rows_per_span), 1)
     number = F.width_bucket(seconds, F.lit(first or 0.0), F.lit((last or 0.0) + 1), spans)
-    by_span = batch.withColumn("span", F.lpad(number.cast("string"), 9, "0"))
-    by_span.write.mode("overwrite").partitionBy("span", "stream").parquet(f"{folder}/{batch_id:09}")
+    return F.lpad(number.cast("string"), 9, "0")

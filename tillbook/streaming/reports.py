@@ -6,7 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.periods import month_label, month_number
 from tillbook.operators.joins import join_groups
-from tillbook.operators.sales import line_sales, sale_date, sale_month, totals, with_category
+from tillbook.operators.sales import (
+    line_sales,
+    orders_with_lines,
+    sale_date,
+    sale_month,
+    totals,
+    with_category,
+)
 from tillbook.plans.reports.core import product_days, rank_product_days, ticket_columns
 from tillbook.plans.reports.publishing import TOP_PRODUCTS
 from tillbook.plans.reports.refresh import category_table
@@ -65,7 +72,7 @@ def start_category_tickets(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = orders.join(batch, "order_id", "left_semi").select(sale_month())
+        months = orders_with_lines(orders, batch).select(sale_month())
         counted = log.read_around(months, batch_id - 1).where(F.col("seen").isNull())
         seen = counted.select(*_MEMBER, F.lit(True).alias("seen"))
         members = join_groups(_members(orders, batch, products), seen, _MEMBER, "left")

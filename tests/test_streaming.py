@@ -12,16 +12,11 @@ from tillbook.catalog import QUERIES
 from tillbook.session import temporary_settings
 from tillbook.sources.stored_table import StoredTable
 from tillbook.sources.tables import ITEMS, ORDERS
-from tillbook.streaming.alerts import (
-    open_lines,
-    order_arrivals,
-    start_line_alerts,
-    stream_unmatched_lines,
-)
+from tillbook.streaming.alerts import order_arrivals, stream_unmatched_lines, unmatched_lines
 from tillbook.streaming.loading import stream_ingest_order_items, stream_order_upsert
 from tillbook.streaming.matching import match_in_time
 from tillbook.streaming.outliers import stream_store_sales_outliers
-from tillbook.streaming.runner import table_stream
+from tillbook.streaming.runner import start_appending, table_stream
 
 
 def run_until_stopped(monkeypatch, run, batch: int, stored: bool) -> None:
@@ -70,10 +65,12 @@ def test_rows_in_any_order_with_stops(
 def arrive(awkward_dir, tmp_path):
     """Delivers the orders and lines that meet a condition, and returns the data folder."""
 
-    def deliver_rows(when: str) -> str:
-        tables = (ORDERS.name, ITEMS.name)
-        arrived = {name: fetch(awkward_dir, f"FROM {name} WHERE {when}") for name in tables}
-        return deliver(tmp_path / "in", **arrived)
+    def deliver_rows(orders_when: str, lines_when: str | None = None) -> str:
+        return deliver(
+            tmp_path / "in",
+            store_orders=fetch(awkward_dir, f"FROM store_orders WHERE {orders_when}"),
+            order_items=fetch(awkward_dir, f"FROM order_items WHERE {lines_when or orders_when}"),
+        )
 
     return deliver_rows
 
@@ -81,23 +78,37 @@ def arrive(awkward_dir, tmp_path):
 def test_matched_streams_resume_after_stops_and_take_up_later_files(
     spark, arrive, tmp_path, monkeypatch
 ):
-    def run(rows_per_span=2000):
-        return stream_store_sales_outliers(spark, folder, str(tmp_path / "out"), rows_per_span)
+    def run():
+        return stream_store_sales_outliers(spark, folder, str(tmp_path / "out"))
 
     folder = arrive("received_at < '2024-04-01'")
     run_until_stopped(monkeypatch, run, batch=0, stored=False)
+    arrive("received_at >= '2024-04-01' AND received_at < '2024-04-03'")
     run_until_stopped(monkeypatch, run, batch=1, stored=True)
-    arrive("received_at >= '2024-04-01'")
-    assert_matches_statement(run(rows_per_span=6000), folder, "stream_store_sales_outliers")
+    arrive("received_at >= '2024-04-03'")
+    assert_matches_statement(run(), folder, "stream_store_sales_outliers")
 
 
-def test_waiting_lines_meet_orders_of_later_spans_and_later_files(spark, arrive, tmp_path):
-    for when in ("received_at < '2024-04-01'", "received_at >= '2024-04-01'"):
-        folder = arrive(when)
-        alerts = stream_unmatched_lines(spark, folder, str(tmp_path / "out"), rows_per_span=3000)
+def test_lines_and_orders_meet_when_either_stream_lags(spark, arrive, tmp_path):
+    deliveries = [
+        ("received_at < '2024-03-20'", "received_at < '2024-04-20'"),
+        ("received_at >= '2024-03-20'", "received_at BETWEEN '2024-04-20' AND '2024-12-01'"),
+        ("false", "received_at > '2024-12-01'"),
+    ]
+    for orders_when, lines_when in deliveries:
+        folder = arrive(orders_when, lines_when)
+        alerts = stream_unmatched_lines(spark, folder, str(tmp_path / "out"))
         assert_matches_statement(alerts, folder, "stream_unmatched_lines")
 
 
+def test_only_the_end_of_a_backlog_is_handed_to_the_stream_join(spark, sample_dir, tmp_path):
+    report = stream_store_sales_outliers(spark, sample_dir, str(tmp_path))
+    assert_matches_statement(report, sample_dir, "stream_store_sales_outliers")
+    handed_on = spark.read.parquet(f"{tmp_path}/live/store_sales_outliers.intake/orders/0")
+    first, last = handed_on.selectExpr("min(received_at)", "max(received_at)").first()
+    assert last - first < timedelta(days=30)
+
+
 def test_an_order_that_is_sent_every_hour_is_matched_through_a_few_arrivals(spark):
     def hour(number: int) -> datetime:
         return datetime(2024, 3, 1) + timedelta(hours=number)
@@ -107,7 +118,7 @@ def test_an_order_that_is_sent_every_hour_is_matched_through_a_few_arrivals(spar
     arrivals = order_arrivals(orders)
     assert arrivals.count() <= 12
     too_far = [*range(32), *range(868, 932), *range(1368, 1400)]
-    assert rows(open_lines(arrivals, items), "order_item_id") == list(zip(too_far))
+    assert rows(unmatched_lines(arrivals, items), "order_item_id") == list(zip(too_far))
 
 
 def test_a_hot_order_is_spread_over_lanes_and_loses_no_pair(spark):
@@ -123,7 +134,7 @@ def test_a_line_waits_seven_days_for_its_order_across_restarts(spark, tmp_path):
         folder = deliver(tmp_path / "in", store_orders=orders, order_items=lines)
         streams = [table_stream(spark, folder, layout) for layout in (ORDERS, ITEMS)]
         with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-            start_line_alerts(*streams, str(tmp_path / "alerts")).awaitTermination()
+            start_appending(unmatched_lines(*streams), str(tmp_path / "alerts")).awaitTermination()
         return rows(spark.read.parquet(str(tmp_path / "alerts")), "order_id", "reason")
 
     start, week = datetime(2024, 3, 28), timedelta(days=7)

@@ -30,7 +30,12 @@ def hour_start(moment: Column | str) -> Column:
     return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
+def utc_moment(text: str | None) -> Column:
+    """A literal to compare with ``received_at``; a Python datetime would be taken as local time."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_seconds(moment: str) -> Column:
     """Exact seconds since 1970 of a UTC timestamp that is stored without a zone."""
-    elapsed = F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    elapsed = F.col(moment) - utc_moment("1970-01-01")
     return elapsed.cast("decimal(18,6)")

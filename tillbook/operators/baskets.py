@@ -28,15 +28,15 @@ class Baskets:
         if min_orders < 2:
             raise ValueError("with min_orders below 2, every pair of every basket would qualify")
         self.min_orders = min_orders
-        self._part_size = part_size
-        members = items.select("order_id", "product_id").dropna()
-        self._parts = materialize(_in_parts(members, part_size), "baskets")
-        self._bulk = self._parts.where(F.col("part_count") > 1).select(
+        self._parts = _in_parts(items.select("order_id", "product_id").dropna(), part_size)
+        bulk = self._parts.where(F.col("part_count") > 1).select(
             "order_id", "part_count", F.explode("products").alias("product_id")
         )
-        largest = [F.desc("part_count"), "order_id"]
-        sat_out = first_rows(self._bulk, ["product_id"], largest, min_orders - 1)
-        self._sat_out = sat_out.select("product_id", "order_id")
+        self._bulk = materialize(bulk, "bulk-members")
+        self._absences = _absences(self._bulk, min_orders - 1)
+        plays = ~F.array_contains("out", F.col("order_id"))
+        playing = self._bulk.join(self._absences, "product_id").where(plays)
+        self._playing = _in_parts(playing.select("order_id", "product_id"), part_size)
 
     def count(self) -> int:
         """The number of baskets."""
@@ -54,7 +54,7 @@ class Baskets:
         met = self._meetings().groupBy(PAIR).agg(F.count("*").alias("pair_orders"))
         missed = self._missed_meetings(met).groupBy(PAIR).agg(F.count("*").alias("missed"))
         total = F.col("pair_orders") + F.coalesce("missed", F.lit(0))
-        pairs = met.join(missed, PAIR, "left").select(*PAIR, total.alias("pair_orders"))
+        pairs = join_groups(met, missed, PAIR, "left").select(*PAIR, total.alias("pair_orders"))
         return pairs.where(F.col("pair_orders") >= self.min_orders)
 
     def with_supports(self, pairs: DataFrame) -> DataFrame:
@@ -69,23 +69,20 @@ class Baskets:
     def _meetings(self) -> DataFrame:
         """Each order with the pairs of those of its products that don't sit it out."""
         ordinary = self._parts.where(F.col("part_count") == 1)
-        playing = self._bulk.join(self._sat_out, ["order_id", "product_id"], "left_anti")
-        bulk = _in_parts(playing.drop("part_count"), self._part_size)
-        within = pairs_within(ordinary.unionByName(bulk).select("order_id", "products"))
-        return within.unionByName(_pairs_across(bulk))
+        within = pairs_within(ordinary.unionByName(self._playing).select("order_id", "products"))
+        return within.unionByName(_pairs_across(self._playing))
 
     def _missed_meetings(self, pairs: DataFrame) -> DataFrame:
         """The orders that hold a pair although one of the two sat them out."""
-        absences = self._sat_out.groupBy("product_id").agg(F.collect_list("order_id").alias("out"))
         chances = F.array_union("out_a", "out_b")
         missed = (
-            join_both(pairs, absences)
+            join_both(pairs, self._absences)
             .where(F.col("pair_orders") + F.size(chances) >= self.min_orders)
             .select(F.explode(chances).alias("order_id"), *PAIR)
         )
         for side in PAIR:
             members = self._bulk.select("order_id", F.col("product_id").alias(side))
-            missed = missed.join(members, ["order_id", side], "left_semi")
+            missed = join_groups(missed, members, ["order_id", side], "left_semi")
         return missed
 
 
@@ -113,11 +110,19 @@ def _in_parts(members: DataFrame, part_size: int) -> DataFrame:
         .agg(F.ceil(F.count("*") / part_size).alias("part_count"))
         .where(F.col("part_count") > 1)
     )
-    sized = join_groups(members, bulk, ["order_id"], "left").fillna(1, "part_count")
+    sized = members.join(materialize(bulk, "bulk"), "order_id", "left").fillna(1, "part_count")
     part = F.pmod(F.xxhash64("product_id"), F.col("part_count"))
-    return sized.groupBy("order_id", "part_count", part.alias("part")).agg(
+    parts = sized.groupBy("order_id", "part_count", part.alias("part")).agg(
         F.sort_array(F.collect_set("product_id")).alias("products")
     )
+    return materialize(parts, "baskets")
+
+
+def _absences(bulk: DataFrame, count: int) -> DataFrame:
+    """For each product in a bulk basket, the largest ``count`` of them, which it sits ``out``."""
+    largest = first_rows(bulk, ["product_id"], [F.desc("part_count"), "order_id"], count)
+    absences = largest.groupBy("product_id").agg(F.collect_list("order_id").alias("out"))
+    return materialize(absences, "absences")
 
 
 def _pairs_across(parts: DataFrame) -> DataFrame:

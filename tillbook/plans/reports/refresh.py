@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import hundredths
-from tillbook.functions.periods import month_label
+from tillbook.functions.periods import month_label, utc_moment
 from tillbook.operators.joins import join_groups
 from tillbook.operators.sales import (
     Keys,
@@ -170,7 +170,7 @@ def refresh_store_outliers(
 
 
 def _is_new(since: datetime) -> Column:
-    return F.col("received_at") >= F.lit(since.isoformat()).cast("timestamp_ntz")
+    return F.col("received_at") >= utc_moment(since.isoformat())
 
 
 def _as_of(cutoff: datetime, *tables: DataFrame) -> list[DataFrame]:

@@ -44,7 +44,3 @@ class Location:
             raise FileExistsError(self._path.toString())
         self.make_folder()
         self._files.deleteOnExit(self._path)
-
-    def move_to(self, path: str) -> None:
-        if not self._files.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(path)):
-            raise OSError(f"could not move {self._path.toString()} to {path}")

@@ -5,16 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import amount, line_cents
-from tillbook.functions.periods import epoch_seconds
+from tillbook.functions.periods import epoch_seconds, utc_moment
 from tillbook.sources.parquet import publish
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import ITEMS, ORDERS, read_tables
-from tillbook.streaming.matching import MATCH_WINDOW, match_arrivals, match_in_time
-from tillbook.streaming.ordered_feed import ROWS_PER_SPAN
-from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_appending
+from tillbook.streaming.intake import match_arrivals
+from tillbook.streaming.matching import MATCH_WINDOW, match_in_time
+from tillbook.streaming.runner import start_appending
 
 
 def order_arrivals(orders: DataFrame) -> DataFrame:
@@ -29,32 +28,17 @@ def order_arrivals(orders: DataFrame) -> DataFrame:
     return stretches.select("order_id", F.explode("ends").alias("received_at"))
 
 
-def open_lines(arrivals: DataFrame, items: DataFrame) -> DataFrame:
-    """The lines that none of the given ``order_arrivals`` is in time for."""
-    received = F.col("received_at")
-    partners = [
-        F.col("order_id") == F.col("header_id"),
-        F.col("header_at").between(received - MATCH_WINDOW, received + MATCH_WINDOW),
-    ]
-    return items.join(arrivals.toDF("header_id", "header_at"), partners, "left_anti")
-
-
-def start_line_alerts(
-    orders: DataFrame,
-    items: DataFrame,
-    path: str,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    hot_orders: Sequence[int] = (),
-) -> StreamingQuery:
-    """Append an alert for each line without an order id, or whose order does not come in time.
+def unmatched_lines(
+    orders: DataFrame, items: DataFrame, hot_orders: Sequence[int] = ()
+) -> DataFrame:
+    """An alert for each line without an order id, or whose order does not come in time.
 
-    The second kind is raised as soon as both streams have passed the end of the line's window.
+    In streams, the second kind is raised once both have passed the end of the line's window.
     """
     arrivals = orders.select("order_id", "received_at")
     matches = match_in_time(arrivals, items, "left_outer", hot_orders)
     unseen = _alerts(matches.where(F.col("order_time").isNull()))
-    keyless = _alerts(items.where(F.col("order_id").isNull()))
-    return start_appending(unseen.unionByName(keyless), path, trigger)
+    return unseen.unionByName(_alerts(items.where(F.col("order_id").isNull())))
 
 
 def waiting_lines(orders: DataFrame, items: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -66,34 +50,29 @@ def waiting_lines(orders: DataFrame, items: DataFrame, alerts: DataFrame) -> Dat
     keyed = F.col("order_id").isNotNull()
     last_alerted = alerts.where(keyed).agg(F.max("received_at").cast("string")).first()[0]
     if last_alerted:
-        since = F.lit(last_alerted).cast("timestamp_ntz")
+        since = utc_moment(last_alerted)
         items = items.where(F.col("received_at") > since)
         orders = orders.where(F.col("received_at") > since - MATCH_WINDOW)
-    return _alerts(open_lines(order_arrivals(orders), items.where(keyed)))
+    return _alerts(match_in_time(order_arrivals(orders), items, "left_anti"))
 
 
 def stream_unmatched_lines(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rows_per_span: int = ROWS_PER_SPAN,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each streaming order line whose order does not arrive in time.
 
     The order may come up to seven days before or after the line. A later one withdraws no alert.
     """
     path = f"{output_folder(spark, output_dir)}/live/unmatched_lines"
-    start = partial(start_line_alerts, path=path)
-    match_arrivals(spark, data_dir, path, _left_to_match, start, rows_per_span)
+    start = partial(start_appending, path=path)
+    match_arrivals(spark, data_dir, f"{path}.intake", _arrivals_and_lines, unmatched_lines, start)
     orders, items = read_tables(spark, data_dir, ORDERS, ITEMS)
     alerts = spark.read.schema(_alerts(items).schema).parquet(path)
     return alerts.unionByName(publish(waiting_lines(orders, items, alerts), f"{path}_waiting"))
 
 
-def _left_to_match(orders: DataFrame, items: DataFrame) -> list[DataFrame]:
-    """Nearly all lines arrive together with their order, and need not wait in the join's state."""
-    arrivals = order_arrivals(orders)
-    return [arrivals, open_lines(arrivals, items)]
+def _arrivals_and_lines(orders: DataFrame, items: DataFrame) -> list[DataFrame]:
+    return [order_arrivals(orders), items.drop("product_id", "discount")]
 
 
 def _alerts(lines: DataFrame) -> DataFrame:

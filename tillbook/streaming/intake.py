@@ -1,0 +1,118 @@
+"""Running a matching job on arriving files, however long their backlog is.
+
+A row costs far more in a join's state than in a batch, and only rows near either end of a
+batch can have partners in another. So an intake stream matches the inside of each batch on the
+spot, and hands only its ends on to the stream join. A short batch is all ends. Of a year's
+backlog, two weeks reach the state.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillbook.functions.periods import utc_moment
+from tillbook.operators.joins import stack
+from tillbook.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from tillbook.sources.parquet import publish_all
+from tillbook.sources.storage import Location
+from tillbook.sources.stored_table import Journal
+from tillbook.sources.tables import ITEMS, ORDERS, Layout
+from tillbook.streaming.matching import DISORDER, MATCH_WINDOW, find_hot_orders
+from tillbook.streaming.runner import UNTIL_CAUGHT_UP, file_reader, start_query, table_stream
+
+# A line this far from both ends of a batch has all its partners in it. The extra second keeps
+# such lines behind the join's watermark, which is rounded.
+_REACH = MATCH_WINDOW + DISORDER + timedelta(seconds=1)
+
+# Every state partition writes a checkpoint in every batch and Spark never merges them, so a
+# small state gets one per core rather than all of the session's shuffle partitions.
+_LINES_PER_STATE_PARTITION = 500_000
+
+_SIDES = (ORDERS, ITEMS)
+_HANDED_ON = ("orders", "lines", "settled")
+
+
+def match_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    intake_dir: str,
+    condense: Callable[[DataFrame, DataFrame], Sequence[DataFrame]],
+    match: Callable[..., DataFrame],
+    start: Callable[[DataFrame], StreamingQuery],
+) -> None:
+    """Work off the orders and lines that have arrived since the last run with this ``intake_dir``.
+
+    ``condense`` reduces a batch of both to the rows that matching needs. ``match`` turns those
+    into results, for tables and streams alike, and may be told the hot orders. ``start`` stores
+    the stream of results and stops when it has caught up.
+    """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        orders, lines = condense(*(_side(batch, layout) for layout in _SIDES))
+        inside = _inside_of(batch, batch_id, intake_dir)
+        settled = match(orders, lines.where(inside(_REACH)))
+        parts = (orders.where(~inside(2 * _REACH)), lines.where(~inside(_REACH)), settled)
+        paths = (f"{intake_dir}/{name}/{batch_id}" for name in _HANDED_ON)
+        publish_all(spark, dict(zip(paths, parts)))
+
+    # Files are in no particular order, so all that are new have to be taken in a single batch.
+    streams = [table_stream(spark, data_dir, layout, batch_bytes=None) for layout in _SIDES]
+    both = stack(rows.withColumn("side", F.lit(side.name)) for side, rows in zip(_SIDES, streams))
+    intake = both.writeStream.foreachBatch(take_in)
+    start_query(spark, intake, intake_dir, UNTIL_CAUGHT_UP).awaitTermination()
+
+    condensed = condense(*streams)
+    orders, lines, settled = (
+        _handed_on(rows, f"{intake_dir}/{name}")
+        for name, rows in zip(_HANDED_ON, (*condensed, match(*condensed)))
+    )
+    state = _state_layout(spark, intake_dir)
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(state["partitions"])}):
+        query = start(match(orders, lines, state["hot_orders"]).unionByName(settled))
+    query.awaitTermination()
+
+
+def _side(batch: DataFrame, layout: Layout) -> DataFrame:
+    return batch.where(F.col("side") == layout.name).select(layout.stored_columns)
+
+
+def _inside_of(batch: DataFrame, batch_id: int, intake_dir: str) -> Callable[[timedelta], Column]:
+    """A test for rows that lie more than a margin from both ends of a batch.
+
+    A batch begins where either stream had got to before, and ends where both have got to now.
+    """
+    earlier = Journal(batch.sparkSession, f"{intake_dir}/reached/{batch_id - 1}").read()
+    received, begin = F.col("received_at"), utc_moment(earlier)
+    last_order, last_line = (F.max(F.when(F.col("side") == side.name, received)) for side in _SIDES)
+    by_both = F.when(last_order < last_line, last_order).when(last_order >= last_line, last_line)
+    by_either = F.greatest(last_order, last_line, begin)
+    keyed = batch.where(F.col("order_id").isNotNull())
+    end, reached = keyed.agg(by_both.cast("string"), by_either.cast("string")).first()
+    Journal(batch.sparkSession, f"{intake_dir}/reached/{batch_id}").write(reached)
+
+    def inside(margin: timedelta) -> Column:
+        after_begin = begin.isNull() | (received > begin + margin)
+        return after_begin & (received < utc_moment(end) - margin).eqNullSafe(True)
+
+    return inside
+
+
+def _handed_on(like: DataFrame, path: str) -> DataFrame:
+    Location(like.sparkSession, path).make_folder()
+    return file_reader(like.sparkSession, like.schema, batch_bytes=None).parquet(path)
+
+
+def _state_layout(spark: SparkSession, intake_dir: str) -> dict:
+    """The join's number of ``partitions`` and its ``hot_orders``, as fixed on its first run."""
+    journal = Journal(spark, f"{intake_dir}/state_layout")
+    if journal.read() is None:
+        reader = spark.read.schema("order_id bigint").option("recursiveFileLookup", True)
+        lines = reader.parquet(f"{intake_dir}/lines")
+        cores = spark.sparkContext.defaultParallelism
+        wanted = max(cores, lines.count() // _LINES_PER_STATE_PARTITION)
+        partitions = min(wanted, shuffle_partitions(spark))
+        journal.write({"partitions": partitions, "hot_orders": find_hot_orders(lines)})
+    return journal.read()

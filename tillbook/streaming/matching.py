@@ -4,22 +4,17 @@ Both streams must be in ``received_at`` order to within ``DISORDER``. That lets
 a row once no partner can still arrive, so the join's state stays about a week deep.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.periods import epoch_seconds
-from tillbook.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
-from tillbook.sources.stored_table import Journal
-from tillbook.sources.tables import ITEMS, ORDERS, read_table
-from tillbook.streaming.ordered_feed import Condense, feed_in_order
-from tillbook.streaming.runner import table_stream
+from tillbook.session import temporary_settings
 
 MATCH_WINDOW = timedelta(hours=168)
-DISORDER = "24 hours"
+DISORDER = timedelta(hours=24)
 
 # Adaptive execution cannot split join state. So the lines of a hot order, one with about this
 # share of all lines, are dealt into many lanes, and its header is copied to each. A running
@@ -27,10 +22,6 @@ DISORDER = "24 hours"
 HOT_SHARE = 0.01
 LANES = 64
 
-# Every state partition writes a checkpoint in every batch and Spark never merges them, so a
-# short history gets fewer than the session's shuffle partitions.
-_LINES_PER_STATE_PARTITION = 100_000
-
 # Watermarks start at 1970 and would drop rows with an earlier or a zero timestamp, so event
 # times run exactly 2,000 years ahead. Progress reports show the year 2024 as 4024.
 _CLOCK_LEAD = timedelta(days=730_485)
@@ -41,7 +32,8 @@ def match_in_time(
 ) -> DataFrame:
     """Join lines to the rows of their order that were received within ``MATCH_WINDOW`` of them.
 
-    ``order_id`` and ``received_at`` are the line's. ``order_time`` is null without a match.
+    It works on streams and on tables. ``order_id`` and ``received_at`` are the line's, and
+    ``order_time`` is null for a line without a match.
     """
     keyed = F.col("order_id").isNotNull()
     lanes = F.when(F.col("order_id").isin(*hot_orders), LANES).otherwise(1)
@@ -60,47 +52,19 @@ def match_in_time(
         F.col("lane") == F.col("header_lane"),
         F.col("order_time").between(line_time - MATCH_WINDOW, line_time + MATCH_WINDOW),
     ]
+    delay = f"{DISORDER.total_seconds():.0f} seconds"
     # Spark adds an interval's whole days in the session's zone, where a day can have 23 hours.
     with temporary_settings(items.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
-        return lines.withWatermark("line_time", DISORDER).join(
-            headers.withWatermark("order_time", DISORDER), partners, how
+        return lines.withWatermark("line_time", delay).join(
+            headers.withWatermark("order_time", delay), partners, how
         )
 
 
-def match_arrivals(
-    spark: SparkSession,
-    data_dir: str,
-    path: str,
-    condense: Condense,
-    start: Callable[..., StreamingQuery],
-    rows_per_span: int,
-) -> None:
-    """Feed the orders and lines that have arrived to the matching job that writes to ``path``.
-
-    The job's state is laid out on its first run, and ``start`` is told the ``hot_orders``.
-    """
-    layout = Journal(spark, f"{path}.feed")
-    if layout.read() is None:
-        layout.write(_state_layout(read_table(spark, data_dir, ITEMS)))
-    state = layout.read()
-
-    def start_matching(orders: DataFrame, items: DataFrame) -> StreamingQuery:
-        with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(state["partitions"])}):
-            return start(orders, items, hot_orders=state["hot_orders"])
-
-    streams = [table_stream(spark, data_dir, table, batch_bytes=None) for table in (ORDERS, ITEMS)]
-    feed_in_order(streams, f"{path}.feed", condense, start_matching, rows_per_span)
-
-
-def _state_layout(items: DataFrame) -> dict:
-    """The number of state partitions and the hot orders, from one pass over the lines so far."""
+def find_hot_orders(items: DataFrame) -> list[int]:
+    """The orders with at least ``HOT_SHARE`` of a table's lines, from one pass over it."""
     leaders = F.call_function("approx_top_k", F.col("order_id"), F.lit(round(1 / HOT_SHARE)))
     lines, largest = items.dropna(subset="order_id").agg(F.count("*"), leaders).first()
-    available = shuffle_partitions(items.sparkSession)
-    return {
-        "partitions": min(lines // _LINES_PER_STATE_PARTITION + 1, available),
-        "hot_orders": [order_id for order_id, count in largest if count >= HOT_SHARE * lines],
-    }
+    return [order_id for order_id, count in largest if count >= HOT_SHARE * lines]
 
 
 def _event_time() -> Column:

@@ -13,8 +13,8 @@ from tillbook.plans.reports.refresh import outlier_table, reported_days, revised
 from tillbook.session import temporary_settings
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable
-from tillbook.streaming.matching import match_arrivals, match_in_time
-from tillbook.streaming.ordered_feed import ROWS_PER_SPAN
+from tillbook.streaming.intake import match_arrivals
+from tillbook.streaming.matching import match_in_time
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updating
 
 
@@ -25,19 +25,23 @@ def headers_and_takings(orders: DataFrame, items: DataFrame) -> list[DataFrame]:
     return [headers, lines.groupBy("order_id", "received_at").agg(*totals("cents"))]
 
 
-def start_store_outliers(
-    headers: DataFrame,
-    takings: DataFrame,
-    table: StoredTable,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    hot_orders: Sequence[int] = (),
-) -> StreamingQuery:
-    """Add each batch's pairs to the store report, revising the later days that they shift.
+def timely_sales(
+    headers: DataFrame, takings: DataFrame, hot_orders: Sequence[int] = ()
+) -> DataFrame:
+    """The ``cents`` by store and day of the takings that arrived in time for their header.
 
-    The two streams have the columns of ``headers_and_takings``; they need not be added up.
+    The inputs have the columns of ``headers_and_takings`` and need not be added up. A stream's
+    pairs are left for its batches to add up, which spares it a state for every store day.
     """
     pairs = match_in_time(headers, takings, "inner", hot_orders)
     sales = pairs.select(*STORE_DAY, (F.col("cents") * F.col("copies")).alias("cents"))
+    return sales if sales.isStreaming else store_days(sales)
+
+
+def start_store_outliers(
+    sales: DataFrame, table: StoredTable, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Add a stream of ``timely_sales`` to the store report, revising the later days they shift."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.exists():
@@ -54,16 +58,13 @@ def start_store_outliers(
 
 
 def stream_store_sales_outliers(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rows_per_span: int = ROWS_PER_SPAN,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match streaming orders with streaming lines and keep the store outlier flags current.
 
     An order row and a line count as a sale if they were received within seven days of each other.
     """
     table = outlier_table(spark, f"{output_folder(spark, output_dir)}/live")
-    start = partial(start_store_outliers, table=table)
-    match_arrivals(spark, data_dir, table.path, headers_and_takings, start, rows_per_span)
+    intake_dir, start = f"{table.path}.intake", partial(start_store_outliers, table=table)
+    match_arrivals(spark, data_dir, intake_dir, headers_and_takings, timely_sales, start)
     return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.plans.baskets.affinity import product_families, product_pair_affinity
 from tillbook.plans.baskets.bundles import frequent_baskets
+from tillbook.plans.customers.refunds import refund_matching
 from tillbook.plans.customers.retention import (
     category_new_returning_customers,
     rolling_active_customers,
@@ -20,6 +21,7 @@ from tillbook.plans.feeds.ingest import (
     ingest_products_csv,
 )
 from tillbook.plans.feeds.merge import merge_catalog_edition, merge_order_deliveries
+from tillbook.plans.feeds.prices import catalog_price_history
 from tillbook.plans.feeds.screening import csv_header_check, csv_quarantine
 from tillbook.plans.models.anomalies import seasonal_store_anomalies
 from tillbook.plans.models.categories import product_category_prediction
@@ -27,6 +29,7 @@ from tillbook.plans.models.customers import customer_return_prediction, customer
 from tillbook.plans.models.discounts import discount_response, promotion_uplift
 from tillbook.plans.models.forecasts import product_demand_forecast, store_sales_forecast
 from tillbook.plans.models.recommendations import product_recommendations
+from tillbook.plans.products.availability import stockout_suspects
 from tillbook.plans.products.demand import dormant_products, product_demand_spikes
 from tillbook.plans.products.rankings import (
     daily_product_sales,
@@ -61,6 +64,7 @@ from tillbook.plans.reports.refresh import (
     refresh_store_outliers,
     refresh_top_products,
 )
+from tillbook.plans.sales.bridge import category_revenue_bridge
 from tillbook.plans.sales.categories import (
     category_month_growth,
     category_payment_sales,
@@ -74,6 +78,7 @@ from tillbook.plans.sketches.customers import (
 from tillbook.plans.sketches.distributions import approx_best_sellers, approx_ticket_percentiles
 from tillbook.plans.stores.outliers import (
     outlier_day_drivers,
+    resend_outlier_check,
     store_calendar_outliers,
     store_clipped_baseline,
 )
@@ -109,6 +114,7 @@ SUBJECTS: dict[str, list[Query]] = {
         csv_quarantine,
         merge_order_deliveries,
         merge_catalog_edition,
+        catalog_price_history,
     ],
     "quality": [
         net_price_check,
@@ -128,6 +134,7 @@ SUBJECTS: dict[str, list[Query]] = {
         category_month_growth,
         discount_band_sales,
         city_sales_flows,
+        category_revenue_bridge,
     ],
     "products": [
         daily_product_sales,
@@ -136,12 +143,14 @@ SUBJECTS: dict[str, list[Query]] = {
         product_abc_classes,
         product_demand_spikes,
         dormant_products,
+        stockout_suspects,
     ],
     "stores": [
         store_ticket_percentiles,
         store_calendar_outliers,
         outlier_day_drivers,
         store_clipped_baseline,
+        resend_outlier_check,
     ],
     "customers": [
         customer_rfm,
@@ -149,6 +158,7 @@ SUBJECTS: dict[str, list[Query]] = {
         category_new_returning_customers,
         rolling_active_customers,
         customer_order_outliers,
+        refund_matching,
     ],
     "baskets": [
         product_pair_affinity,

@@ -12,6 +12,7 @@ from tillbook.operators.joins import join_groups
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.sales import distinct_orders, line_sales, totals
 from tillbook.operators.trailing import HISTORY_LENGTH, OUTLIER_DEVIATIONS, history
+from tillbook.operators.versions import latest_versions
 from tillbook.plans.reports.core import STORE_DAY, daily_store_totals, store_outliers
 from tillbook.plans.stores.trading_days import dated_store_days, fill_trading_days
 from tillbook.sources.scratch import materialize
@@ -117,6 +118,25 @@ def clipped_baselines(
     )
 
 
+def flags_changed_by_resends(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The store days whose flag would differ if each order and line counted in its last version.
+
+    ``current_sales`` are the day's sales counted that way, and null if no sale would be left.
+    Lines without an id cannot be recognized as copies, and all stay.
+    """
+    keyless = items.where(F.col(ITEMS.key).isNull())
+    current = store_outliers(
+        latest_versions(orders, ORDERS), latest_versions(items, ITEMS).unionByName(keyless)
+    ).select(
+        *STORE_DAY, F.col("day_sales").alias("current_sales"), F.col("is_outlier").alias("due")
+    )
+    both = join_groups(store_outliers(orders, items), current, STORE_DAY, "left")
+    finding = F.when(F.col("is_outlier"), "false_alarm").otherwise("hidden_peak")
+    return both.where(F.col("is_outlier") != F.col("due").eqNullSafe(True)).select(
+        *STORE_DAY, "day_sales", "current_sales", finding.alias("finding")
+    )
+
+
 def store_calendar_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each store's day with the thirty calendar days before, to find peaks and slumps."""
     return calendar_outliers(*read_tables(spark, data_dir, ORDERS, ITEMS))
@@ -132,6 +152,11 @@ def store_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipped_baselines(*read_tables(spark, data_dir, ORDERS, ITEMS))
 
 
+def resend_outlier_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the store outlier flags that re-sent rows raise by mistake, and the peaks they hide."""
+    return flags_changed_by_resends(*read_tables(spark, data_dir, ORDERS, ITEMS))
+
+
 def _clipping_passes(clipped: Column, deviations: float) -> Column:
     """How many passes remove the clipped days: from the top, a survivor opens the next pass."""
     from_the_top = F.sort_array(clipped, asc=False)

@@ -71,8 +71,8 @@ def test_return_prediction_ranks_and_is_calibrated_without_seeing_the_future(spa
     )
     returned, chance = (numpy.array([row[at] for row in predicted]) for at in (3, 4))
     area_under_curve = (numpy.sign(chance[returned][:, None] - chance[~returned]).mean() + 1) / 2
-    assert area_under_curve >= 0.78
-    assert chance.mean() == pytest.approx(returned.mean(), abs=0.1)
+    assert area_under_curve >= 0.82
+    assert chance.mean() == pytest.approx(returned.mean(), abs=0.05)
     blind = customers.predict_returns(without_future(spark, sample_dir, customers.CUTOFF)[0])
     assert [row[4] for row in rows(blind)] == list(chance)
 
@@ -180,6 +180,23 @@ def test_only_unexplained_days_are_anomalies(spark):
     ]
 
 
+def test_a_closure_is_an_outage_and_the_reopening_is_no_peak(spark):
+    """The stores are small: each sells on about four days in five, and never on one weekday."""
+    draw = random.Random(2)
+
+    def year() -> dict[int, float]:
+        days = (n for n in range(1, 367) if draw.random() < 0.8)
+        return {n: round(draw.uniform(50, 400), 2) for n in days}
+
+    series = {s: {n: sold for n, sold in year().items() if n % 7 != s % 7} for s in range(21)}
+    series[3] = {n: sold for n, sold in series[3].items() if not 100 <= n < 140}
+    series[3] |= {99: 200.0, 140: 200.0}
+    days = seasonal_anomalies(*store_series(spark, series), frame(spark, STORES.schema, []))
+    assert rows(days.where("is_anomaly"), "store_id", "sale_date", "anomaly") == [
+        (3, day(n), "outage") for n in range(100, 140)
+    ]
+
+
 def test_uplift_is_net_of_the_season_and_of_what_the_category_lost(spark):
     """Promotions sell 20 at 8.00 instead of 10 at 10.00; in Audio a rival loses 4 sales to it."""
     orders, lines = [], []

@@ -1,11 +1,13 @@
 """Store days that neither the weekday, the store's trend nor a chain-wide peak explains.
 
 Expected sales are ``trend * weekday_factor * chain_factor``. Each factor is fitted in turn as
-a ratio of sums while the others are held. The day under test is left out of these sums, so that
-no day explains itself. Between sweeps, extreme days are pulled in, so that they don't bend the
-factors of the days around them.
+a ratio of sums while the others are held, and in such a way that no day explains itself.
+Between sweeps, extreme days are pulled in, so that they don't bend the factors of the days
+around them. Every window runs over one store's days or one day's stores.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,11 +19,15 @@ from tillbook.sources.tables import ITEMS, ORDERS, STORES, read_tables
 # The trend is the store's level over this many days on either side.
 TREND_DAYS = 28
 SWEEPS = 2
-# The chain factor is the median over pools of stores, which one store's outage cannot move.
-POOLS = 6
+# The chain factor is the median over pools of stores, which one store's odd day cannot move.
+POOLS = 7
 # Days are pulled in to this many deviations for fitting, and flagged beyond the second number.
 FIT_DEVIATIONS = 3
 FLAG_DEVIATIONS = 4
+# A run of days without sales is an outage if chance would bring it about more rarely than this.
+OUTAGE_CHANCE = 1e-6
+# After this many days without sales, a store is taken to have closed for good.
+CLOSED_AFTER_DAYS = 90
 
 
 def seasonal_anomalies(
@@ -29,19 +35,25 @@ def seasonal_anomalies(
 ) -> DataFrame:
     """Every store's trading days with their expected sales, its factors, a score and a flag.
 
-    The score is the miss in deviations, negative for a slump. It compares square roots, on
-    which the noise of sales is about the same on quiet and on busy days. A day with no
-    neighbours to learn from has no score and is not flagged.
+    The score is the miss in deviations. It compares square roots, on which the noise of sales is
+    about the same on quiet and on busy days; a day with no neighbours to learn from has none.
+    A flagged day's ``anomaly`` is peak, slump or outage. In a small store no single empty day
+    stands out, so outages are found by their length.
     """
-    days = fill_trading_days(dated_store_days(orders, items), TREND_DAYS)
-    sold = F.greatest("cents", F.lit(0)).cast("double")
-    fitted = days.withColumns(
-        {"sold": sold, "tamed": sold, "weekday_factor": F.lit(1.0), "chain_factor": F.lit(1.0)}
-    )
-    fitted = fitted.withColumn("trend", _trend())
+    days = fill_trading_days(dated_store_days(orders, items), CLOSED_AFTER_DAYS)
+    days = _with_outages(days.withColumn("sold", F.greatest("cents", F.lit(0)).cast("double")))
+    neutral = dict.fromkeys(["weekday_factor", "chain_factor"], F.lit(1.0))
+    fitted = days.withColumns({"tamed": _while_open(F.col("sold")), **neutral})
+    fitted = fitted.withColumns({"trend": _trend(), "least_spread": _least_spread()})
     for _ in range(SWEEPS):
         fitted = _sweep(fitted)
+
     score = ratio(F.sqrt("sold") - F.sqrt("expected") - F.col("bias"), "spread")
+    anomaly = (
+        F.when(F.col("outage"), "outage")
+        .when(score > deviations, "peak")
+        .when(score < -deviations, "slump")
+    )
     return fitted.join(stores, "store_id", "left").select(
         *STORE_DAY,
         "store_name",
@@ -52,7 +64,8 @@ def seasonal_anomalies(
         F.round("weekday_factor", 4).alias("weekday_factor"),
         F.round("chain_factor", 4).alias("chain_factor"),
         F.round(score, 3).alias("score"),
-        (F.abs(score) > deviations).eqNullSafe(True).alias("is_anomaly"),
+        anomaly.isNotNull().alias("is_anomaly"),
+        anomaly.alias("anomaly"),
     )
 
 
@@ -61,23 +74,60 @@ def seasonal_store_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_anomalies(*read_tables(spark, data_dir, ORDERS, ITEMS, STORES))
 
 
+def _with_outages(days: DataFrame) -> DataFrame:
+    """Mark runs of empty days that are unlikely, given how often each weekday is empty there."""
+    empty = F.col("sold") == 0
+    runs = days.withColumns(
+        {
+            "run": F.count_if(~empty).over(Window.partitionBy("store_id").orderBy("sale_date")),
+            "empty_share": F.avg(empty.cast("int")).over(_same_weekday()),
+        }
+    )
+    whole_run = Window.partitionBy("store_id", "run")
+    log_chance = F.sum(F.when(empty, F.log("empty_share"))).over(whole_run)
+    return runs.withColumn("outage", empty & (log_chance < math.log(OUTAGE_CHANCE)))
+
+
 def _sweep(days: DataFrame) -> DataFrame:
+    """Fit each factor once to the ``tamed`` sales, then pull the extreme days in anew."""
     trend, weekday, chain = F.col("trend"), F.col("weekday_factor"), F.col("chain_factor")
-    store = Window.partitionBy("store_id")
     miss = F.sqrt("tamed") - F.sqrt("expected")
+    bias = F.avg(miss).over(Window.partitionBy("store_id"))
+    weekday_factor = F.coalesce(_factor_of_others(trend * chain, _same_weekday()), F.lit(1.0))
 
     def bound(side: int) -> Column:
         root = F.sqrt("expected") + F.col("bias") + side * FIT_DEVIATIONS * F.col("spread")
         return F.when(root < 0, 0.0).otherwise(root**2)
 
     return (
-        days.withColumn("chain_factor", _chain_factor(trend * weekday))
-        .withColumn("weekday_factor", _weekday_factor(trend * chain))
+        _with_chain_factor(days, trend * weekday)
+        .withColumn("weekday_factor", weekday_factor)
         .withColumn("trend", _trend())
         .withColumn("expected", trend * weekday * chain)
-        .withColumns({"bias": F.avg(miss).over(store), "spread": _spread(miss)})
-        .withColumn("tamed", F.least(F.greatest("sold", bound(-1)), bound(1)))
+        .withColumns({"bias": bias, "spread": _spread(miss)})
+        .withColumn("tamed", _while_open(F.least(F.greatest("sold", bound(-1)), bound(1))))
+    )
+
+
+def _with_chain_factor(days: DataFrame, otherwise_expected: Column) -> DataFrame:
+    """Add how the day went for the chain; 1 if too few stores traded to tell."""
+    day = Window.partitionBy("sale_date")
+    pool = Window.partitionBy("sale_date", F.pmod("store_id", F.lit(POOLS)))
+    sold, expected = (F.sum(term).over(pool) for term in _comparable(otherwise_expected))
+    pooled = days.withColumn("pooled", ratio(sold, expected))
+    # In a chain so quiet that most pools sell nothing on an ordinary day, the median says nothing.
+    usual = F.coalesce(F.nullifzero(F.median("pooled").over(day)), F.avg("pooled").over(day))
+    enough = F.count("pooled").over(day) >= 3
+    return pooled.withColumn("chain_factor", F.when(enough, usual).otherwise(1.0))
+
+
+def _trend() -> Column:
+    nearby = (
+        Window.partitionBy("store_id")
+        .orderBy(F.unix_date("sale_date"))
+        .rangeBetween(-TREND_DAYS, TREND_DAYS)
     )
+    return _factor_of_others(F.col("weekday_factor") * F.col("chain_factor"), nearby)
 
 
 def _spread(miss: Column) -> Column:
@@ -85,47 +135,35 @@ def _spread(miss: Column) -> Column:
     store = Window.partitionBy("store_id")
     growth = F.greatest(F.regr_slope(miss**2, "expected").over(store), F.lit(0.0))
     above_average = F.greatest(F.col("expected") - F.avg("expected").over(store), F.lit(0.0))
-    deviation = F.sqrt(F.variance(miss).over(store) + growth * above_average)
-    # A store that seldom sells has a tiny deviation, and yet one ordinary sale is no anomaly.
-    usual_sale = F.median(F.when(F.col("sold") > 0, F.col("sold"))).over(store)
-    quiet_share = F.avg((F.col("sold") == 0).cast("int")).over(store)
-    return F.greatest(deviation, F.sqrt(usual_sale) * F.greatest(quiet_share / 2, F.lit(0.005)))
+    return F.greatest(F.sqrt(F.variance(miss).over(store) + growth * above_average), "least_spread")
 
 
-def _others(term: Column, window: WindowSpec) -> Column:
-    """The sum of a non-negative term over the other rows of the window."""
-    own = F.coalesce(term, F.lit(0.0))
-    return F.greatest(F.sum(own).over(window) - own, F.lit(0.0))
+def _least_spread() -> Column:
+    """A store that seldom sells has a tiny deviation, and yet one ordinary sale is no anomaly."""
+    store, sold = Window.partitionBy("store_id"), F.col("tamed")
+    usual_sale = F.median(F.when(sold > 0, sold)).over(store)
+    quiet_share = F.avg((sold == 0).cast("int")).over(store)
+    return F.sqrt(usual_sale) * F.greatest(quiet_share / 2, F.lit(0.005))
 
 
-def _chain_factor(otherwise_expected: Column) -> Column:
-    """How the day went for the stores outside this one's pool; 1 if there are none."""
-    pool = F.pmod("store_id", F.lit(POOLS))
+def _factor_of_others(otherwise_expected: Column, window: WindowSpec) -> Column:
+    """What the other rows of the window sold, relative to what was otherwise expected of them."""
+    sold, expected = (
+        F.greatest(F.sum(term).over(window) - term, F.lit(0.0))
+        for term in _comparable(otherwise_expected)
+    )
+    return ratio(sold, expected)
 
-    def pooled(term: Column, number: int) -> Column:
-        counts = (pool == number) & otherwise_expected.isNotNull()
-        return F.sum(F.when(counts, term)).over(Window.partitionBy("sale_date"))
 
-    factors = (
-        F.when(pool != n, ratio(pooled(F.col("tamed"), n), pooled(otherwise_expected, n)))
-        for n in range(POOLS)
-    )
-    rising = F.sort_array(F.array_compact(F.array(*factors)))
-    lower, upper = (F.get(rising, F.shiftright(F.size(rising) - step, 1)) for step in (1, 0))
-    return F.coalesce((lower + upper) / 2, F.lit(1.0))
+def _comparable(expected: Column) -> list[Column]:
+    """A day's tamed and expected sales; both 0 unless both are known."""
+    known = F.col("tamed").isNotNull() & expected.isNotNull()
+    return [F.when(known, term).otherwise(0.0) for term in (F.col("tamed"), expected)]
 
 
-def _weekday_factor(otherwise_expected: Column) -> Column:
-    same_weekday = Window.partitionBy("store_id", F.weekday("sale_date"))
-    seen = _others(F.when(otherwise_expected.isNotNull(), F.col("tamed")), same_weekday)
-    return F.coalesce(ratio(seen, _others(otherwise_expected, same_weekday)), F.lit(1.0))
+def _while_open(sales: Column) -> Column:
+    return F.when(~F.col("outage"), sales)
 
 
-def _trend() -> Column:
-    nearby = (
-        Window.partitionBy("store_id")
-        .orderBy(F.unix_date("sale_date"))
-        .rangeBetween(-TREND_DAYS, TREND_DAYS)
-    )
-    season = F.col("weekday_factor") * F.col("chain_factor")
-    return ratio(_others(F.col("tamed"), nearby), _others(season, nearby))
+def _same_weekday() -> WindowSpec:
+    return Window.partitionBy("store_id", F.weekday("sale_date"))

@@ -15,6 +15,10 @@ from tillbook.sources.tables import ITEMS, ORDERS, read_table, read_tables
 
 CUTOFF = date(2024, 10, 1)
 QUARTER_DAYS = 92
+# A customer's rate of orders is measured over this many horizons.
+RATE_HORIZONS = 4
+# Someone who has missed this many of their usual visits is gone; a longer silence adds nothing.
+GONE_AFTER_VISITS = 8
 
 
 def segment_buyers(
@@ -39,11 +43,13 @@ def segment_buyers(
         )
     )
     buyers = materialize(habits, "buyers")
-    traits = _standardized(buyers, [F.log("order_count"), F.log("basket_size"), F.col("deal_share")])
+    raw_traits = [F.log("order_count"), F.log("basket_size"), F.col("deal_share")]
+    traits = _standardized(buyers, raw_traits)
     if not traits:
         return buyers.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*traits))
-    descriptions = buyers.groupBy(buyers.columns[1:]).count().sortWithinPartitions(buyers.columns[1:])
+    description = buyers.columns[1:]
+    descriptions = buyers.groupBy(description).count().sortWithinPartitions(description)
     means = KMeans(
         k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=0.01
     )
@@ -57,20 +63,20 @@ def predict_returns(
     """Each earlier customer's chance of ordering within the horizon, beside whether they did.
 
     A logistic regression is trained on the same question asked one horizon earlier, whose
-    answers were all known by the cutoff.
+    answers were all known by the cutoff. It weighs how often a customer usually comes against
+    how many such visits they have missed since their last.
     """
     snapshots = materialize(_customer_snapshots(orders, cutoff, horizon), "customers")
-    visits = F.log1p("recent_visits")
-    silence = F.least("recency_days", F.lit(2 * horizon)) / horizon
+    # Every customer is credited with half an order in half a horizon, which steadies new ones.
+    days_known = F.least("tenure_days", F.lit(RATE_HORIZONS * horizon))
+    daily_rate = (F.col("visits") + 0.5) / (days_known + horizon / 2)
     features = {
-        "visits": visits,
-        "fresh_visits": F.log1p("fresh_visits"),
-        "silence": silence,
-        "silence_of_regular": silence * visits,
-        "tenure": F.log(F.least("tenure_days", F.lit(2 * horizon)) + 7),
+        "rate": F.log(daily_rate),
+        "missed_visits": F.least(daily_rate * F.col("recency_days"), F.lit(GONE_AFTER_VISITS)),
+        "visits": F.log1p("visits"),
     }
     # Without examples, orders are taken to keep coming at random at the customer's own rate.
-    at_own_rate = -F.expm1(-horizon * F.col("order_count") / (F.col("tenure_days") + horizon))
+    at_own_rate = -F.expm1(-horizon * daily_rate)
     examples = snapshots.where(F.col("backtest") == 1)
     chance = fit_probability(examples, features, F.col("returned"), fallback=at_own_rate)
     return snapshots.where(F.col("backtest") == 0).select(
@@ -92,9 +98,11 @@ def customer_return_prediction(
 
 def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
     """The traits that vary, each scaled to mean 0 and variance 1."""
-    summaries = rows.agg(
-        *(F.struct(F.avg(trait), F.stddev_pop(trait), F.min(trait) < F.max(trait)) for trait in traits)
-    ).first()
+
+    def summary(trait: Column) -> Column:
+        return F.struct(F.avg(trait), F.stddev_pop(trait), F.min(trait) < F.max(trait))
+
+    summaries = rows.agg(*map(summary, traits)).first()
     return [
         (trait - mean) / deviation
         for trait, (mean, deviation, varies) in zip(traits, summaries)
@@ -103,7 +111,7 @@ def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
 
 
 def _customer_snapshots(orders: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Each customer's history and outcome as of the cutoff (``backtest`` 0) and a horizon before."""
+    """Each customer's history and outcome at the cutoff (``backtest`` 0) and a horizon before."""
     age = F.datediff(F.lit(cutoff), "order_date") - F.col("backtest") * horizon
     known = age > 0
     return (
@@ -114,8 +122,7 @@ def _customer_snapshots(orders: DataFrame, cutoff: date, horizon: int) -> DataFr
             F.count_distinct(F.when(known, F.col("order_id"))).alias("order_count"),
             F.min(F.when(known, age)).alias("recency_days"),
             F.max(F.when(known, age)).alias("tenure_days"),
-            F.count_if(age.between(1, 2 * horizon)).alias("recent_visits"),
-            F.count_if(age.between(1, horizon // 2)).alias("fresh_visits"),
+            F.count_if(age.between(1, RATE_HORIZONS * horizon)).alias("visits"),
             F.bool_or(age.between(1 - horizon, 0)).alias("returned"),
         )
         .dropna(subset="recency_days")

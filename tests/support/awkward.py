@@ -14,14 +14,17 @@ from tests.support.build import SCHEMAS, arrow_table, day, landed, line, order
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS
 
 HUGE = 2**62
-TEXTS = ["", " ", None, "Café", "Cafe\u0301", "CAFÉ ", 'a,"b"', "x\\", "two\r\nlines", "🧺", "\uff21"]
+SPELLINGS = ["Café", "Cafe\u0301", "CAFÉ "]
+TEXTS = ["", " ", None, *SPELLINGS, 'a,"b"', "x\\", "two\r\nlines", "🧺", "\uff21"]
 
 
 def write_awkward_tables(sample_dir: str, folder: Path) -> None:
     orders, lines = _sales()
     extra = {
         "stores": [(200 + n, text, text) for n, text in enumerate(TEXTS)],
-        "products": [(500 + n, text, text, [10.01, None, 0.0][n % 3]) for n, text in enumerate(TEXTS)],
+        "products": [
+            (500 + n, text, text, [10.01, None, 0.0][n % 3]) for n, text in enumerate(TEXTS)
+        ],
         "customers": [
             (900 + n, text and f"{text}@shop.example ", text, [day(-20), day(40), None][n % 3])
             for n, text in enumerate([*TEXTS, " café", "CAFÉ"])
@@ -52,7 +55,8 @@ def _sales() -> tuple[list[tuple], list[tuple]]:
     for order_id in draw.sample(range(65_000, 66_200), 900):
         on = day(draw.choice([draw.randint(75, 125), draw.randint(320, 372)]))
         for _ in range(draw.choice([0, 1, 1, 1, 1, 1, 2])):
-            store, customer = draw.choice([1, 203, 205, 201, 777]), draw.choice([1, 1, 900, 904, 905])
+            store = draw.choice([1, 203, 205, 201, 777])
+            customer = draw.choice([1, 1, 900, 904, 905])
             payment = draw.choice(["debit", "Debit", ""])
             orders.append(with_nulls(order(order_id, on, store, customer, payment, received(on))))
         for _ in range(draw.randint(0, 6)):

@@ -61,11 +61,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
+def many(spark: SparkSession, count: int, **columns: str) -> DataFrame:
+    """More rows than are worth listing, each column being a SQL expression of the row's ``id``."""
+    return spark.range(count).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
 def sales(spark: SparkSession, orders: Iterable[tuple], lines: Iterable[tuple]) -> list[DataFrame]:
     return [frame(spark, ORDERS.schema, orders), frame(spark, ITEMS.schema, lines)]
 
 
-def store_series(spark: SparkSession, series: dict[int, dict[int, float | None]]) -> list[DataFrame]:
+def store_series(
+    spark: SparkSession, series: dict[int, dict[int, float | None]]
+) -> list[DataFrame]:
     """Orders and lines that give each store the stated sales on each numbered day."""
     points = [(store, *point) for store, days in series.items() for point in days.items()]
     orders = [order(n, day(number), store) for n, (store, number, _) in enumerate(points)]

@@ -18,7 +18,10 @@ from tillbook.sources.tables import ALL_TABLES, CUSTOMERS, ITEMS, ORDERS, PRODUC
 def written(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("generated"))
     cli.parse(["generate", folder])(spark)
-    return {layout: sorted(read_csv(spark, folder, layout, True).collect()) for layout in ALL_TABLES}
+    return {
+        layout: sorted(read_csv(spark, folder, layout, check_header=True).collect())
+        for layout in ALL_TABLES
+    }
 
 
 def assert_uniform(values, expected) -> None:

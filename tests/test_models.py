@@ -85,7 +85,7 @@ def test_segments_are_compact_and_stable(spark, sample_dir):
                count(*) FILTER (discount > 0) / count(*)
            FROM sales_lines WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY 1""",
     )
-    traits = numpy.array([(numpy.log(n), numpy.log(size), deals) for _, n, size, deals, _ in buyers])
+    traits = numpy.array([(*numpy.log([n, size]), deals) for _, n, size, deals, _ in buyers])
     traits = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     labels = numpy.array([row[4] for row in buyers])
     assert set(labels) == set(range(5))
@@ -120,7 +120,7 @@ def test_recommendations_hit_like_best_sellers_and_are_more_varied(spark, sample
 
     found = rows(product_recommendations(spark, sample_dir))
     offers = {(customer, product) for customer, _, product, _ in found}
-    assert [row[:2] for row in found] == [(c, place) for c in sorted(owned) for place in range(1, 11)]
+    assert [row[:2] for row in found] == [(c, n) for c in sorted(owned) for n in range(1, 11)]
     assert len(offers) == len(found)
     assert all(product in buyers and product not in owned[c] for c, product in offers)
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
@@ -206,7 +206,8 @@ def test_uplift_is_net_of_the_season_and_of_what_the_category_lost(spark):
         shelf = {1: offer, 2: (6 if promoted else 10, 10.0, 0.0), 3: offer, 4: (10, 10.0, 0.0)}
         orders += [order(1000 * week + n, day(7 * week + 1)) for n in range(20 * season)]
         for product, (count, price, discount) in shelf.items():
-            lines += [line(1000 * week + n, product, price, 1, discount) for n in range(count * season)]
+            buyers = range(1000 * week, 1000 * week + count * season)
+            lines += [line(order_id, product, price, 1, discount) for order_id in buyers]
     catalog = [(n, "", "Audio" if n < 3 else None, 10.0) for n in range(1, 5)]
     uplift = estimate_uplift(*sales(spark, orders, lines), frame(spark, PRODUCTS.schema, catalog))
     assert rows(uplift) == [

@@ -66,7 +66,8 @@ def test_percentiles_interpolate_between_neighbours(spark):
     groups = [scattered(size, size) for size in (1, 2, 5, 101, 250)]
     values = frame(spark, "g int, x bigint", [(g, x) for g, xs in enumerate(groups) for x in xs])
     percents = [0, 25, 50, 95, 100]
-    found = tally(values, ["g"], "x").groupBy("g").agg(*(tallied_percentile("x", p) for p in percents))
+    percentiles = (tallied_percentile("x", percent) for percent in percents)
+    found = tally(values, ["g"], "x").groupBy("g").agg(*percentiles)
     for g, *figures in rows(found):
         assert figures == pytest.approx(numpy.percentile(groups[g], percents))
 
@@ -107,7 +108,8 @@ def test_pairs_are_exact_when_most_baskets_are_bulk(spark, min_orders):
     orders = [draw.choices(range(40), k=draw.choice([1, 3, 4, 5, 9, 30])) for _ in range(40)]
     members = [(n, product) for n, products in enumerate(orders) for product in products]
     baskets = Baskets(frame(spark, MEMBERS, [*members, (None, 1), (99, None)]), min_orders, 4)
-    held = [(n, *pair) for n, ids in enumerate(orders) for pair in combinations(sorted(set(ids)), 2)]
+    distinct = [sorted(set(products)) for products in orders]
+    held = [(n, *pair) for n, products in enumerate(distinct) for pair in combinations(products, 2)]
     counts = Counter(row[1:] for row in held)
     frequent = sorted((*pair, count) for pair, count in counts.items() if count >= min_orders)
 

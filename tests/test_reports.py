@@ -65,7 +65,8 @@ class TestStoreOutliers:
     @pytest.fixture(scope="class")
     @classmethod
     def figures(cls, spark):
-        report = rows(core.store_outliers(*store_series(spark, dict(enumerate(cls.SERIES.values())))))
+        tables = store_series(spark, dict(enumerate(cls.SERIES.values())))
+        report = rows(core.store_outliers(*tables))
         return {
             name: [row[3:] for row in report if row[0] == store]
             for store, name in enumerate(cls.SERIES)

@@ -6,20 +6,17 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.build import day, frame, order
+from tests.support.build import day, frame, many, order
 from tests.support.compare import fetch, in_order, rows
 from tillbook.plans.sketches import customers, distributions
 from tillbook.sources.tables import ORDERS, PRODUCTS
 
 
-def many(spark, count: int, **columns: str):
-    return spark.range(count).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
-
-
 def test_small_groups_of_customers_are_counted_exactly(spark, awkward_dir):
     expected = fetch(
         awkward_dir,
-        """SELECT ['month_category', 'month', 'category', 'total'][grouping(sale_month, category) + 1],
+        """SELECT
+               ['month_category', 'month', 'category', 'total'][grouping(sale_month, category) + 1],
                sale_month, category, count(*), count(DISTINCT customer_id)
            FROM category_lines GROUP BY CUBE (sale_month, category)""",
     )
@@ -37,7 +34,8 @@ def test_large_groups_of_customers_are_within_five_percent(spark):
     items = many(spark, 120_000, order_id="id", product_id="1L", quantity="1", unit_price="1D")
     products = frame(spark, PRODUCTS.schema, [(1, "", "Audio", 1.0)])
     sketches = customers.sketch_category_customers(orders, items, products)
-    for grain, estimate in rows(customers.estimate_customers(sketches), "grain", "unique_customers"):
+    estimates = customers.estimate_customers(sketches)
+    for grain, estimate in rows(estimates, "grain", "unique_customers"):
         assert estimate == pytest.approx(60_000 if "month" in grain else 90_000, rel=0.05)
 
 

@@ -69,12 +69,13 @@ def _build_parser() -> _Parser:
     for field in fields(Chain):
         _add_option(generate, field.name, field.default)
 
-    audit = commands.add_parser("audit", help="Describe the stored reports; fail if one is unsound.")
+    audit = commands.add_parser("audit", help="Describe stored reports; fail if one is unsound.")
     audit.add_argument("output_dir", type=_location)
 
     for name, query in QUERIES.items():
         description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", type=_location, help="the folder with the input tables")
         command.add_argument("output_dir", type=_location, help="the folder to write results in")
         for parameter in inspect.signature(query).parameters.values():

@@ -1,8 +1,8 @@
 """The join of orders and order lines that all sales figures rest on.
 
 A *sales line* is a pair of an order row and a line row with the same non-null ``order_id``.
-Both tables repeat ids, and every pair counts. ``line_sales`` and ``order_sales`` give the
-same totals without spelling the pairs out: one side is added up before the join, so copies
+Both tables repeat ids, and every pair counts. The ``*_sales`` functions give the same totals
+without spelling the pairs out: one side or both are added up before the join, so copies
 neither multiply the rows nor pile up in one task.
 
 No join here names a strategy. Spark broadcasts a side only after checking its size, and
@@ -86,6 +86,25 @@ def line_sales(
     return _weigh(lines.join(order_headers(orders, order_keys), "order_id"))
 
 
+def grouped_sales(
+    orders: DataFrame, items: DataFrame, order_keys: Keys, line_keys: Keys
+) -> DataFrame:
+    """``line_sales`` for line keys with few values, by which an order's lines are added up first.
+
+    An order then yields few rows for each version of its header, however many lines it has.
+    """
+    lines = line_measures(items, line_keys)
+    groups = lines.groupBy(lines.drop(*MEASURES).columns).agg(*totals(*MEASURES))
+    return _weigh(groups.join(order_headers(orders, order_keys), "order_id"))
+
+
+def category_sales(
+    orders: DataFrame, items: DataFrame, products: DataFrame, order_keys: Keys
+) -> DataFrame:
+    """``grouped_sales`` by ``category``. Lines of unknown products are left out."""
+    return grouped_sales(orders, with_category(items, products), order_keys, ["category"])
+
+
 def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The order rows that have lines, each with their ``line_count``, ``units`` and ``cents``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount, ratio, sum_or_zero
 from tillbook.functions.periods import month_label, month_number, month_start
-from tillbook.operators.sales import distinct_orders, line_sales, sale_month, totals, with_category
+from tillbook.operators.sales import category_sales, distinct_orders, sale_month, totals
 from tillbook.sources.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, read_table, read_tables
 
 
@@ -39,9 +39,8 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def buyer_turnover(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """A category's monthly buyers: new to it, retained from last month, or back after a break."""
     known = orders.dropna(subset=["customer_id", "order_date"])
-    lines = with_category(items, products)
     visits = (
-        line_sales(known, lines, ["customer_id", sale_month()], ["category"])
+        category_sales(known, items, products, ["customer_id", sale_month()])
         .groupBy("customer_id", "category", "month")
         .agg(*totals("cents"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio, sum_or_zero
-from tillbook.operators.sales import distinct_orders, line_sales, totals
+from tillbook.operators.sales import distinct_orders, grouped_sales, totals
 from tillbook.plans.models.linear import fit_probability
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, read_table, read_tables
@@ -32,7 +32,7 @@ def segment_buyers(
     on_deal = (F.col("discount") > 0).alias("on_deal")
     deal_lines = sum_or_zero(F.when(F.col("on_deal"), F.col("line_count")))
     habits = (
-        line_sales(orders.dropna(subset="customer_id"), items, ["customer_id"], [on_deal])
+        grouped_sales(orders.dropna(subset="customer_id"), items, ["customer_id"], [on_deal])
         .groupBy("customer_id")
         .agg(distinct_orders(), *totals("line_count"), deal_lines.alias("deal_lines"))
         .select(

@@ -153,4 +153,5 @@ def _diversion_rates(weeks: DataFrame) -> DataFrame:
     explained = F.regr_r2("rest", "pressure")
     doubt = ratio(1 - explained, explained * (F.count("*") - 2))
     loss = F.greatest(-F.regr_slope("rest", "pressure"), F.lit(0.0))
-    return full.groupBy("category").agg((loss * F.greatest(1 - doubt, F.lit(0.0))).alias("diversion"))
+    trust = F.greatest(1 - doubt, F.lit(0.0))
+    return full.groupBy("category").agg((loss * trust).alias("diversion"))

@@ -9,8 +9,8 @@ from tillbook.operators.joins import stack
 from tillbook.operators.ordering import cut_into_blocks
 from tillbook.operators.sales import (
     distinct_orders,
+    grouped_sales,
     line_measures,
-    line_sales,
     totals,
     with_order_copies,
 )
@@ -69,7 +69,7 @@ def missing_order_runs(orders: DataFrame, items: DataFrame) -> DataFrame:
 def arrival_delays(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Sales by the days from their date until both their order and their line had arrived."""
     arrival = F.to_date("received_at")
-    sales = line_sales(
+    sales = grouped_sales(
         orders.where(F.col("order_date").isNotNull()),
         items,
         order_keys=["order_date", arrival.alias("order_arrival")],

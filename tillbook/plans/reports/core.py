@@ -1,19 +1,20 @@
-"""What the three sales reports contain. Each is a function of weighted sales lines."""
+"""What the three sales reports contain."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount, divide_half_up
-from tillbook.functions.periods import month_label, month_start
+from tillbook.functions.periods import month_label
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.sales import (
+    category_sales,
     distinct_customers,
     distinct_orders,
     line_sales,
     order_sales,
     sale_date,
+    sale_month,
     totals,
-    with_category,
 )
 from tillbook.operators.trailing import HISTORY_LENGTH, OUTLIER_DEVIATIONS, history, with_history
 
@@ -27,8 +28,16 @@ def top_products(orders: DataFrame, items: DataFrame, top: int = TOP_PRODUCT_COU
 
 
 def category_tickets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Unique customers, orders, revenue and revenue per order, by month and category."""
-    return summarize_categories(line_sales(orders, items, [sale_date(), "customer_id"]), products)
+    """Unique customers, orders, revenue and revenue per order, by month and category.
+
+    An order counts once in every category it touches; lines of unknown products are left out.
+    """
+    groups = (
+        category_sales(orders, items, products, [sale_month(), "customer_id"])
+        .groupBy("month", "category")
+        .agg(distinct_customers(), distinct_orders(), _whole_cents())
+    )
+    return groups.select(month_label("month").alias("sale_month"), "category", *ticket_columns())
 
 
 def store_outliers(
@@ -38,7 +47,9 @@ def store_outliers(
     deviations: float = OUTLIER_DEVIATIONS,
 ) -> DataFrame:
     """Every store's daily sales, flagged where they lie far above its previous sale days."""
-    return flag_store_days(daily_store_totals(orders, items), history_days, deviations)
+    # Ranges of stores serve the window, and also the sort with which the report is published.
+    days = daily_store_totals(orders, items).repartitionByRange("store_id")
+    return flag_store_days(days, history_days, deviations)
 
 
 def daily_store_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -63,19 +74,6 @@ def rank_product_days(days: DataFrame, top: int = TOP_PRODUCT_COUNT) -> DataFram
     )
 
 
-def summarize_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The category report, from sales by day, customer and product.
-
-    An order counts once in every category it touches; lines of unknown products are left out.
-    """
-    groups = (
-        with_category(sales, products)
-        .groupBy(month_start("sale_date").alias("month"), "category")
-        .agg(distinct_customers(), distinct_orders(), _whole_cents())
-    )
-    return groups.select(month_label("month").alias("sale_month"), "category", *ticket_columns())
-
-
 def ticket_columns() -> list[Column]:
     """The category report's figures, from the two distinct counts and whole ``cents``."""
     return [

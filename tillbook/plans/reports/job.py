@@ -1,13 +1,23 @@
 """The batch job: three CSV inputs in, three Parquet reports out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import with_fine_prices
 from tillbook.plans.feeds.ingest import read_delivered
 from tillbook.plans.reports import core
 from tillbook.plans.reports.publishing import publish_reports, side_by_side
-from tillbook.sources.scratch import output_folder
-from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS
+from tillbook.session import run_together
+from tillbook.sources.scratch import materialize, output_folder
+from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, Layout
+
+# Parsing costs more than any report, so these columns are kept as Parquet for all three to read.
+_REPORTED_COLUMNS = {
+    ORDERS: ["order_id", "customer_id", "store_id", "order_date"],
+    ITEMS: ["order_id", "product_id", "quantity", "unit_price"],
+    PRODUCTS: ["product_id", "category"],
+}
 
 
 def retail_analytics_job(
@@ -24,10 +34,13 @@ def retail_analytics_job(
     ``explain``, the plans of the top products report are printed first. The result is every
     stored row of the three reports.
     """
-    orders, items, products = (
-        read_delivered(spark, data_dir, layout, check_headers)
-        for layout in (ORDERS, ITEMS, PRODUCTS)
-    )
+
+    def parse_once(layout: Layout) -> DataFrame:
+        rows = read_delivered(spark, data_dir, layout, check_headers)
+        return materialize(rows.select(_REPORTED_COLUMNS[layout]), layout.feed)
+
+    parses = (partial(parse_once, layout) for layout in (ORDERS, ITEMS, PRODUCTS))
+    orders, items, products = run_together(spark, parses)
     items = with_fine_prices(items)
     if explain:
         core.top_products(orders, items).explain("extended")

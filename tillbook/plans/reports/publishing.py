@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import stack
-from tillbook.operators.sales import line_sales, sale_date
 from tillbook.plans.reports import core
 from tillbook.session import run_together
 from tillbook.sources.parquet import publish
-from tillbook.sources.scratch import materialize, output_folder
+from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
 PREVIEW_ROWS = 5
@@ -57,13 +56,11 @@ REPORTS = (TOP_PRODUCTS, CATEGORY_TICKETS, STORE_OUTLIERS)
 def build_reports(
     orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> dict[Report, DataFrame]:
-    """All three reports. The inputs are read and joined once, and the narrow result is shared."""
-    joined = line_sales(orders, items, [sale_date(), "store_id", "customer_id"])
-    sales = materialize(joined.drop("line_count"), "sales")
+    """All three reports. Each joins the inputs itself, added up as far as its keys allow."""
     return {
-        TOP_PRODUCTS: core.rank_product_days(core.product_days(sales)),
-        CATEGORY_TICKETS: core.summarize_categories(sales, products),
-        STORE_OUTLIERS: core.flag_store_days(core.store_days(sales)),
+        TOP_PRODUCTS: core.top_products(orders, items),
+        CATEGORY_TICKETS: core.category_tickets(orders, items, products),
+        STORE_OUTLIERS: core.store_outliers(orders, items),
     }
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount, hundredths, line_cents, ratio, sum_or_zero
 from tillbook.functions.periods import month_label, month_number
 from tillbook.operators.sales import (
+    category_sales,
     distinct_customers,
     distinct_orders,
-    line_sales,
     sale_month,
     totals,
-    with_category,
 )
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
@@ -24,9 +23,7 @@ DISCOUNT_BANDS = {"none": 0.0, "low": 0.10, "medium": 0.20, "high": 0.35}
 
 def sales_by_payment(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue per category and payment method, with its share."""
-    sales = line_sales(
-        orders, with_category(items, products), ["payment_method", "customer_id"], ["category"]
-    )
+    sales = category_sales(orders, items, products, ["payment_method", "customer_id"])
     groups = sales.groupBy("category", "payment_method").agg(
         distinct_orders(), distinct_customers(), *totals("units", "cents")
     )
@@ -40,7 +37,7 @@ def monthly_growth(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     """Each category's monthly revenue against the month before, the month's total and the year."""
     dated = orders.where(F.col("order_date").isNotNull())
     months = (
-        line_sales(dated, with_category(items, products), [sale_month()], ["category"])
+        category_sales(dated, items, products, [sale_month()])
         .groupBy("category", "month")
         .agg(sum_or_zero("cents").alias("cents"))
     )

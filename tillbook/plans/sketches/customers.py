@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import month_label
 from tillbook.operators.grains import by_grains
-from tillbook.operators.sales import line_sales, sale_month, totals, with_category
+from tillbook.operators.sales import category_sales, sale_month, totals
 from tillbook.sources.parquet import publish
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_table, read_tables
@@ -31,10 +31,9 @@ def sketch_category_customers(
     orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Per month and category, the number of sales lines and a sketch of the ``customers``."""
-    lines = with_category(items, products)
     sketch = F.theta_sketch_agg("customer_id", COUNT_SKETCH_BITS).alias("customers")
     groups = (
-        line_sales(orders, lines, [sale_month(), "customer_id"], ["category"])
+        category_sales(orders, items, products, [sale_month(), "customer_id"])
         .groupBy("month", "category")
         .agg(*totals("line_count"), sketch)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount
 from tillbook.functions.periods import month_label
-from tillbook.operators.sales import line_sales, sale_month, sales_lines, totals, with_category
+from tillbook.operators.sales import category_sales, sale_month, sales_lines, totals
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
 # Percentiles are off by at most one part in this many of a group's tickets.
@@ -23,7 +23,7 @@ def estimate_ticket_percentiles(
 ) -> DataFrame:
     """Approximate percentiles of what an order spends in a category, per month."""
     tickets = (
-        line_sales(orders, with_category(items, products), [sale_month()], ["category"])
+        category_sales(orders, items, products, [sale_month()])
         .groupBy("month", "category", "order_id")
         .agg(*totals("cents"))
         .dropna(subset="cents")

@@ -1,4 +1,7 @@
-"""The product and category reports, kept current while order lines stream in, however late."""
+"""The product and category reports, kept current while order lines stream in, however late.
+
+Each batch first picks out the orders that it needs, so a small one never shuffles that table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.periods import month_label, month_number
 from tillbook.operators.joins import join_groups
 from tillbook.operators.sales import (
+    category_sales,
     line_sales,
     orders_with_lines,
     sale_date,
     sale_month,
     totals,
-    with_category,
 )
 from tillbook.plans.reports.core import product_days, rank_product_days, ticket_columns
 from tillbook.plans.reports.publishing import TOP_PRODUCTS
@@ -48,7 +51,8 @@ def start_top_products(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = log.append(product_days(line_sales(orders, batch, [sale_date()])), batch_id)
+        sales = line_sales(orders_with_lines(orders, batch), batch, [sale_date()])
+        added = log.append(product_days(sales), batch_id)
         touched = is_among(F.col("sale_date"), partition_values(added, "sale_date"))
         days = product_days(log.read_around(added, batch_id).where(touched))
         table.upsert(rank_product_days(days), batch_id=batch_id)
@@ -72,10 +76,11 @@ def start_category_tickets(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = orders_with_lines(orders, batch).select(sale_month())
+        headers = orders_with_lines(orders, batch)
+        months = headers.select(sale_month())
         counted = log.read_around(months, batch_id - 1).where(F.col("seen").isNull())
         seen = counted.select(*_MEMBER, F.lit(True).alias("seen"))
-        members = join_groups(_members(orders, batch, products), seen, _MEMBER, "left")
+        members = join_groups(_members(headers, batch, products), seen, _MEMBER, "left")
         new = F.col("seen").isNull()
         gains = log.append(members, batch_id).select(
             month_label("month").alias("sale_month"),
@@ -112,8 +117,7 @@ def stream_month_category_ticket(
 
 def _members(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct customers and orders of each group; the orders carry the revenue."""
-    lines = with_category(items, products)
-    both = line_sales(orders, lines, [sale_month(), "customer_id"], ["category"]).select(
+    both = category_sales(orders, items, products, [sale_month(), "customer_id"]).select(
         "*", F.posexplode(F.array("customer_id", "order_id")).alias("is_order", "member_id")
     )
     cents = F.sum(F.when(F.col("is_order") == 1, F.col("cents")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount
 from tillbook.operators.ordering import running_totals
 from tillbook.operators.sales import sales_lines
-from tillbook.session import run_together
+from tillbook.session import run_together, task_count
 from tillbook.sources.csv_files import read_csv, write_csv_tables
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, STORES, Layout, read_tables
@@ -119,7 +119,7 @@ def generate_retail_dataset(
 
 
 def _ids(spark: SparkSession, count: int, name: str) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, count // _IDS_PER_TASK)
+    tasks = task_count(spark, count, _IDS_PER_TASK)
     return spark.range(1, count + 1, numPartitions=min(tasks, count // 10_000 + 1)).toDF(name)
 
 

@@ -8,7 +8,7 @@ differs from the catalog is a real hint that the catalog is wrong.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import shuffle_partitions
+from tillbook.session import task_count
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import PRODUCTS, read_table
 
@@ -20,18 +20,23 @@ SMOOTHING = 100
 # a candidate even for a product without name or price.
 _ANY = ""
 
+# Scoring turns a product into a row per clue and category, so a task takes few products.
+_PRODUCTS_PER_TASK = 100_000
+
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Each product's likeliest category and its probability; null if no other has a category."""
+    range_size = max(products.count(), 1)
     clues = products.select("product_id", "category", F.explode(_clues()).alias("clue"))
     counts = clues.groupBy("clue", F.col("category").alias("label")).count()
     holders = F.sum("count").over(Window.partitionBy("clue"))
-    model = counts.withColumn("made_up", SMOOTHING * holders / max(products.count(), 1))
+    model = counts.withColumn("made_up", SMOOTHING * holders / range_size)
     model = materialize(model.dropna(subset="label"), "clue-counts")
 
     others = F.col("count") - F.col("label").eqNullSafe(F.col("category")).cast("int")
     # While Spark finds the model small enough to broadcast, this is the only shuffle of scoring.
-    dealt = products.repartition(shuffle_partitions(products.sparkSession), "product_id")
+    tasks = task_count(products.sparkSession, range_size, _PRODUCTS_PER_TASK)
+    dealt = products.repartition(tasks, "product_id")
     described = dealt.withColumn("clues", _clues()).select(
         "product_id", "category", F.size("clues").alias("clues"), F.explode("clues").alias("clue")
     )

@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 JOIN_SETTINGS = {
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -40,9 +38,9 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks to deal so many rows to: one per core, or more if those would be too large."""
+    return max(spark.sparkContext.defaultParallelism, rows // rows_per_task)
 
 
 def missing_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

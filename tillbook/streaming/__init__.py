@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-Each job has a ``start_*`` function that takes any streaming DataFrame and a trigger, and a
-``stream_*`` query that works off what has arrived in a data folder and returns the stored result.
-Started again with the same output folder, a job goes on where it stopped.
+A ``stream_*`` job works off what has arrived in a data folder and returns the stored result.
+Started again with the same output folder, it goes on where it stopped. The functions beside it
+take any streaming DataFrame, and those named ``start_*`` take any trigger.
 
 State that a time bound limits lives in Spark's state store. State that must last for ever,
 because no row may be dropped for being late, lives in partitioned Parquet, of which a batch

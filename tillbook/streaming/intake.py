@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.periods import utc_moment
 from tillbook.operators.joins import stack
-from tillbook.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from tillbook.session import task_count, temporary_settings
 from tillbook.sources.parquet import publish_all
 from tillbook.sources.storage import Location
 from tillbook.sources.stored_table import Journal
@@ -30,6 +30,7 @@ _REACH = MATCH_WINDOW + DISORDER + timedelta(seconds=1)
 # Every state partition writes a checkpoint in every batch and Spark never merges them, so a
 # small state gets one per core rather than all of the session's shuffle partitions.
 _LINES_PER_STATE_PARTITION = 500_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SIDES = (ORDERS, ITEMS)
 _HANDED_ON = ("orders", "lines", "settled")
@@ -70,7 +71,7 @@ def match_arrivals(
         for name, rows in zip(_HANDED_ON, (*condensed, match(*condensed)))
     )
     state = _state_layout(spark, intake_dir)
-    with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(state["partitions"])}):
+    with temporary_settings(spark, {_PARTITIONS: str(state["partitions"])}):
         query = start(match(orders, lines, state["hot_orders"]).unionByName(settled))
     query.awaitTermination()
 
@@ -111,8 +112,7 @@ def _state_layout(spark: SparkSession, intake_dir: str) -> dict:
     if journal.read() is None:
         reader = spark.read.schema("order_id bigint").option("recursiveFileLookup", True)
         lines = reader.parquet(f"{intake_dir}/lines")
-        cores = spark.sparkContext.defaultParallelism
-        wanted = max(cores, lines.count() // _LINES_PER_STATE_PARTITION)
-        partitions = min(wanted, shuffle_partitions(spark))
+        wanted = task_count(spark, lines.count(), _LINES_PER_STATE_PARTITION)
+        partitions = min(wanted, int(spark.conf.get(_PARTITIONS)))
         journal.write({"partitions": partitions, "hot_orders": find_hot_orders(lines)})
     return journal.read()

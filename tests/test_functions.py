@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 from tests.support.build import frame
 from tests.support.compare import rows
 from tillbook.functions.moments import Moments
-from tillbook.functions.money import amount, divide_half_up, hundredths
+from tillbook.functions.money import (
+    amount,
+    divide_half_up,
+    hundredths,
+    line_cents,
+    with_exact_prices,
+)
 
 
 def half_up(value: Fraction) -> int:
@@ -24,6 +31,15 @@ def test_cents_survive_the_way_to_a_double_and_back(spark):
     assert prices.where(hundredths("price") != F.col("id")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("price", "cents"), [(1.1, 330), (1.005, Decimal("301.5")), (1e17, Decimal("3e19"))]
+)
+def test_delivered_prices_become_decimals_only_when_cents_would_not_do(spark, price, cents):
+    items = with_exact_prices(frame(spark, "quantity int, unit_price double", [(3, price)]))
+    [(found,)] = rows(items.select(line_cents(items)))
+    assert (found, type(found)) == (cents, type(cents))
+
+
 def test_division_rounds_halves_away_from_zero(spark):
     cases = [(cents, count) for cents in range(-9, 10) for count in range(1, 7)]
     cases += [(10**12 // 2 - 1, 10**12), (10**12 // 2, 10**12), (2**62 + 1, 2)]

@@ -11,18 +11,26 @@ from pyspark.sql.types import DecimalType
 WHOLE_NUMBER = "decimal(38,0)"
 FINE_PRICE = "decimal(38,8)"
 
+# Up to this price, the cents of a line fit a bigint whatever its quantity.
+_LARGE_PRICE = 10_000_000
+
 
 def hundredths(column: str) -> Column:
     """A double with at most two decimals as a bigint: a price in cents, a rate in percent."""
     return F.rint(F.col(column) * 100).cast("bigint")
 
 
-def with_fine_prices(items: DataFrame) -> DataFrame:
-    """Order lines whose ``unit_price`` is a decimal, so that fractions of a cent are kept.
+def with_exact_prices(items: DataFrame) -> DataFrame:
+    """Order lines whose ``unit_price`` is a decimal if any is too fine or too large for cents.
 
     The typed tables hold whole cents and don't need this; CSV deliveries make no such promise.
+    Decimals are several times slower, which is worth a look at the stored prices first.
     """
-    return items.withColumn("unit_price", F.col("unit_price").cast(FINE_PRICE))
+    price = F.col("unit_price")
+    unusual = (F.rint(price * 100) / 100 != price) | (F.abs(price) > _LARGE_PRICE)
+    if items.where(unusual).isEmpty():
+        return items
+    return items.withColumn("unit_price", price.cast(FINE_PRICE))
 
 
 def line_cents(items: DataFrame) -> Column:

@@ -78,3 +78,19 @@ def test_best_sellers_are_told_from_a_long_tail(spark):
         (None, -3, pytest.approx(60_000, abs=200), 200_000),
         (None, -1, pytest.approx(1_000, abs=200), 200_000),
     ]
+
+
+def test_best_sellers_count_every_copy_of_a_resent_order_without_building_it(spark):
+    """Order 1 is sent 100,000 times and has as many lines; order 2 is sent once and has one."""
+    order_id = "if(id = 0, 2L, 1L)"
+    orders = many(spark, 100_001, order_id=order_id, order_date="date'2024-01-01'")
+    items = many(spark, 100_001, order_id=order_id, product_id="if(id % 2 = 0, 0L, id)")
+    assert rows(distributions.frequent_products(orders, items)) == [
+        ("2024-01", 0, 5 * 10**9 + 1, 10**10 + 1)
+    ]
+
+
+def test_a_month_in_which_no_product_stands_out_has_no_best_seller(spark):
+    items = many(spark, 50_000, order_id="if(id = 0, 2L, 1L)", product_id="id")
+    orders = frame(spark, ORDERS.schema, [order(1), order(2), order(2)])
+    assert rows(distributions.frequent_products(orders, items)) == []

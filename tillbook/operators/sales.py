@@ -38,10 +38,10 @@ def sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return items.drop("received_at").join(orders.drop("received_at"), "order_id")
 
 
-def order_headers(orders: DataFrame, order_keys: Keys) -> DataFrame:
-    """The distinct values of ``order_id`` and the keys, each with its number of ``copies``."""
+def order_headers(orders: DataFrame, order_keys: Keys, *extras: Column) -> DataFrame:
+    """The distinct values of ``order_id`` and the keys, with their ``copies`` and any extras."""
     known = orders.where(F.col("order_id").isNotNull())
-    return known.groupBy("order_id", *order_keys).agg(F.count("*").alias("copies"))
+    return known.groupBy("order_id", *order_keys).agg(F.count("*").alias("copies"), *extras)
 
 
 def with_order_copies(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -60,6 +60,12 @@ def line_measures(items: DataFrame, line_keys: Keys = ()) -> DataFrame:
     )
 
 
+def weigh(pairs: DataFrame) -> DataFrame:
+    """Count the ``line_measures`` that have met ``order_headers`` once for each of the copies."""
+    weighted = {name: F.col(name) * F.col("copies") for name in MEASURES}
+    return pairs.withColumns(weighted).drop("copies")
+
+
 def totals(*measures: str) -> list[Column]:
     """The sum of each measure under its own name. Nulls are skipped; all nulls give null."""
     return [F.sum(measure).alias(measure) for measure in measures]
@@ -82,8 +88,8 @@ def line_sales(
     """
     lines = line_measures(items, line_keys)
     if not order_keys:
-        return _weigh(with_order_copies(lines, orders))
-    return _weigh(lines.join(order_headers(orders, order_keys), "order_id"))
+        return weigh(with_order_copies(lines, orders))
+    return weigh(lines.join(order_headers(orders, order_keys), "order_id"))
 
 
 def grouped_sales(
@@ -95,7 +101,7 @@ def grouped_sales(
     """
     lines = line_measures(items, line_keys)
     groups = lines.groupBy(lines.drop(*MEASURES).columns).agg(*totals(*MEASURES))
-    return _weigh(groups.join(order_headers(orders, order_keys), "order_id"))
+    return weigh(groups.join(order_headers(orders, order_keys), "order_id"))
 
 
 def category_sales(
@@ -117,7 +123,7 @@ def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_tickets(orders: DataFrame, items: DataFrame, order_keys: Keys) -> DataFrame:
     """``order_sales`` added up to one row per ``order_id`` and keys."""
-    return _weigh(order_sales(order_headers(orders, order_keys), items))
+    return weigh(order_sales(order_headers(orders, order_keys), items))
 
 
 def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -128,8 +134,3 @@ def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The rows whose product is in the catalog, with its ``category``."""
     return rows.join(products.select("product_id", "category"), "product_id")
-
-
-def _weigh(pairs: DataFrame) -> DataFrame:
-    weighted = {name: F.col(name) * F.col("copies") for name in MEASURES}
-    return pairs.withColumns(weighted).drop("copies")

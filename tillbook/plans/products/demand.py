@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount
 from tillbook.functions.periods import REPORT_DATE
-from tillbook.operators.sales import line_sales, sale_date, totals
+from tillbook.operators.sales import (
+    line_measures,
+    line_sales,
+    order_headers,
+    sale_date,
+    totals,
+    weigh,
+)
 from tillbook.operators.trailing import HISTORY_LENGTH, history, is_spike, with_history
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
@@ -41,11 +48,10 @@ def idle_products(
     idle_days: int = DORMANT_AFTER_DAYS,
 ) -> DataFrame:
     """Catalog products without a sale for so many days or at all. A return is not a sale."""
-    sales = line_sales(
-        orders.where(F.col("order_date") <= F.lit(report_date)),
-        items.where(F.col("quantity") > 0),
-        ["store_id", sale_date()],
-    )
+    earlier = orders.where(F.col("order_date") <= F.lit(report_date))
+    headers = order_headers(earlier, ["store_id"], F.max("order_date").alias("sale_date"))
+    lines = line_measures(items.where(F.col("quantity") > 0), ["product_id"])
+    sales = weigh(lines.join(headers, "order_id"))
     past = sales.groupBy("product_id").agg(
         F.max("sale_date").alias("last_sale_date"),
         F.count_distinct("store_id").alias("store_count"),

@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import hundredths
 from tillbook.functions.periods import month_label, utc_moment
 from tillbook.operators.joins import join_groups
-from tillbook.operators.sales import (
-    Keys,
-    order_headers,
-    orders_with_lines,
-    sale_date,
-    sale_month,
-    with_category,
-)
+from tillbook.operators.sales import Keys, orders_with_lines, sale_date, sale_month, with_category
 from tillbook.plans.reports import core
 from tillbook.plans.reports.core import STORE_DAY
 from tillbook.plans.reports.publishing import CATEGORY_TICKETS, STORE_OUTLIERS, TOP_PRODUCTS
@@ -68,10 +61,9 @@ def revised_days(report: DataFrame, days: DataFrame) -> DataFrame:
 
 def touched_orders(orders: DataFrame, items: DataFrame, since: datetime, keys: Keys) -> DataFrame:
     """The distinct keys of the sales lines of which either half was received since then."""
-    by_new_line = orders_with_lines(orders, items.where(_is_new(since))).select(*keys)
-    # As an inner join, this lets Spark broadcast the new orders if they are few.
-    by_new_order = order_headers(orders.where(_is_new(since)), keys).join(items, "order_id")
-    return by_new_line.union(by_new_order.select(by_new_line.columns)).distinct()
+    by_new_line = orders_with_lines(orders, items.where(_is_new(since)))
+    by_new_order = orders_with_lines(orders.where(_is_new(since)), items)
+    return by_new_line.unionByName(by_new_order).select(*keys).distinct()
 
 
 def store_top_products(orders: DataFrame, items: DataFrame, path: str) -> None:

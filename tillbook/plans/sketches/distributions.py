@@ -1,6 +1,5 @@
 """Ticket percentiles and best sellers from summaries of a fixed size per group."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount
 from tillbook.functions.periods import month_label
-from tillbook.operators.sales import category_sales, sale_month, sales_lines, totals
+from tillbook.operators.joins import join_groups
+from tillbook.operators.sales import category_sales, order_headers, sale_month, totals
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
 # Percentiles are off by at most one part in this many of a group's tickets.
@@ -45,19 +46,20 @@ def frequent_products(orders: DataFrame, items: DataFrame, min_share: float = 0.
     """The products estimated to be on at least that share of a month's lines.
 
     Each task keeps a frequent-items sketch per month, so the long tail of the range is never
-    shuffled. With the default, every product on 0.5% of the lines is found and none below 0.4%.
+    shuffled. The sketch takes no weights, so the lines of re-sent orders are counted exactly
+    beside it. With the default, every product on 0.5% of the lines is found and none below 0.4%.
     """
-    lines = sales_lines(orders.select("order_id", sale_month()), items.dropna(subset="product_id"))
-    places = min(2 * math.ceil(1 / min_share), TRACKED_PRODUCTS)
-    leaders = F.call_function(
-        "approx_top_k", F.col("product_id"), F.lit(places), F.lit(TRACKED_PRODUCTS)
+    summaries = materialize(_line_summaries(orders, items), "line-summaries")
+    months = summaries.groupBy("month").agg(F.sum("lines").alias("month_lines"))
+    products = (
+        summaries.select("month", F.inline("leaders").alias("product_id", "lines"))
+        .groupBy("month", "product_id")
+        .agg(F.sum("lines").alias("line_estimate"))
     )
-    months = lines.groupBy("month").agg(F.count("*").alias("month_lines"), leaders.alias("leaders"))
-    return months.select(
-        month_label("month").alias("sale_month"),
-        F.inline("leaders").alias("product_id", "line_estimate"),
-        "month_lines",
-    ).where(F.col("line_estimate") >= min_share * F.col("month_lines"))
+    frequent = join_groups(products, months, ["month"]).where(
+        F.col("line_estimate") >= min_share * F.col("month_lines")
+    )
+    return frequent.select(month_label("month").alias("sale_month"), *frequent.columns[1:])
 
 
 def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +70,16 @@ def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each month's most frequently sold products, within a known counting error."""
     return frequent_products(*read_tables(spark, data_dir, ORDERS, ITEMS))
+
+
+def _line_summaries(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows that each stand for some ``lines`` of a month, and count the ``leaders`` among them."""
+    headers = order_headers(orders, [sale_month()])
+    sales = items.dropna(subset="product_id").join(headers, "order_id")
+    sent_once, counters = F.col("copies") == 1, F.lit(TRACKED_PRODUCTS)
+    sketch = F.call_function("approx_top_k", F.col("product_id"), counters, counters)
+    exact = F.array(F.struct(F.col("product_id").alias("item"), F.sum("copies").alias("count")))
+    lines = F.sum("copies").alias("lines")
+    sketched = sales.where(sent_once).groupBy("month").agg(lines, sketch.alias("leaders"))
+    resent = sales.where(~sent_once).groupBy("month", "product_id")
+    return sketched.unionByName(resent.agg(lines, exact.alias("leaders")).drop("product_id"))

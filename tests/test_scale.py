@@ -8,7 +8,7 @@ import pytest
 from tests.support.build import day, frame, many
 from tests.support.compare import rows
 from tillbook.operators.joins import with_key_in
-from tillbook.operators.sales import line_sales, order_sales, sale_date
+from tillbook.operators.sales import line_sales, order_sales, sale_date, with_category
 from tillbook.plans.quality.keys import master_accounts
 from tillbook.plans.reports import core
 from tillbook.plans.reports.publishing import STORE_OUTLIERS, TOP_PRODUCTS, build_reports
@@ -92,6 +92,11 @@ class TestHotKeys:
         sales = line_sales(orders_with(spark, "id"), lines_with(spark, A_THIRD_ALIKE), keys)
         assert largest_task_share(sales, "product_id") < 0.1
 
+    def test_the_lines_of_one_product_are_split_between_tasks(self, spark):
+        products = many(spark, ROWS, product_id="id", category="'Audio'")
+        lines = with_category(lines_with(spark, "xxhash64(id)", A_THIRD_ALIKE), products)
+        assert largest_task_share(lines, "order_id") < 0.1
+
     def test_the_versions_of_one_order_are_split_between_tasks(self, spark):
         sales = order_sales(orders_with(spark, A_THIRD_ALIKE), lines_with(spark, "id"))
         assert largest_task_share(sales, "customer_id") < 0.1

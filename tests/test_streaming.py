@@ -10,8 +10,10 @@ from tests.support.build import deliver, line, order, sales
 from tests.support.compare import assert_matches_statement, fetch, rows
 from tillbook.catalog import QUERIES
 from tillbook.session import temporary_settings
+from tillbook.sources.parquet import publish_all
 from tillbook.sources.stored_table import StoredTable
 from tillbook.sources.tables import ITEMS, ORDERS
+from tillbook.streaming import intake
 from tillbook.streaming.alerts import order_arrivals, stream_unmatched_lines, unmatched_lines
 from tillbook.streaming.loading import stream_ingest_order_items, stream_order_upsert
 from tillbook.streaming.matching import match_in_time
@@ -89,6 +91,25 @@ def test_matched_streams_resume_after_stops_and_take_up_later_files(
     assert_matches_statement(run(), folder, "stream_store_sales_outliers")
 
 
+def test_an_intake_that_stops_after_writing_hands_nothing_on_twice(
+    spark, arrive, tmp_path, monkeypatch
+):
+    def run():
+        return stream_unmatched_lines(spark, folder, str(tmp_path / "out"))
+
+    def write_and_stop(*arguments):
+        publish_all(*arguments)
+        raise InterruptedError
+
+    folder = arrive("received_at < '2024-04-01'")
+    with monkeypatch.context() as patch:
+        patch.setattr(intake, "publish_all", write_and_stop)
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            run()
+    arrive("received_at >= '2024-04-01'")
+    assert_matches_statement(run(), folder, "stream_unmatched_lines")
+
+
 def test_lines_and_orders_meet_when_either_stream_lags(spark, arrive, tmp_path):
     deliveries = [
         ("received_at < '2024-03-20'", "received_at < '2024-04-20'"),

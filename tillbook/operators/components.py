@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("one", "other")
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
 
     roots = merges.pop()

@@ -29,6 +29,14 @@ def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return join_groups(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Count a stored table of fixed-width rows, and have it broadcast if it has ``most`` or less.
+
+    A larger one is returned as it is, for a shuffle join.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -6,7 +6,7 @@ and only one summary row per block is brought together to carry totals from bloc
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_groups
@@ -48,6 +48,19 @@ def with_position(rows: DataFrame, order: SortOrder, name: str) -> DataFrame:
     )
 
 
+def totals_before(blocks: DataFrame, **terms: Column) -> DataFrame:
+    """For each named term, add its sum over all earlier rows of a ``cut_into_blocks`` table."""
+    earlier = Window.unboundedPreceding, -1
+    across = Window.orderBy("block").rowsBetween(*earlier)
+    within = Window.partitionBy("block").orderBy("place_in_block").rowsBetween(*earlier)
+    sums = blocks.groupBy("block").agg(*(F.sum(terms[name]).alias(name) for name in terms))
+    carried = sums.withColumns({name: _sum_over(name, across) for name in terms})
+    # There is one carried row per shuffle partition, whatever the size of the data.
+    return blocks.join(F.broadcast(carried), "block").withColumns(
+        {name: F.col(name) + _sum_over(terms[name], within) for name in terms}
+    )
+
+
 def running_totals(
     blocks: DataFrame, keys: Sequence[str], order: SortOrder, terms: Mapping[str, Column]
 ) -> DataFrame:
@@ -73,3 +86,7 @@ def running_totals(
         for name, term in terms.items()
     }
     return join_groups(blocks, carried, [*keys, "block"]).withColumns(running)
+
+
+def _sum_over(term: Column | str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(term).over(window), F.lit(0))

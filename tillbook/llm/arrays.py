@@ -1,6 +1,6 @@
 """Numpy views of Arrow batches, for the work that tasks do on many texts at once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are some twenty times the size of their texts, so tasks take this much at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -32,10 +32,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The sums of consecutive segments along the first axis; 0 for an empty segment."""
+    """The sums of consecutive segments; 0 for an empty segment."""
     filled = lengths > 0
     partial = np.add.reduceat(values, offsets_of(lengths)[:-1][filled])
-    sums = np.zeros((len(lengths), *values.shape[1:]), partial.dtype)
+    sums = np.zeros(len(lengths), partial.dtype)
     sums[filled] = partial
     return sums
 
@@ -64,17 +64,21 @@ def lists_from(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
-def slices(sizes: np.ndarray) -> Iterator[slice]:
-    """Runs of whole rows whose sizes add up to about ``SLICE_BYTES``."""
-    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
+def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole rows whose sizes add up to about the limit."""
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of a task in ``slices`` by the size of their ``text``."""
     for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).to_numpy()):
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        # Workers live on from task to task, and Arrow would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], kind: str, text: Column) -> Column:

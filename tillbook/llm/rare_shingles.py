@@ -23,7 +23,7 @@ from tillbook.llm.tables import row_key, text_of
 from tillbook.llm.words import shingle_sets
 
 # The text that one task shingles at a time; a document counts some bytes more than its text.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _DOCUMENT_BYTES = 64
 
 _POST = "block int, bucket int, keys binary, counts binary"

@@ -4,16 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import broadcast_if_few, join_groups
-from tillbook.session import tuned
+from tillbook.session import missing_settings, tuned
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import table_path
 
 _ROW_KEY = ["doc_id", "row_hash"]
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def tuned_for_texts(spark: SparkSession) -> SparkSession:
+    """A ``tuned`` session that, unless told otherwise, hands Python workers small batches."""
+    for key, value in missing_settings(spark, _BATCH_SETTINGS).items():
+        spark.conf.set(key, value)
+    return tuned(spark)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages``, ``benchmark`` or ``conversations``."""
-    return tuned(spark).read.parquet(table_path(data_dir, name))
+    return tuned_for_texts(spark).read.parquet(table_path(data_dir, name))
 
 
 def text_of(column: str = "text") -> Column:

@@ -44,6 +44,8 @@ from tillbook.sources.scratch import materialize
 THRESHOLD = 0.3
 
 _GRAM_LENGTHS = range(3, 7)
+# A text has some twenty subwords per word, so less of it than usual is counted at a time.
+_COUNTED_BYTES = 1 << 18
 # The likelihood ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _STEPS = 250
@@ -51,6 +53,8 @@ _LEARNING_RATE = 0.1
 _SPARSITY = 0.002
 # Training counts occurrences per hundred words, which makes useful vectors about 1 long.
 _RATE_UNIT = 100
+# A softmax over two classes depends only on the toxic logit less the clean one.
+_CONTRAST = np.array([-1.0, 1.0])
 
 
 class Bags(NamedTuple):
@@ -73,9 +77,10 @@ class ToxicityModel(NamedTuple):
         """The probability that each text is toxic."""
         words = _words(texts)
         known, per_word = _known_subwords(words, self.subwords)
-        word_logits = segment_sums((self.vectors @ self.weights)[known], per_word)
-        sums = segment_sums(word_logits[words.codes], words.per_text)
-        return pa.array(_softmax(sums / np.maximum(words.per_text, 1)[:, None] + self.bias)[:, 1])
+        # The layer is linear, so it can be applied to the vectors before they are averaged.
+        votes = segment_sums((self.vectors @ self.weights @ _CONTRAST)[known], per_word)
+        means = segment_sums(votes[words.codes], words.per_text) / np.maximum(words.per_text, 1)
+        return pa.array(_softmax(means + self.bias @ _CONTRAST))
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -189,22 +194,22 @@ def _fit(
     if not len(subwords):
         return ToxicityModel(subwords, vectors, weights, bias)
 
-    texts, rates, truth = owners_of(bags.per_text), bags.rates * _RATE_UNIT, np.eye(2)[toxic]
+    rates, clean = bags.rates * _RATE_UNIT, np.repeat(toxic == 0, bags.per_text)
     by_subword = partial(np.bincount, bags.subwords, minlength=len(subwords))
-    penalty = _SPARSITY * np.sqrt((1 + by_subword(1 - toxic[texts])) / len(toxic))[:, None]
+    penalty = _SPARSITY * np.sqrt((1 + by_subword(clean)) / len(toxic))[:, None]
     move_vectors, move_weights, move_bias = map(_Adam, (vectors, weights, bias))
     for step in range(_STEPS):
-        votes = (vectors @ weights).T
-        logits = [segment_sums(rates * vote[bags.subwords], bags.per_text) for vote in votes]
-        errors = (_softmax(np.column_stack(logits) + bias) - truth) / len(toxic)
-        # The errors of two classes differ only in sign.
-        subword_errors = np.outer(by_subword(rates * errors[texts, 1]), [-1, 1])
+        votes = (vectors @ weights @ _CONTRAST).astype(np.float32)
+        margins = segment_sums(rates * votes.take(bags.subwords), bags.per_text) + bias @ _CONTRAST
+        errors = (_softmax(margins) - toxic) / len(toxic)
+        blame = rates * np.repeat(errors.astype(np.float32), bags.per_text)
+        subword_errors = np.outer(by_subword(blame), _CONTRAST)
         vector_gradient, weight_gradient = subword_errors @ weights.T, vectors.T @ subword_errors
 
         rate = _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS)
         shrinkage = penalty * move_vectors(vector_gradient, rate)
         move_weights(weight_gradient, rate)
-        move_bias(errors.sum(axis=0), rate)
+        move_bias(errors.sum() * _CONTRAST, rate)
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         vectors *= 1 - shrinkage / np.maximum(lengths, shrinkage)
         # Unbounded weights would let the vectors escape their penalty by getting shorter.
@@ -228,15 +233,21 @@ class _Adam:
         return sizes
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def _softmax(margins: np.ndarray) -> np.ndarray:
+    """The probability of the toxic class, from how far its logit exceeds that of the clean one."""
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), NOT_SPACE_OR_SIGN)
 
 
+def _once_per_text(words: Words) -> Words:
+    distinct = sorted_distinct(owners_of(words.per_text) << 32 | words.codes)
+    per_text = np.bincount(distinct >> 32, minlength=len(words.per_text))
+    return Words(words.vocabulary, distinct.astype(np.int32), per_text)
+
+
 def _minhashes(texts: pa.Array) -> pa.Array:
     return pa.array([own[0] if len(own) else 0 for own in shingle_sets(texts, 3)], pa.int64())
 
@@ -270,8 +281,8 @@ def _occurrences(words: Words, subwords: np.ndarray, per_word: np.ndarray) -> np
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each subword occurs, and in how many toxic ones."""
-    for batch in text_slices(batches):
-        words = _words(batch["text"])
+    for batch in text_slices(batches, _COUNTED_BYTES):
+        words = _once_per_text(_words(batch["text"]))
         hashes, per_word = _subwords(words.vocabulary)
         coded = pa.array(hashes).dictionary_encode()
         found = sorted_distinct(_occurrences(words, coded.indices.to_numpy(), per_word))

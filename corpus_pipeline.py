@@ -22,9 +22,9 @@ from tillbook.llm.queries import (
     weights_in_turn,
 )
 from tillbook.llm.sharding import write_shards
-from tillbook.llm.tables import read_corpus_table
+from tillbook.llm.tables import read_corpus_table, tuned_for_texts
 from tillbook.llm.toxicity import drop_toxic
-from tillbook.session import build_session, tuned
+from tillbook.session import build_session
 from tillbook.sources.scratch import materialize
 
 
@@ -38,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts link if their five-word shingles are 80 percent similar. Texts without words all stay.
     """
-    tuned(spark)
+    tuned_for_texts(spark)
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
@@ -52,13 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The null source is one like any other, and rows without words are dropped.
     """
-    tuned(spark)
+    tuned_for_texts(spark)
     return mixed_documents(docs, weights_in_turn(docs))
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order the rows along a Hilbert curve, and give each, repeats too, a shard and a slot."""
-    tuned(spark)
     return shard_documents(docs, stored_size(), text_checksum())
 
 

@@ -3,7 +3,6 @@
 import math
 import random
 import statistics
-from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -16,8 +15,8 @@ from tillbook.functions.money import (
     amount,
     divide_half_up,
     hundredths,
-    line_cents,
-    with_exact_prices,
+    revenue_parts,
+    rounded_revenue,
 )
 
 
@@ -31,13 +30,17 @@ def test_cents_survive_the_way_to_a_double_and_back(spark):
     assert prices.where(hundredths("price") != F.col("id")).isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("price", "cents"), [(1.1, 330), (1.005, Decimal("301.5")), (1e17, Decimal("3e19"))]
-)
-def test_delivered_prices_become_decimals_only_when_cents_would_not_do(spark, price, cents):
-    items = with_exact_prices(frame(spark, "quantity int, unit_price double", [(3, price)]))
-    [(found,)] = rows(items.select(line_cents(items)))
-    assert (found, type(found)) == (cents, type(cents))
+def test_revenue_is_exact_and_rounded_once_whatever_the_prices(spark):
+    draw = random.Random(4)
+    prices = "1.1 1.005 -1.005 0.0025 0.00125 1.004999999 1.0049999999999 123456789.015".split()
+    sales = [
+        [(draw.randint(-4, 4), draw.choice(prices[:5])) for _ in range(4)] for _ in range(300)
+    ] + [[(quantity, price)] for price in prices for quantity in (1, -1, 3, 1001)]
+    sales += [[(1, "1e30"), (2, "0.07"), (-1, "1e30")], [(2**31 - 1, "0.000000001")]]
+    lines = [(n, count, float(price)) for n, sale in enumerate(sales) for count, price in sale]
+    groups = frame(spark, "n int, quantity int, unit_price double", lines).groupBy("n")
+    exact = [half_up(sum(100 * count * Fraction(price) for count, price in sale)) for sale in sales]
+    assert rows(groups.agg(rounded_revenue(*revenue_parts()))) == list(enumerate(exact))
 
 
 def test_division_rounds_halves_away_from_zero(spark):

@@ -9,7 +9,6 @@ from tests.support.build import day, frame, line, order, sales, store_series
 from tests.support.compare import assert_matches_statement, in_order, rows
 from tillbook.plans.reports import core
 from tillbook.plans.reports.audit import audit_outputs, audit_reports
-from tillbook.plans.reports.publishing import store_sales_outliers
 from tillbook.sources.tables import PRODUCTS
 
 
@@ -90,13 +89,36 @@ class TestStoreOutliers:
         assert [mean for mean, *_ in figures["long"][-2:]] == [110.0, 10.0]
 
 
+def test_a_vast_price_stops_no_report_and_leaves_other_figures_exact(spark):
+    orders = [order(n, day(n)) for n in range(1, 36)]
+    lines = [line(1, price=1e30), line(2, price=5e7, quantity=2**31 - 1), line(99, price=1e200)]
+    tables = sales(spark, orders, lines + [line(n, price=1.004999999) for n in range(3, 36)])
+    expected = [pytest.approx(1e30), pytest.approx(5e7 * (2**31 - 1)), *[1.0] * 33]
+    assert [row[3] for row in rows(core.top_products(*tables))] == expected
+    days = rows(core.store_outliers(*tables))
+    assert [row[2] for row in days] == expected
+    assert days[2][3:] == (pytest.approx(5e29), pytest.approx(1e30 / 2**0.5), False)
+    assert days[-1][3:] == (1.0, 0.0, False)
+    tickets = core.category_tickets(*tables, frame(spark, PRODUCTS.schema, [(1, "", "", 1.0)]))
+    february, january = rows(tickets, "revenue", "avg_ticket")
+    assert february == (4.02, 1.01) and january == pytest.approx((1e30, 1e30 / 31))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_published_files_are_in_sort_order(spark, awkward_dir, tmp_path):
-    store_sales_outliers(spark, awkward_dir, str(tmp_path))
-    files = sorted(Path(tmp_path, "store_sales_outliers").glob("*.parquet"))
-    keys = [(r["store_id"], r["sale_date"]) for f in files for r in pq.read_table(f).to_pylist()]
-    assert len(files) > 1
-    assert keys == in_order(keys)
+    def stored(name: str, *columns: str) -> list[tuple]:
+        files = sorted(Path(tmp_path, name).glob("*.parquet"))
+        assert len(files) > 1
+        tables = (pq.read_table(file, columns=list(columns)) for file in files)
+        return [tuple(row.values()) for table in tables for row in table.to_pylist()]
+
+    audit_outputs(spark, awkward_dir, str(tmp_path))
+    leaders = stored("top_products_daily", "sale_date", "sales_rank", "product_id")
+    assert leaders == in_order(leaders)
+    days = stored("store_sales_outliers", "store_id", "sale_date")
+    assert days == in_order(days)
+    tickets = stored("month_category_ticket", "sale_month", "category")
+    assert tickets == sorted(in_order(tickets), key=lambda row: row[0] or "", reverse=True)
 
 
 def test_audit_describes_sound_reports_and_refuses_unsound_ones(spark, awkward_dir, tmp_path):

@@ -1,18 +1,18 @@
 """Exact money arithmetic.
 
-Amounts are added up as cents and become doubles only in the final result. Sums of doubles
-depend on the order of their terms, so ranks and outlier flags would vary from run to run.
+Amounts are added up as whole numbers and become currency only in the final result. Sums of
+fractions depend on the order of their terms, so ranks and outlier flags would vary from run to run.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 WHOLE_NUMBER = "decimal(38,0)"
-FINE_PRICE = "decimal(38,8)"
+REVENUE_PARTS = ("whole_cents", "nanocents")
 
-# Up to this price, the cents of a line fit a bigint whatever its quantity.
-_LARGE_PRICE = 10_000_000
+# A double holds every whole number up to about nine times this many cents.
+VAST_CENTS = 1e15
+_NANOCENTS = 10**9
 
 
 def hundredths(column: str) -> Column:
@@ -20,24 +20,40 @@ def hundredths(column: str) -> Column:
     return F.rint(F.col(column) * 100).cast("bigint")
 
 
-def with_exact_prices(items: DataFrame) -> DataFrame:
-    """Order lines whose ``unit_price`` is a decimal if any is too fine or too large for cents.
+def line_cents() -> Column:
+    """A loaded line's revenue in cents. The unit price is already net of the discount."""
+    return F.col("quantity") * hundredths("unit_price")
 
-    The typed tables hold whole cents and don't need this; CSV deliveries make no such promise.
-    Decimals are several times slower, which is worth a look at the stored prices first.
-    """
-    price = F.col("unit_price")
-    unusual = (F.rint(price * 100) / 100 != price) | (F.abs(price) > _LARGE_PRICE)
-    if items.where(unusual).isEmpty():
-        return items
-    return items.withColumn("unit_price", price.cast(FINE_PRICE))
 
+def revenue_parts() -> list[Column]:
+    """A line's revenue at any price, however fine or large, as the two ``REVENUE_PARTS``.
 
-def line_cents(items: DataFrame) -> Column:
-    """A line's revenue in cents. The unit price is already net, so no discount is applied."""
-    fine = isinstance(items.schema["unit_price"].dataType, DecimalType)
-    price = F.col("unit_price") * 100 if fine else hundredths("unit_price")
-    return F.col("quantity") * price
+    Both are whole numbers in doubles, whose sums are exact in any order and never overflow. The
+    second holds what is left below a cent. It also takes a vast amount, which would swallow the
+    ordinary lines if it were added to them.
+    """
+    price, quantity = F.col("unit_price"), F.col("quantity")
+    cents = quantity * F.rint(price * 100)
+    vast = F.greatest(F.abs(cents), F.abs(price)) >= VAST_CENTS
+    fine = F.rint(price * 100) / 100 != price
+    after_point = (price.cast("decimal(36,20)") % 1).cast("decimal(21,20)") * quantity * 100
+    fine_cents = (price - price % 1) * 100 * quantity + after_point.cast("bigint")
+    left_over = ((after_point % 1).cast("decimal(21,20)") * _NANOCENTS).cast("bigint")
+    return [
+        F.when(vast, quantity * 0.0).when(fine, fine_cents).otherwise(cents).alias("whole_cents"),
+        F.when(vast, cents * _NANOCENTS).when(fine, left_over).alias("nanocents"),
+    ]
+
+
+def rounded_revenue(
+    whole_cents: Column | str = "whole_cents", nanocents: Column | str = "nanocents"
+) -> Column:
+    """The sum of ``revenue_parts`` as whole ``cents``, rounded once, halves away from zero."""
+    rest = sum_or_zero(nanocents)
+    carried = F.rint(rest / _NANOCENTS)
+    cents, halves = F.sum(whole_cents) + carried, 2 * (rest - carried * _NANOCENTS) / _NANOCENTS
+    outwards = (F.abs(halves) == 1) & (cents * halves >= 0)
+    return (cents + F.when(outwards, halves).otherwise(0)).alias("cents")
 
 
 def amount(cents: Column | str) -> Column:
@@ -55,12 +71,12 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def divide_half_up(cents: Column, count: Column) -> Column:
+def divide_half_up(cents: Column, count: Column, kind: str = WHOLE_NUMBER) -> Column:
     """Whole cents divided by a count, to the cent, halves away from zero; null for a count of 0.
 
     The remainder decides, since rounding an already rounded quotient can be a cent off.
     """
     remainder = F.try_mod(cents, count)
-    quotient = F.try_divide((cents - remainder).cast(WHOLE_NUMBER), count)
+    quotient = F.try_divide((cents - remainder).cast(kind), count)
     carry = F.when(2 * remainder >= count, 1).when(2 * remainder <= -count, -1).otherwise(0)
-    return quotient.cast(WHOLE_NUMBER) + carry
+    return quotient.cast(kind) + carry

@@ -5,8 +5,8 @@ Both tables repeat ids, and every pair counts. The ``*_sales`` functions give th
 without spelling the pairs out: one side or both are added up before the join, so copies
 neither multiply the rows nor pile up in one task.
 
-No join here names a strategy. Spark broadcasts a side only after checking its size, and
-otherwise shuffles it and splits hot keys.
+A side is broadcast only after its size has been checked. Otherwise Spark shuffles it and splits
+hot keys.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import line_cents
+from tillbook.functions.money import REVENUE_PARTS, line_cents, revenue_parts
 from tillbook.functions.periods import month_start
-from tillbook.operators.joins import join_groups, with_key_in
+from tillbook.operators.joins import broadcast_if_few, join_groups, with_key_in
+from tillbook.sources.scratch import materialize
 
 Keys = Sequence[Column | str]
 
-MEASURES = ("line_count", "units", "cents")
+# Revenue is measured in ``cents``, or in its parts for lines that come ``at_any_price``.
+MEASURES = ("line_count", "units", "cents", *REVENUE_PARTS)
+
+# Pairing an order's lines with up to this many rows of it costs less than adding them up first.
+_FEW_ROWS = 8
 
 
 def sale_date() -> Column:
@@ -49,20 +54,25 @@ def with_order_copies(lines: DataFrame, orders: DataFrame, how: str = "inner") -
     return join_groups(lines, order_headers(orders, []), ["order_id"], how)
 
 
+def at_any_price(items: DataFrame) -> DataFrame:
+    """Lines whose prices need be neither whole cents nor small. Sum with ``rounded_revenue``."""
+    return items.select("*", *revenue_parts())
+
+
 def line_measures(items: DataFrame, line_keys: Keys = ()) -> DataFrame:
-    """Each line's ``order_id`` and keys, with its ``line_count``, ``units`` and ``cents``."""
+    """Each line's ``order_id`` and keys, with its ``MEASURES``."""
     return items.select(
         "order_id",
         *line_keys,
         F.lit(1).alias("line_count"),
         F.col("quantity").alias("units"),
-        line_cents(items).alias("cents"),
+        *(REVENUE_PARTS if REVENUE_PARTS[0] in items.columns else [line_cents().alias("cents")]),
     )
 
 
 def weigh(pairs: DataFrame) -> DataFrame:
     """Count the ``line_measures`` that have met ``order_headers`` once for each of the copies."""
-    weighted = {name: F.col(name) * F.col("copies") for name in MEASURES}
+    weighted = {name: F.col(name) * F.col("copies") for name in _measures_of(pairs)}
     return pairs.withColumns(weighted).drop("copies")
 
 
@@ -82,14 +92,25 @@ def distinct_customers() -> Column:
 def line_sales(
     orders: DataFrame, items: DataFrame, order_keys: Keys, line_keys: Keys = ("product_id",)
 ) -> DataFrame:
-    """Weighted sales lines: ``order_id``, the keys, ``line_count``, ``units`` and ``cents``.
+    """Weighted sales lines: ``order_id``, the keys and the ``MEASURES``.
 
-    Sum the three measures over any grouping of the keys; do not count the rows.
+    Sum the measures over any grouping of the keys; do not count the rows.
     """
     lines = line_measures(items, line_keys)
     if not order_keys:
         return weigh(with_order_copies(lines, orders))
-    return weigh(lines.join(order_headers(orders, order_keys), "order_id"))
+    resent = _much_resent(orders)
+    if resent.isEmpty():
+        headers = orders.select("order_id", *order_keys, F.lit(1).cast("bigint").alias("copies"))
+    else:
+        lines, headers = _added_up_for(lines, resent), order_headers(orders, order_keys)
+    return weigh(lines.join(headers, "order_id"))
+
+
+def ready_to_pair(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``line_measures``, added up for those orders whose many rows would multiply them."""
+    resent = _much_resent(orders)
+    return lines if resent.isEmpty() else _added_up_for(lines, resent)
 
 
 def grouped_sales(
@@ -99,8 +120,7 @@ def grouped_sales(
 
     An order then yields few rows for each version of its header, however many lines it has.
     """
-    lines = line_measures(items, line_keys)
-    groups = lines.groupBy(lines.drop(*MEASURES).columns).agg(*totals(*MEASURES))
+    groups = _added_up(line_measures(items, line_keys))
     return weigh(groups.join(order_headers(orders, order_keys), "order_id"))
 
 
@@ -112,12 +132,11 @@ def category_sales(
 
 
 def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The order rows that have lines, each with their ``line_count``, ``units`` and ``cents``.
+    """The order rows that have lines, each with the sums of their ``MEASURES``.
 
     Lines are added up before they are shuffled, so only a row per order travels.
     """
-    lines = line_measures(items).where(F.col("order_id").isNotNull())
-    per_order = lines.groupBy("order_id").agg(*totals(*MEASURES))
+    per_order = _added_up(line_measures(items).where(F.col("order_id").isNotNull()))
     return join_groups(orders, per_order, ["order_id"])
 
 
@@ -134,3 +153,22 @@ def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The rows whose product is in the catalog, with its ``category``."""
     return rows.join(products.select("product_id", "category"), "product_id")
+
+
+def _measures_of(rows: DataFrame) -> list[str]:
+    return [name for name in MEASURES if name in rows.columns]
+
+
+def _much_resent(orders: DataFrame) -> DataFrame:
+    counts = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
+    return counts.where(F.col("count") > _FEW_ROWS).select("order_id")
+
+
+def _added_up(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(lines.drop(*MEASURES).columns).agg(*totals(*_measures_of(lines)))
+
+
+def _added_up_for(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
+    chosen = broadcast_if_few(materialize(order_ids, "resent-orders"))
+    others = lines.join(chosen, "order_id", "left_anti")
+    return others.unionByName(_added_up(lines.join(chosen, "order_id", "left_semi")))

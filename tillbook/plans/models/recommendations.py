@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import Baskets
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import join_groups, stack, with_key_in
 from tillbook.operators.ordering import with_position
 from tillbook.operators.ranking import first_rows
-from tillbook.operators.sales import line_sales
+from tillbook.operators.sales import order_headers
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, read_tables
@@ -39,10 +39,12 @@ def recommend(
     whole range, and is short only if the range runs out.
     """
     earlier = orders.dropna(subset="customer_id").where(F.col("order_date") < F.lit(cutoff))
-    sales = line_sales(earlier, items.dropna(subset="product_id"), ["customer_id"])
-    purchases = materialize(sales.select("order_id", *_OWNERSHIP), "purchases")
+    buyers = order_headers(earlier, ["customer_id"]).drop("copies")
+    contents = items.select("order_id", "product_id").dropna().distinct()
+    contents = materialize(with_key_in(contents, buyers, ["order_id"]), "contents")
+    purchases = join_groups(contents, buyers, ["order_id"])
     (owned, chart), companions = run_together(
-        orders.sparkSession, [partial(_ownership, purchases), partial(_companions, purchases)]
+        orders.sparkSession, [partial(_ownership, purchases), partial(_companions, contents)]
     )
     shares = chart.select(F.col("product_id").alias("companion"), "share")
     pulled = owned.join(companions.join(shares, "companion"), "product_id").select(
@@ -73,9 +75,9 @@ def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     return owned, with_position(shares, [F.desc("share"), "product_id"], "position")
 
 
-def _companions(purchases: DataFrame) -> DataFrame:
+def _companions(contents: DataFrame) -> DataFrame:
     """Each product's ``pull`` on a companion: how much likelier it makes it in the same basket."""
-    baskets = Baskets(purchases, MIN_SHARED_ORDERS)
+    baskets = Baskets(contents, MIN_SHARED_ORDERS)
     basket_count = max(baskets.count(), 1)
     both_ways = [
         F.struct(

@@ -11,6 +11,7 @@ from tillbook.operators.sales import (
     line_measures,
     line_sales,
     order_headers,
+    ready_to_pair,
     sale_date,
     totals,
     weigh,
@@ -51,7 +52,7 @@ def idle_products(
     earlier = orders.where(F.col("order_date") <= F.lit(report_date))
     headers = order_headers(earlier, ["store_id"], F.max("order_date").alias("sale_date"))
     lines = line_measures(items.where(F.col("quantity") > 0), ["product_id"])
-    sales = weigh(lines.join(headers, "order_id"))
+    sales = weigh(ready_to_pair(lines, earlier).join(headers, "order_id"))
     past = sales.groupBy("product_id").agg(
         F.max("sale_date").alias("last_sale_date"),
         F.count_distinct("store_id").alias("store_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import amount, hundredths, sum_or_zero
+from tillbook.functions.money import amount, sum_or_zero
 from tillbook.operators.joins import stack
 from tillbook.plans.reports.publishing import REPORTS, Report, publish_reports
 from tillbook.sources.parquet import is_published
@@ -32,7 +32,7 @@ def _describe(spark: SparkSession, report: Report, path: str) -> DataFrame:
     rows = spark.read.parquet(path).select(
         F.lit(True).alias("is_row"),
         F.col(report.period).cast("string").alias("period"),
-        hundredths(report.amount).alias("cents"),
+        F.rint(F.col(report.amount) * 100).alias("cents"),
     )
     files = spark.read.format("binaryFile").load(path).select("length")
     return stack([rows, files]).agg(

@@ -1,12 +1,13 @@
 """What the three sales reports contain."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import amount, divide_half_up
+from tillbook.functions.money import VAST_CENTS, amount, divide_half_up, rounded_revenue
 from tillbook.functions.periods import month_label
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.sales import (
+    at_any_price,
     category_sales,
     distinct_customers,
     distinct_orders,
@@ -24,7 +25,8 @@ STORE_DAY = ["store_id", "sale_date"]
 
 def top_products(orders: DataFrame, items: DataFrame, top: int = TOP_PRODUCT_COUNT) -> DataFrame:
     """The products with the highest revenue on each day. Ties at the cut all stay."""
-    return rank_product_days(product_days(line_sales(orders, items, [sale_date()])), top)
+    days = line_sales(orders, at_any_price(items), [sale_date()]).groupBy("sale_date", "product_id")
+    return rank_product_days(days.agg(*totals("units"), rounded_revenue()), top)
 
 
 def category_tickets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,9 +35,9 @@ def category_tickets(orders: DataFrame, items: DataFrame, products: DataFrame) -
     An order counts once in every category it touches; lines of unknown products are left out.
     """
     groups = (
-        category_sales(orders, items, products, [sale_month(), "customer_id"])
+        category_sales(orders, at_any_price(items), products, [sale_month(), "customer_id"])
         .groupBy("month", "category")
-        .agg(distinct_customers(), distinct_orders(), _whole_cents())
+        .agg(distinct_customers(), distinct_orders(), rounded_revenue())
     )
     return groups.select(month_label("month").alias("sale_month"), "category", *ticket_columns())
 
@@ -47,9 +49,10 @@ def store_outliers(
     deviations: float = OUTLIER_DEVIATIONS,
 ) -> DataFrame:
     """Every store's daily sales, flagged where they lie far above its previous sale days."""
+    sales = order_sales(orders, at_any_price(items))
+    days = sales.groupBy("store_id", sale_date()).agg(rounded_revenue())
     # Ranges of stores serve the window, and also the sort with which the report is published.
-    days = daily_store_totals(orders, items).repartitionByRange("store_id")
-    return flag_store_days(days, history_days, deviations)
+    return flag_store_days(days.repartitionByRange("store_id"), history_days, deviations)
 
 
 def daily_store_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -59,12 +62,12 @@ def daily_store_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def product_days(sales: DataFrame) -> DataFrame:
     """Sales added up to ``units`` and whole ``cents`` per day and product."""
-    return sales.groupBy("sale_date", "product_id").agg(*totals("units"), _whole_cents())
+    return sales.groupBy("sale_date", "product_id").agg(*totals("units", "cents"))
 
 
 def store_days(sales: DataFrame) -> DataFrame:
     """Sales added up to whole ``cents`` per store and day."""
-    return sales.groupBy(STORE_DAY).agg(_whole_cents())
+    return sales.groupBy(STORE_DAY).agg(*totals("cents"))
 
 
 def rank_product_days(days: DataFrame, top: int = TOP_PRODUCT_COUNT) -> DataFrame:
@@ -85,7 +88,8 @@ def ticket_columns() -> list[Column]:
 
 
 def average_ticket() -> Column:
-    return amount(divide_half_up(F.col("cents"), F.col("order_count"))).alias("avg_ticket")
+    ticket = divide_half_up(F.col("cents"), F.col("order_count"), "double")
+    return amount(ticket).alias("avg_ticket")
 
 
 def flag_store_days(
@@ -97,10 +101,23 @@ def flag_store_days(
     compares the rounded figures that the report shows, so a reader can check it. A single
     earlier day has no deviation, so a second day is flagged whenever it beats the first.
     """
-    series = with_history(days, ["store_id"], ["sale_date"], "cents", history_days)
-    rounded = series.withColumns(
-        {"mean": history().rounded_mean(), "stddev": history().rounded_stddev()}
+    earlier = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(-history_days, -1)
+
+    def figure(exact: Column, nearest: Column) -> Column:
+        """The square of a vast day fits no decimal, and its statistics have no cents to keep."""
+        after_vast_day = F.max(F.abs("cents")).over(earlier) >= VAST_CENTS
+        return F.when(after_vast_day, F.rint(nearest.over(earlier))).otherwise(exact)
+
+    ordinary = F.when(F.abs("cents") < VAST_CENTS, F.col("cents")).cast("bigint")
+    series = with_history(
+        days.withColumn("ordinary", ordinary), ["store_id"], ["sale_date"], "ordinary", history_days
     )
+    rounded = series.withColumns(
+        {
+            "mean": figure(history().rounded_mean(), F.avg("cents")),
+            "stddev": figure(history().rounded_stddev(), F.stddev("cents")),
+        }
+    ).fillna(0, ["stddev"])
     stands_out = F.col("cents") > F.col("mean") + deviations * F.col("stddev")
     return rounded.select(
         *STORE_DAY,
@@ -109,7 +126,3 @@ def flag_store_days(
         amount("stddev").alias("trailing_stddev"),
         stands_out.eqNullSafe(True).alias("is_outlier"),
     )
-
-
-def _whole_cents() -> Column:
-    return F.round(F.sum("cents")).alias("cents")

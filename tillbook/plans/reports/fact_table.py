@@ -1,4 +1,4 @@
-"""One wide table from which any report can be computed without a join."""
+"""One wide table, stored by month, from which any report can be computed without a join."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def widen_sales(
         "category",
         "quantity",
         "unit_price",
-        amount(line_cents(items)).alias("line_revenue"),
+        amount(line_cents()).alias("line_revenue"),
     )
 
 
@@ -52,4 +52,4 @@ def sales_fact_table(
 ) -> DataFrame:
     """Publish all order lines with their order, product, store and customer in one table."""
     facts = widen_sales(*read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS, STORES, CUSTOMERS))
-    return publish(facts, f"{output_folder(spark, output_dir)}/sales_fact_table")
+    return publish(facts, f"{output_folder(spark, output_dir)}/sales_fact_table", "sale_month")

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.money import with_exact_prices
 from tillbook.plans.feeds.ingest import read_delivered
 from tillbook.plans.reports import core
 from tillbook.plans.reports.publishing import publish_reports, side_by_side
@@ -41,7 +40,6 @@ def retail_analytics_job(
 
     parses = (partial(parse_once, layout) for layout in (ORDERS, ITEMS, PRODUCTS))
     orders, items, products = run_together(spark, parses)
-    items = with_exact_prices(items)
     if explain:
         core.top_products(orders, items).explain("extended")
     stored = publish_reports(orders, items, products, output_folder(spark, output_dir))

@@ -60,7 +60,7 @@ def sales_by_discount(items: DataFrame, products: DataFrame) -> DataFrame:
     band = F.when(F.col("discount") < 0, "invalid")
     for name, deepest in DISCOUNT_BANDS.items():
         band = band.when(F.col("discount") <= deepest, name)
-    cents = line_cents(items)
+    cents = line_cents()
     list_cents = F.col("quantity") * hundredths("list_price")
     return (
         items.join(products, "product_id")

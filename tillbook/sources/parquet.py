@@ -9,10 +9,10 @@ from tillbook.session import run_together
 from tillbook.sources.storage import Location
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Replace the folder at ``path`` with these rows, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partitions) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def publish_all(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:

@@ -14,6 +14,7 @@ from tillbook.plans.models import customers, forecasts
 from tillbook.plans.models.anomalies import seasonal_anomalies
 from tillbook.plans.models.categories import product_category_prediction, suggest_categories
 from tillbook.plans.models.discounts import estimate_uplift
+from tillbook.plans.models.linear import fit_probability, fit_value
 from tillbook.plans.models.recommendations import product_recommendations, recommend
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, STORES, read_tables
 
@@ -197,6 +198,47 @@ def test_a_closure_is_an_outage_and_the_reopening_is_no_peak(spark):
     ]
 
 
+def test_every_day_of_a_long_outage_and_of_a_final_closure_is_flagged(spark):
+    series = {store: dict.fromkeys(range(1, 367), 100.0) for store in range(7)}
+    series[1] = dict.fromkeys([*range(1, 100), *range(250, 367)], 100.0)
+    series[2] = dict.fromkeys(range(1, 30), 100.0)
+    days = seasonal_anomalies(*store_series(spark, series), frame(spark, STORES.schema, []))
+    assert rows(days.where("is_anomaly"), "store_id", "sale_date", "anomaly") == [
+        *((1, day(n), "outage") for n in range(100, 250)),
+        *((2, day(n), "closure") for n in range(30, 367)),
+    ]
+
+
+def test_a_store_is_forecast_from_sales_of_any_age(spark):
+    long_ago = {1: dict.fromkeys(range(-100, -44), 80.0)}
+    forecast = forecasts.forecast_stores(*store_series(spark, long_ago))
+    assert set(rows(forecast, "forecast_sales")) == {(80.0,)}
+
+
+def test_a_handful_of_examples_is_fitted_and_only_a_single_label_is_not(spark):
+    examples, x, fallback = spark.range(5), F.col("id"), F.lit(-1.0)
+    fitted = examples.select(
+        fit_value(examples, {"x": x}, 3 * x + 1, fallback),
+        fit_probability(examples, {"x": x}, x > 2, fallback) > 0.5,
+        fit_value(examples, {"x": x}, F.lit(7), fallback),
+    )
+    assert rows(fitted) == [(pytest.approx(3 * n + 1, abs=0.01), n > 2, -1.0) for n in range(5)]
+
+
+def test_deep_promotions_and_those_of_slow_sellers_are_found(spark):
+    """Product 1 sells 10 a week and 30 at half price, product 2 one a week and 2 at 30% off."""
+    lines = [line(5, 1, 5.0, 1, 0.5)] * 30 + [line(5, 2, 7.0, 1, 0.3)] * 2
+    for week in (*range(5), *range(6, 12)):
+        lines += [line(week, 1)] * 9 + [line(week, 1, discount=0.05), line(week, 2)]
+    tables = sales(spark, [order(week, day(7 * week + 1)) for week in range(12)], lines)
+    catalog = frame(spark, PRODUCTS.schema, [(1, "", "Audio", 10.0), (2, "", "Garden", 10.0)])
+    deep, slow = estimate_uplift(*tables, catalog).orderBy("product_id").collect()
+    assert (deep.mean_discount, deep.gross_uplift, deep.certainty) == (0.5, 50.0, 1.0)
+    assert 0.9 < slow.certainty < 1
+    assert slow.gross_uplift == pytest.approx(4 * slow.certainty, abs=0.02)
+    assert slow.standard_error > deep.standard_error
+
+
 def test_uplift_is_net_of_the_season_and_of_what_the_category_lost(spark):
     """Promotions sell 20 at 8.00 instead of 10 at 10.00; in Audio a rival loses 4 sales to it."""
     orders, lines = [], []
@@ -211,6 +253,6 @@ def test_uplift_is_net_of_the_season_and_of_what_the_category_lost(spark):
     catalog = [(n, "", "Audio" if n < 3 else None, 10.0) for n in range(1, 5)]
     uplift = estimate_uplift(*sales(spark, orders, lines), frame(spark, PRODUCTS.schema, catalog))
     assert rows(uplift) == [
-        (1, "Audio", 3, 0.2, 800.0, 500.0, 300.0, 200.0, 100.0, 0.0),
-        (3, None, 3, 0.2, 800.0, 500.0, 300.0, 0.0, 300.0, 0.0),
+        (1, "Audio", 3, 0.2, 800.0, 500.0, 300.0, 200.0, 100.0, 0.0, 1.0),
+        (3, None, 3, 0.2, 800.0, 500.0, 300.0, 0.0, 300.0, 0.0, 1.0),
     ]

@@ -21,12 +21,14 @@ TREND_DAYS = 28
 SWEEPS = 2
 # The chain factor is the median over pools of stores, which one store's odd day cannot move.
 POOLS = 7
+# With this many other stores trading, half of what the chain factor says is believed.
+HALF_TRUST_STORES = 2
 # Days are pulled in to this many deviations for fitting, and flagged beyond the second number.
 FIT_DEVIATIONS = 3
 FLAG_DEVIATIONS = 4
 # A run of days without sales is an outage if chance would bring it about more rarely than this.
 OUTAGE_CHANCE = 1e-6
-# After this many days without sales, a store is taken to have closed for good.
+# An outage of this many trading days that no sale has ended is taken for a closure.
 CLOSED_AFTER_DAYS = 90
 
 
@@ -37,10 +39,10 @@ def seasonal_anomalies(
 
     The score is the miss in deviations. It compares square roots, on which the noise of sales is
     about the same on quiet and on busy days; a day with no neighbours to learn from has none.
-    A flagged day's ``anomaly`` is peak, slump or outage. In a small store no single empty day
-    stands out, so outages are found by their length.
+    A flagged day's ``anomaly`` is peak, slump, outage or closure. In a small store no single
+    empty day stands out, so outages are found by their length.
     """
-    days = fill_trading_days(dated_store_days(orders, items), CLOSED_AFTER_DAYS)
+    days = fill_trading_days(dated_store_days(orders, items))
     days = _with_outages(days.withColumn("sold", F.greatest("cents", F.lit(0)).cast("double")))
     neutral = dict.fromkeys(["weekday_factor", "chain_factor"], F.lit(1.0))
     fitted = days.withColumns({"tamed": _while_open(F.col("sold")), **neutral})
@@ -50,7 +52,8 @@ def seasonal_anomalies(
 
     score = ratio(F.sqrt("sold") - F.sqrt("expected") - F.col("bias"), "spread")
     anomaly = (
-        F.when(F.col("outage"), "outage")
+        F.when(F.col("outage") & F.col("lasting"), "closure")
+        .when(F.col("outage"), "outage")
         .when(score > deviations, "peak")
         .when(score < -deviations, "slump")
     )
@@ -75,17 +78,28 @@ def seasonal_store_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_outages(days: DataFrame) -> DataFrame:
-    """Mark runs of empty days that are unlikely, given how often each weekday is empty there."""
-    empty = F.col("sold") == 0
-    runs = days.withColumns(
-        {
-            "run": F.count_if(~empty).over(Window.partitionBy("store_id").orderBy("sale_date")),
-            "empty_share": F.avg(empty.cast("int")).over(_same_weekday()),
-        }
+    """Mark runs of empty days that are unlikely to be chance, and those that are ``lasting``.
+
+    An empty day is as likely as on that weekday of the store outside the run, or as in the other
+    stores on that day, whichever is more.
+    """
+    empty, store = F.col("sold") == 0, Window.partitionBy("store_id")
+    day, whole_run = Window.partitionBy("sale_date"), Window.partitionBy("store_id", "run")
+
+    def outside_run(count: Column) -> Column:
+        inside = Window.partitionBy("store_id", "run", F.weekday("sale_date"))
+        return count.over(_same_weekday()) - F.count_if(empty).over(inside)
+
+    own_share = (outside_run(F.count_if(empty)) + 1) / (outside_run(F.count("*")) + 2)
+    log_chance = F.sum(F.when(empty, F.log("chance"))).over(whole_run)
+    long = F.count_if(empty).over(whole_run) >= CLOSED_AFTER_DAYS
+    return (
+        days.withColumn("chance", (F.count_if(empty).over(day) - 1) / F.count("*").over(day))
+        .withColumn("run", F.count_if(~empty).over(store.orderBy("sale_date")))
+        .withColumn("chance", F.greatest("chance", own_share))
+        .withColumn("outage", empty & (log_chance < math.log(OUTAGE_CHANCE)))
+        .withColumn("lasting", long & (F.col("run") == F.max("run").over(store)))
     )
-    whole_run = Window.partitionBy("store_id", "run")
-    log_chance = F.sum(F.when(empty, F.log("empty_share"))).over(whole_run)
-    return runs.withColumn("outage", empty & (log_chance < math.log(OUTAGE_CHANCE)))
 
 
 def _sweep(days: DataFrame) -> DataFrame:
@@ -110,15 +124,16 @@ def _sweep(days: DataFrame) -> DataFrame:
 
 
 def _with_chain_factor(days: DataFrame, otherwise_expected: Column) -> DataFrame:
-    """Add how the day went for the chain; 1 if too few stores traded to tell."""
+    """Add how the day went for the chain, drawn towards 1 the fewer stores traded."""
     day = Window.partitionBy("sale_date")
     pool = Window.partitionBy("sale_date", F.pmod("store_id", F.lit(POOLS)))
     sold, expected = (F.sum(term).over(pool) for term in _comparable(otherwise_expected))
     pooled = days.withColumn("pooled", ratio(sold, expected))
     # In a chain so quiet that most pools sell nothing on an ordinary day, the median says nothing.
     usual = F.coalesce(F.nullifzero(F.median("pooled").over(day)), F.avg("pooled").over(day))
-    enough = F.count("pooled").over(day) >= 3
-    return pooled.withColumn("chain_factor", F.when(enough, usual).otherwise(1.0))
+    witnesses = (F.count("pooled").over(day) - 1) ** 3
+    trust = witnesses / (witnesses + HALF_TRUST_STORES**3)
+    return pooled.withColumn("chain_factor", F.coalesce(1 + trust * (usual - 1), F.lit(1.0)))
 
 
 def _trend() -> Column:

@@ -9,12 +9,13 @@ from tillbook.operators.sales import line_sales, totals, with_category
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
+# The response of quantities is fitted over the chain's regular range of discounts.
 DEEPEST_DISCOUNT = 0.35
 
-# A product is on promotion in a week if it has enough lines to tell, and nearly all are
-# discounted. Single lines with a discount occur in every week.
-MIN_WEEK_LINES = 5
+# A product looks promoted in a week if nearly all its lines are discounted. Single lines with a
+# discount occur in every week, and about this share of all weeks are real promotions.
 PROMOTED_SHARE = 0.9
+PROMOTION_PRIOR = 0.1
 
 
 def quantity_response(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def quantity_response(items: DataFrame, products: DataFrame) -> DataFrame:
     """
     percent, quantity = hundredths("discount"), F.col("quantity").cast("bigint")
     cells = (
-        with_category(_plausible(items), products)
+        with_category(_sold_at_up_to(items, DEEPEST_DISCOUNT), products)
         .groupBy("category", percent.alias("x"), quantity.alias("y"))
         .count()
     )
@@ -53,21 +54,29 @@ def estimate_uplift(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     order, so seasons and peak days are not credited to the promotion. ``diverted_revenue`` is
     what the rest of its category lost. ``standard_error`` is that of ``gross_uplift``; an uplift
     within about two of it may be chance. Sales put off or brought forward are not modelled.
+
+    A week of few lines can look promoted by chance. Each week's revenue and baseline are therefore
+    weighted by the probability that it was a promotion, whose mean is ``certainty``, and the doubt
+    widens the error. A product that never had a regular week has no baseline and no uplift.
     """
-    weeks = materialize(_product_weeks(orders, items, products), "product-weeks")
+    weeks = _with_certainty(materialize(_product_weeks(orders, items, products), "product-weeks"))
+    weight, traffic = F.col("certainty"), F.col("traffic")
+    exposure = F.sum(weight**2 * traffic) + F.sum(weight * traffic) ** 2 / F.max("regular_traffic")
+    doubt = F.sum(weight * (1 - weight) * (F.col("cents") - F.col("baseline")) ** 2)
     promotions = (
         weeks.where("promoted")
         .groupBy("product_id", "category")
         .agg(
             F.count("*").alias("promotion_weeks"),
             (F.sum("percent_lines") / F.sum("line_count") / 100).alias("mean_discount"),
-            *totals("cents", "baseline", "traffic"),
-            *(F.max(name).alias(name) for name in ("regular_traffic", "noise")),
+            F.rint(F.sum(weight * F.col("cents"))).alias("cents"),
+            F.sum(weight * F.col("baseline")).alias("baseline"),
+            (F.max("noise") * exposure + doubt).alias("variance"),
+            F.round(F.avg(weight), 4).alias("certainty"),
         )
     )
     gross = F.col("cents") - F.rint("baseline")
     diverted = F.rint(F.col("diversion") * F.col("baseline"))
-    variance = F.col("noise") * F.col("traffic") * (1 + F.col("traffic") / F.col("regular_traffic"))
     return join_groups(promotions, _diversion_rates(weeks), ["category"]).select(
         "product_id",
         "category",
@@ -78,7 +87,8 @@ def estimate_uplift(orders: DataFrame, items: DataFrame, products: DataFrame) ->
         amount(gross).alias("gross_uplift"),
         amount(diverted).alias("diverted_revenue"),
         amount(gross - diverted).alias("net_uplift"),
-        amount(F.rint(F.sqrt(variance))).alias("standard_error"),
+        amount(F.rint(F.sqrt("variance"))).alias("standard_error"),
+        "certainty",
     )
 
 
@@ -92,18 +102,19 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_uplift(*read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS))
 
 
-def _plausible(items: DataFrame) -> DataFrame:
-    return items.where((F.col("quantity") > 0) & F.col("discount").between(0, DEEPEST_DISCOUNT))
+def _sold_at_up_to(items: DataFrame, discount: float) -> DataFrame:
+    return items.where((F.col("quantity") > 0) & F.col("discount").between(0, discount))
 
 
 def _product_weeks(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's weeks with the chain's ``traffic``, and a ``baseline`` where ``promoted``."""
+    """Each product's weeks with sales: the chain's ``traffic``, a ``baseline``, if ``promoted``."""
     dated = orders.dropna(subset="order_date").withColumn("week", F.trunc("order_date", "week"))
     traffic = dated.groupBy("week").agg(F.count("*").alias("traffic"))
     lines, percent = F.col("line_count"), F.col("percent")
     line_keys = ["product_id", hundredths("discount").alias("percent")]
+    sold = _sold_at_up_to(items.dropna(subset="unit_price"), 1)
     weeks = (
-        line_sales(dated, _plausible(items).dropna(subset="unit_price"), ["week"], line_keys)
+        line_sales(dated, sold, ["week"], line_keys)
         .groupBy("product_id", "week")
         .agg(
             *totals("line_count", "cents"),
@@ -111,47 +122,65 @@ def _product_weeks(orders: DataFrame, items: DataFrame, products: DataFrame) ->
             F.sum(percent * lines).alias("percent_lines"),
         )
     )
-    # Regular weeks must have as many lines as promotion weeks. Otherwise a slow seller's lucky
-    # weeks, the only ones in which a promotion can be seen, would pass for uplift.
-    busy = lines >= MIN_WEEK_LINES
+    # A promotion can be seen only in a week with a sale, so regular weeks need one too. Otherwise a
+    # slow seller's luck would pass for uplift.
     discounted = F.col("discounted_lines") >= PROMOTED_SHARE * lines
 
     def over_regular_weeks(term: Column) -> Column:
-        return F.sum(F.when(busy & ~discounted, term)).over(Window.partitionBy("product_id"))
+        return F.sum(F.when(~discounted, term)).over(Window.partitionBy("product_id"))
 
     regular_traffic = over_regular_weeks(F.col("traffic"))
     baseline = F.col("traffic") * ratio(over_regular_weeks(F.col("cents")), regular_traffic)
     squared_miss = (F.col("cents") - F.col("baseline")) ** 2 / F.col("traffic")
     noise = ratio(over_regular_weeks(squared_miss), over_regular_weeks(F.lit(1)) - 1)
-    promoted = busy & discounted & F.col("baseline").isNotNull()
     compared = (
         weeks.join(traffic, "week")
         .withColumns({"regular_traffic": regular_traffic, "baseline": baseline})
-        .withColumns({"noise": noise, "promoted": promoted})
+        .withColumns({"noise": noise, "promoted": discounted})
     )
     return with_category(compared, products)
 
 
+def _with_certainty(weeks: DataFrame) -> DataFrame:
+    """Add the probability that a week was a promotion, and not a run of everyday discounts."""
+    share = ratio(F.sum("discounted_lines"), F.sum("line_count"))
+    everyday = weeks.where(~F.col("promoted")).agg(share).first()[0] or 0.0
+    by_chance = (1 - PROMOTION_PRIOR) * F.pow(F.lit(everyday), "discounted_lines")
+    certainty = F.when(F.col("promoted"), PROMOTION_PRIOR / (PROMOTION_PRIOR + by_chance))
+    return weeks.withColumn("certainty", certainty.otherwise(0.0))
+
+
 def _diversion_rates(weeks: DataFrame) -> DataFrame:
     """Per category, what other products lose for each cent of baseline that is on promotion.
 
     It is the slope, across weeks, of the category's revenue without uplift on the promoted
-    baseline, both per chain order. A slope is shrunk by its own uncertainty, to 0 at most.
+    baseline, both per chain order. Weeks weigh by their orders, since the ratios of a quiet one are
+    mostly noise. A slope is shrunk by its own uncertainty, to 0 at most.
     """
+    traffic = F.col("traffic")
 
     def promoted(term: Column) -> Column:
-        return sum_or_zero(F.when(F.col("promoted"), term))
+        return sum_or_zero(F.col("certainty") * term)
+
+    def centred(name: str) -> Column:
+        category = Window.partitionBy("category")
+        mean = F.sum(traffic * F.col(name)).over(category) / F.sum(traffic).over(category)
+        # Rounded, a figure that never varies has no spread at all for a slope to rest on.
+        return F.round(F.col(name) - mean, 9)
+
+    def scatter(one: str, other: str) -> Column:
+        return F.sum(traffic * F.col(one) * F.col(other))
 
     uplift = promoted(F.col("cents") - F.col("baseline"))
     category_weeks = weeks.groupBy("category", "week", "traffic").agg(
-        (promoted(F.col("baseline")) / F.col("traffic")).alias("pressure"),
-        ((F.sum("cents") - uplift) / F.col("traffic")).alias("rest"),
+        (promoted(F.col("baseline")) / traffic).alias("pressure"),
+        ((F.sum("cents") - uplift) / traffic).alias("rest"),
+    )
+    slope = ratio(scatter("rest", "pressure"), scatter("pressure", "pressure"))
+    explained = slope * ratio(scatter("rest", "pressure"), scatter("rest", "rest"))
+    trust = F.greatest(1 - ratio(1 - explained, explained * (F.count("*") - 2)), F.lit(0.0))
+    return (
+        category_weeks.withColumns({name: centred(name) for name in ("pressure", "rest")})
+        .groupBy("category")
+        .agg((F.when(slope < 0, -slope).otherwise(0.0) * trust).alias("diversion"))
     )
-    # Stray dates make weeks of a few orders, whose ratios are noise.
-    usual = F.median("traffic").over(Window.partitionBy("category"))
-    full = category_weeks.withColumn("usual", usual).where(2 * F.col("traffic") >= F.col("usual"))
-    explained = F.regr_r2("rest", "pressure")
-    doubt = ratio(1 - explained, explained * (F.count("*") - 2))
-    loss = F.greatest(-F.regr_slope("rest", "pressure"), F.lit(0.0))
-    trust = F.greatest(1 - doubt, F.lit(0.0))
-    return full.groupBy("category").agg((loss * trust).alias("diversion"))

@@ -18,7 +18,6 @@ HORIZON_DAYS = 28
 
 # A day counts half as much as one that lies this much later.
 HALF_LIFE_DAYS = 56
-STORE_HISTORY_DAYS = 364
 # The chain's weekly rhythm weighs as much as this many of a store's own days of each weekday.
 CHAIN_RHYTHM_DAYS = 2
 # A day on which the chain sells this many times its usual is a one-off and is not learned from.
@@ -26,6 +25,9 @@ PEAK_FACTOR = 2
 # The demand model is trained on how it would have fared this many horizons into the past.
 BACKTESTS = 3
 
+# What is usual for the chain is judged year by year, so that growth is not taken for a peak.
+_YEAR_DAYS = 364
+
 
 def forecast_stores(
     orders: DataFrame, items: DataFrame, cutoff: date = CUTOFF, horizon: int = HORIZON_DAYS
@@ -100,13 +102,13 @@ def _decay(age: Column) -> Column:
 def _weekday_levels(past: DataFrame, cutoff: date) -> DataFrame:
     """Each store's weighted mean cents per weekday, drawn towards the chain's rhythm."""
     age = F.datediff(F.lit(cutoff), "sale_date")
-    recent = past.where(age <= STORE_HISTORY_DAYS)
     weekday = F.weekday("sale_date").alias("weekday")
-    chain = recent.groupBy("sale_date", weekday).agg(sum_or_zero("cents").alias("cents"))
-    ordinary = chain.withColumn("usual", F.median("cents").over(Window.partitionBy("weekday")))
+    chain = past.groupBy("sale_date", weekday).agg(sum_or_zero("cents").alias("cents"))
+    comparable = Window.partitionBy("weekday", F.ceil(age / _YEAR_DAYS))
+    ordinary = chain.withColumn("usual", F.median("cents").over(comparable))
     ordinary = ordinary.where(F.col("cents") <= PEAK_FACTOR * F.col("usual"))
     sums = (
-        fill_trading_days(recent, STORE_HISTORY_DAYS)
+        fill_trading_days(past)
         .join(ordinary, "sale_date", "left_semi")
         .groupBy("store_id", weekday)
         .agg(F.sum(_decay(age) * F.col("cents")).alias("sold"), F.sum(_decay(age)).alias("days"))

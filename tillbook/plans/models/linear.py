@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 Features = Mapping[str, Column]
 
-# With fewer examples than this for each feature, a fit would mostly learn noise.
-MIN_EXAMPLES_PER_FEATURE = 10
-
 _RIDGE = 0.001
 _DECIMALS = 4
 
 
 def fit_value(examples: DataFrame, features: Features, target: Column, fallback: Column) -> Column:
-    """A least-squares prediction of the target; the fallback if there is too little to learn."""
+    """A least-squares prediction of the target; the fallback unless two examples differ in it."""
     training = _training_set(examples, features, target)
     if training is None:
         return fallback
@@ -32,7 +29,7 @@ def fit_value(examples: DataFrame, features: Features, target: Column, fallback:
 def fit_probability(
     examples: DataFrame, features: Features, outcome: Column, fallback: Column
 ) -> Column:
-    """A logistic probability of the outcome; the fallback if there is too little to learn."""
+    """A logistic probability of the outcome; the fallback unless two examples differ in it."""
     training = _training_set(examples, features, outcome)
     if training is None:
         return fallback
@@ -45,8 +42,8 @@ def _training_set(examples: DataFrame, features: Features, target: Column) -> Da
         array_to_vector(F.array(*features.values()).cast("array<double>")).alias("features"),
         target.cast("double").alias("label"),
     )
-    count, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    return training if varies and count >= MIN_EXAMPLES_PER_FEATURE * len(features) else None
+    (varies,) = training.agg(F.min("label") < F.max("label")).first()
+    return training if varies else None
 
 
 def _score(model, features: Features) -> Column:

@@ -1,9 +1,12 @@
 """Spells in which a product probably could not be bought. The tables hold no stock levels."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import WHOLE_NUMBER, amount, ratio
+from tillbook.functions.periods import REPORT_DATE
 from tillbook.operators.sales import line_sales, sale_date, totals
 from tillbook.plans.products.demand import DORMANT_AFTER_DAYS
 from tillbook.sources.scratch import materialize
@@ -11,67 +14,82 @@ from tillbook.sources.tables import ITEMS, ORDERS, read_tables
 
 # If lines come at random, a spell in which this many were due stays empty once in 160,000 times.
 MIN_MISSED_LINES = 12
-# With fewer sale days than this, a product has no usual rate to compare with.
-MIN_SALE_DAYS = 14
+# With fewer sale days than this, a product's usual rate is little more than a guess.
+STEADY_SALE_DAYS = 14
 
 
 def silent_spells(
-    orders: DataFrame, items: DataFrame, min_missed_lines: int = MIN_MISSED_LINES
+    orders: DataFrame,
+    items: DataFrame,
+    min_missed_lines: int = MIN_MISSED_LINES,
+    report_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """The spells between two sale days of a product that are too long to be chance.
+    """The spells after a sale day of a product that are too long to be chance.
 
     The product is expected to keep its share of the chain's lines, as measured over the rest of
-    its time on sale, so days on which the whole chain is quiet raise no suspicion. A spell that
-    lasts until the product is dormant is taken for a delisting and left out.
+    its time on sale, so days on which the whole chain is quiet raise no suspicion. A spell that no
+    sale has ended by the report date is ``ongoing``, and runs to the chain's last day of trade.
+    Its ``kind`` is thin_history if the product has too few sale days to be sure, long_absence if
+    it lasts until the product is dormant and so may be a delisting, and otherwise stockout.
     """
     sold = items.dropna(subset="product_id").where(F.col("quantity") > 0)
-    sales = line_sales(orders.dropna(subset="order_date"), sold, [sale_date()])
+    sales = line_sales(orders.where(F.col("order_date") <= F.lit(report_date)), sold, [sale_date()])
     days = sales.groupBy("product_id", "sale_date").agg(*totals("line_count", "cents"))
     days = materialize(days, "product-days")
 
     life = Window.partitionBy("product_id")
     timeline = life.orderBy("sale_date")
-    during = F.col("traffic_before") - F.lag("traffic_through").over(timeline)
+    next_sale = F.lead("sale_date").over(timeline)
+    pause = F.lead("traffic_before").over(timeline) - F.col("traffic_through")
     on_sale = F.max("traffic_through").over(life) - F.min("traffic_before").over(life)
     spells = days.join(_chain_traffic(days), "sale_date").select(
         "product_id",
-        F.date_add(F.lag("sale_date").over(timeline), 1).alias("first_date"),
-        F.date_sub("sale_date", 1).alias("last_date"),
-        during.alias("during"),
-        (on_sale - during).alias("otherwise"),
+        F.date_add("sale_date", 1).alias("first_date"),
+        F.coalesce(F.date_sub(next_sale, 1), "last_trade").alias("last_date"),
+        next_sale.isNull().alias("ongoing"),
+        F.coalesce(pause, "traffic_after").alias("during"),
+        (on_sale - F.coalesce(pause, F.lit(0))).alias("otherwise"),
         F.count("*").over(life).alias("sale_days"),
         F.sum("line_count").over(life).alias("lines"),
         F.sum("cents").over(life).alias("cents"),
     )
     day_count = F.datediff("last_date", "first_date") + 1
     due = F.col("lines").cast(WHOLE_NUMBER) * F.col("during")
-    suspect = (
-        (due >= min_missed_lines * F.col("otherwise"))
-        & (F.col("sale_days") >= MIN_SALE_DAYS)
-        & (day_count < DORMANT_AFTER_DAYS)
+    kind = (
+        F.when(F.col("sale_days") < STEADY_SALE_DAYS, "thin_history")
+        .when(day_count >= DORMANT_AFTER_DAYS, "long_absence")
+        .otherwise("stockout")
     )
     missed_share = ratio("during", "otherwise")
-    return spells.where(suspect).select(
+    return spells.where(due >= min_missed_lines * F.col("otherwise")).select(
         "product_id",
         "first_date",
         "last_date",
         day_count.alias("day_count"),
         (F.col("lines") * missed_share).alias("missed_lines"),
         (amount("cents") * missed_share).alias("missed_revenue"),
+        "ongoing",
+        kind.alias("kind"),
     )
 
 
-def stockout_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_suspects(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """Find spells in which a steady seller did not sell at all, and the revenue they cost."""
-    return silent_spells(*read_tables(spark, data_dir, ORDERS, ITEMS))
+    return silent_spells(*read_tables(spark, data_dir, ORDERS, ITEMS), report_date=report_date)
 
 
 def _chain_traffic(days: DataFrame) -> DataFrame:
-    """The chain's lines before and through each day. With a row per day, one task adds them up."""
-    through = F.sum("line_count").over(Window.orderBy("sale_date"))
+    """The chain's lines before, through and after each day, added up over one row per day."""
+    calendar = Window.orderBy("sale_date")
+    always = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    through = F.sum("line_count").over(calendar)
     chain = days.groupBy("sale_date").agg(*totals("line_count"))
     return chain.select(
         "sale_date",
         (through - F.col("line_count")).alias("traffic_before"),
         through.alias("traffic_through"),
+        (F.sum("line_count").over(always) - through).alias("traffic_after"),
+        F.max("sale_date").over(always).alias("last_trade"),
     )

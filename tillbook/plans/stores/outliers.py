@@ -35,7 +35,8 @@ def calendar_outliers(
     sums = Moments.of(cents, lambda term: F.sum(term).over(before))
     # Days without a row add nothing to the sums and still count.
     every_day = Moments(F.lit(history_days), sums.total, sums.squares)
-    days = fill_trading_days(dated_store_days(orders, items), history_days)
+    days = fill_trading_days(dated_store_days(orders, items))
+    days = days.where(F.col("quiet_days") <= history_days)
     direction = (
         F.when(history().is_above(cents, deviations), "high")
         .when(history().is_below(cents, deviations), "low")

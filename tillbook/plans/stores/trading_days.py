@@ -13,18 +13,26 @@ def dated_store_days(orders: DataFrame, items: DataFrame) -> DataFrame:
     return materialize(daily_store_totals(placed, items), "store-days")
 
 
-def fill_trading_days(days: DataFrame, quiet_days: int) -> DataFrame:
-    """Each store's ``cents`` on every day the chain traded, up to ``quiet_days`` after a sale.
+def fill_trading_days(days: DataFrame) -> DataFrame:
+    """Each store's ``cents`` on every day that the chain traded, from the store's first sale on.
 
     A day on which the store sold nothing has 0, so closures and outages become visible.
+    ``quiet_days`` counts the calendar days since its last sale.
     """
-    next_sale = F.lead("sale_date").over(Window.partitionBy("store_id").orderBy("sale_date"))
-    last_quiet_day = F.least(F.date_add("sale_date", quiet_days), F.date_sub(next_sale, 1))
-    filled = days.withColumn("until", last_quiet_day).select(
-        "store_id",
-        "cents",
-        F.posexplode(F.sequence("sale_date", "until")).alias("days_since_sale", "sale_date"),
+    in_order = Window.orderBy("sale_date")
+    calendar = days.select("sale_date").distinct()
+    calendar = calendar.withColumns(
+        {"day_no": F.row_number().over(in_order), "day_count": F.count("*").over(Window.orderBy())}
+    )
+    next_sale = F.lead("day_no").over(in_order.partitionBy("store_id"))
+    filled = (
+        days.join(calendar, "sale_date")
+        .withColumn("until", F.coalesce(next_sale - 1, "day_count"))
+        .withColumn("day_no", F.explode(F.sequence("day_no", "until")))
+        .withColumnRenamed("sale_date", "last_sale")
+    )
+    quiet_days = F.datediff("sale_date", "last_sale")
+    cents = F.coalesce(F.when(quiet_days == 0, F.col("cents")), F.lit(0))
+    return filled.join(calendar, "day_no").select(
+        *STORE_DAY, cents.alias("cents"), quiet_days.alias("quiet_days")
     )
-    cents = F.coalesce(F.when(F.col("days_since_sale") == 0, F.col("cents")), F.lit(0))
-    trading_days = days.select("sale_date").distinct()
-    return filled.join(trading_days, "sale_date").select(*STORE_DAY, cents.alias("cents"))

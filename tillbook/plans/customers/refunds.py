@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount, sum_or_zero
-from tillbook.operators.sales import line_sales
+from tillbook.operators.joins import with_key_in
+from tillbook.operators.sales import line_sales, orders_with_lines
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, read_tables
 
@@ -15,34 +16,48 @@ def match_refunds(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each day on which a known customer returned a product, beside their last purchase of it.
 
     A return is a line with a negative quantity. Its ``status`` is never_bought without a
-    purchase up to that day, more_than_bought if the units returned by then exceed those bought,
-    and otherwise covered. Only the histories that have a return are sorted, a row per day each.
+    purchase up to that day, more_than_bought if it exceeds the units that the customer still
+    holds, and otherwise covered. A holding never falls below zero, so an uncovered return is not
+    held against later ones. Only the histories that have a return are sorted, a row per day each.
     """
     known = orders.dropna(subset=["customer_id", "order_date"])
-    is_return = F.col("quantity") < 0
-    returns = line_sales(known, items.where(is_return), ["customer_id"])
-    concerned = materialize(returns.select(_HOLDING).distinct(), "returns")
-    sales = line_sales(known, items, ["customer_id", "order_date"])
-    units = F.col("units")
+    is_return = (F.col("quantity") < 0).alias("is_return")
+    returns = items.where(is_return).select("order_id", "product_id").dropna().distinct()
+    returns = materialize(returns, "returns")
+    buyers = orders_with_lines(known, returns).select("order_id", "customer_id").distinct()
+    concerned = materialize(returns.join(buyers, "order_id").select(_HOLDING).distinct(), "held")
+    sales = line_sales(
+        with_key_in(known, concerned, ["customer_id"]),
+        with_key_in(items, concerned, ["product_id"]),
+        ["customer_id", "order_date"],
+        ["product_id", is_return],
+    )
+    returned = F.col("is_return")
     days = (
         sales.join(concerned, _HOLDING, "left_semi")
         .groupBy(*_HOLDING, F.col("order_date").alias("return_date"))
         .agg(
-            sum_or_zero(F.when(units > 0, units)).alias("bought_units"),
-            sum_or_zero(F.when(units < 0, -units)).alias("returned_units"),
-            amount(F.sum(F.when(units < 0, -F.col("cents")))).alias("refund"),
+            sum_or_zero(F.when(~returned, F.col("units"))).alias("bought_units"),
+            sum_or_zero(F.when(returned, -F.col("units"))).alias("returned_units"),
+            amount(F.sum(F.when(returned, -F.col("cents")))).alias("refund"),
         )
     )
     so_far = Window.partitionBy(_HOLDING).orderBy("return_date")
     bought_on = F.max(F.when(F.col("bought_units") > 0, F.col("return_date"))).over(so_far)
-    kept = F.sum(F.col("bought_units") - F.col("returned_units")).over(so_far)
+    balance = F.sum(F.col("bought_units") - F.col("returned_units")).over(so_far)
+    # The holding runs out exactly when the balance of all units falls to a new low below zero.
+    lowest = F.min("balance").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     status = (
         F.when(bought_on.isNull(), "never_bought")
-        .when(kept < 0, "more_than_bought")
+        .when(F.col("balance") < F.least(lowest, F.lit(0)), "more_than_bought")
         .otherwise("covered")
     )
-    matched = days.withColumns({"last_purchase_date": bought_on, "status": status})
-    return matched.where(F.col("returned_units") > 0).drop("bought_units")
+    return (
+        days.withColumn("balance", balance)
+        .withColumns({"last_purchase_date": bought_on, "status": status})
+        .where(F.col("returned_units") > 0)
+        .drop("bought_units", "balance")
+    )
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,5 +15,7 @@ WITH prices AS (
         OR list_price IS DISTINCT FROM lag(list_price) OVER timeline
 )
 SELECT *,
-    lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST) AS valid_to
+    CASE WHEN product_id IN (SELECT product_id FROM prices WHERE valid_from IS NOT NULL)
+        THEN lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
+        ELSE (SELECT min(valid_from) FROM prices) END AS valid_to
 FROM changes

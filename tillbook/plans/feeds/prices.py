@@ -14,7 +14,8 @@ def price_periods(products: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per product and period with one list price, null being a price like any other.
 
     A price holds from the day it was delivered, the day's last one winning, to the day before
-    ``valid_to``. The loaded price has no ``valid_from``, and the current one no ``valid_to``.
+    ``valid_to``. The loaded price has no ``valid_from``, and the current one no ``valid_to``. A
+    product that the new edition lacks is retired: its price ends when that edition first arrived.
     """
     last_price = F.max(F.struct(*ARRIVAL, "list_price"))["list_price"]
     days = delivered.groupBy("product_id", F.to_date("received_at").alias("valid_from")).agg(
@@ -23,11 +24,14 @@ def price_periods(products: DataFrame, delivered: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("product_id").orderBy("valid_from")
     # Packed in a struct, a null price differs from having no earlier row.
     price = F.struct("list_price")
+    edition_day = F.lit(delivered.agg(F.min(F.to_date("received_at"))).first()[0])
+    retired = F.count("valid_from").over(Window.partitionBy("product_id")) == 0
     return (
         stack([products.select("product_id", "list_price"), days])
         .withColumn("repeated", F.lag(price).over(timeline).eqNullSafe(price))
+        .withColumn("valid_to", F.when(retired, edition_day))
         .where(~F.col("repeated"))
-        .withColumn("valid_to", F.lead("valid_from").over(timeline))
+        .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(timeline), "valid_to"))
         .drop("repeated")
     )
 

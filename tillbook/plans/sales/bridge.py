@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import WHOLE_NUMBER, amount, divide_half_up, sum_or_zero
 from tillbook.functions.periods import month_label, month_number
+from tillbook.operators.joins import stack
 from tillbook.operators.sales import line_sales, sale_month, totals, with_category
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
 
 
 def bridge_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """For each month in which a category sold, the steps from the month before to its revenue.
+    """For each month of a category, the steps from the month before to its revenue.
 
     A product that sold in both months has a ``volume_effect``, its change in units at the old
     average price, and a ``price_effect``, which is the rest. One that sold in only one of them
     is gained or lost. Previous revenue plus both effects and the gain, less the loss, is exactly
-    the month's revenue.
+    the month's revenue. The month after a selling month has a row even if all was lost in it,
+    provided that the chain traded then or the category sells again.
     """
     dated = orders.dropna(subset="order_date")
     sales = line_sales(dated, items.dropna(subset=["quantity", "unit_price"]), [sale_month()])
@@ -41,7 +44,7 @@ def bridge_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) ->
         )
     )
     previous = F.coalesce(_month_before("cents", "category"), F.lit(0))
-    return groups.select(
+    return _with_empty_months(materialize(groups, "category-months")).select(
         "category",
         month_label("month").alias("sale_month"),
         amount(previous).alias("previous_revenue"),
@@ -58,6 +61,18 @@ def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge_revenue(*read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS))
 
 
+def _with_empty_months(groups: DataFrame) -> DataFrame:
+    next_sale = F.lead("month").over(Window.partitionBy("category").orderBy("month"))
+    traded = groups.select("month", F.lit(True).alias("traded")).distinct()
+    empty = (
+        groups.withColumn("next_sale", next_sale)
+        .select("category", F.add_months("month", 1).alias("month"), "next_sale")
+        .join(traded, "month", "left")
+        .where(F.coalesce(F.col("next_sale") > F.col("month"), "traded"))
+    )
+    return stack([groups, empty.select("category", "month")]).fillna(0)
+
+
 def _month_before(value: str, key: str) -> Column:
     timeline = Window.partitionBy(key).orderBy(month_number("month"))
     return F.sum(value).over(timeline.rangeBetween(-1, -1))

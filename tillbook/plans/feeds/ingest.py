@@ -8,8 +8,17 @@ stays. ``screening`` finds what that leniency would hide.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.csv_files import has_csv, read_csv
+from tillbook.session import tuned
+from tillbook.sources.csv_files import (
+    csv_path,
+    has_csv,
+    has_line_breaks,
+    land_lines,
+    raw_lines,
+    read_csv,
+)
 from tillbook.sources.csv_lines import check_headers, parse_lines
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, Layout, read_landed_lines
 
 
@@ -21,9 +30,14 @@ def read_delivered(
     The delivery is ``FEED.csv`` if the folder has it, and otherwise the files whose lines were
     landed in ``FEED_csv.parquet``. With ``check_header``, a wrong header is an error.
     """
-    if has_csv(spark, data_dir, layout):
+    path = csv_path(data_dir, layout)
+    if not has_csv(spark, data_dir, layout):
+        lines = read_landed_lines(spark, data_dir, layout)
+    elif has_line_breaks(spark, path):
         return read_csv(spark, data_dir, layout, check_header)
-    lines = read_landed_lines(spark, data_dir, layout)
+    else:
+        text = tuned(spark).read.text(path, recursiveFileLookup=True)
+        lines = land_lines(raw_lines(text, layout), scratch_folder(spark, "landing"))
     if check_header:
         wrong = check_headers(lines, layout).where(F.col("status") != "ok").first()
         if wrong:

@@ -7,13 +7,15 @@ from datetime import date
 
 import pytest
 
-from tests.support.build import deliver, frame, landed
+from tests.support.build import deliver, frame, landed, order
 from tests.support.compare import in_order, rows
 from tillbook.plans.feeds.ingest import read_delivered
 from tillbook.plans.feeds.screening import csv_quarantine
+from tillbook.session import temporary_settings
 from tillbook.sources.csv_files import read_csv, write_csv
 from tillbook.sources.csv_lines import field_count, parse_lines
 from tillbook.sources.tables import LANDING_SCHEMA, ORDERS, PRODUCTS, read_table
+from tillbook.streaming.loading import start_loading
 
 HEADER = ",".join(ORDERS.columns)
 SWAPPED = "order_id,store_id,customer_id,order_date,payment_method"
@@ -50,6 +52,31 @@ def test_damaged_fields_become_null_and_rows_stay(spark, delivery):
     assert rows(read_delivered(spark, folder, ORDERS)) == in_order(DAMAGED.values())
 
 
+def test_only_the_physical_first_line_is_skipped_in_batches_and_streams(spark, delivery, tmp_path):
+    folder = delivery(["", "1,2", "\t", HEADER, *["7,8"] * 5000])
+    expected = [(None, None), (None, None), (1, 2), *[(7, 8)] * 5000]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert rows(read_delivered(spark, folder, ORDERS), "order_id", "customer_id") == expected
+        start_loading(spark, folder, ORDERS, f"{tmp_path}/loaded").awaitTermination()
+    assert rows(spark.read.parquet(f"{tmp_path}/loaded"), "order_id", "customer_id") == expected
+
+
+def test_an_export_without_line_breaks_can_be_split(spark, tmp_path):
+    orders = frame(spark, ORDERS.schema, map(order, range(1000))).coalesce(1)
+    write_csv(orders, str(tmp_path), ORDERS)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        tasks = rows(read_csv(spark, str(tmp_path), ORDERS).selectExpr("spark_partition_id()"))
+    assert len(tasks) == 1000 and len(set(tasks)) > 5
+
+
+def test_an_export_with_line_breaks_is_a_valid_delivery(spark, tmp_path):
+    products = [(1, "two\nlines", "Audio", 9.0)]
+    write_csv(frame(spark, PRODUCTS.schema, products), str(tmp_path), PRODUCTS)
+    assert rows(read_delivered(spark, str(tmp_path), PRODUCTS)) == products
+    start_loading(spark, str(tmp_path), PRODUCTS, f"{tmp_path}/loaded").awaitTermination()
+    assert rows(spark.read.parquet(f"{tmp_path}/loaded"), *PRODUCTS.columns) == products
+
+
 def test_swapped_columns_load_by_position_unless_headers_are_checked(spark, delivery):
     folder = delivery([SWAPPED, "1,30,7,2024-01-01,wire"])
     assert rows(read_delivered(spark, folder, ORDERS), "customer_id", "store_id") == [(30, 7)]

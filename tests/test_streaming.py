@@ -3,36 +3,40 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support.build import deliver, line, order, sales
-from tests.support.compare import assert_matches_statement, fetch, rows
+from tests.support.build import deliver, frame, line, many, order, sales
+from tests.support.compare import assert_matches_statement, data_files, fetch, rows
 from tillbook.catalog import QUERIES
-from tillbook.session import temporary_settings
-from tillbook.sources.parquet import publish_all
 from tillbook.sources.stored_table import StoredTable
-from tillbook.sources.tables import ITEMS, ORDERS
-from tillbook.streaming import intake
-from tillbook.streaming.alerts import order_arrivals, stream_unmatched_lines, unmatched_lines
+from tillbook.sources.tables import ITEMS
+from tillbook.streaming.alerts import order_arrivals, stream_unmatched_lines
+from tillbook.streaming.batch_log import BatchLog, near_ids_of
 from tillbook.streaming.loading import stream_ingest_order_items, stream_order_upsert
 from tillbook.streaming.matching import match_in_time
-from tillbook.streaming.outliers import stream_store_sales_outliers
-from tillbook.streaming.runner import start_appending, table_stream
 
+MATCHED_STREAMS = ["stream_store_sales_outliers", "stream_unmatched_lines"]
+# The streams whose last act is to append to a log; that of the others is an upsert.
+APPENDING = ["stream_order_upsert", "stream_unmatched_lines"]
 
-def run_until_stopped(monkeypatch, run, batch: int, stored: bool) -> None:
-    """Stop a stream just before or just after it stores a batch, which Spark then offers again."""
-    upsert = StoredTable.upsert
 
-    def stopping(table, changes, combine=None, batch_id=None):
-        if batch_id != batch or stored:
-            upsert(table, changes, combine, batch_id)
-        if batch_id == batch:
-            raise InterruptedError
+def run_until_stopped(monkeypatch, name: str, run, batch: int, stored: bool) -> None:
+    """Stop a stream just before or just after it stores a batch, which Spark then offers again."""
+    owner, method = (BatchLog, "append") if name in APPENDING else (StoredTable, "upsert")
+    store = getattr(owner, method)
+
+    def stopping(table, *arguments, **options):
+        if options.get("batch_id", arguments[-1]) != batch or table.path.endswith(".orders"):
+            return store(table, *arguments, **options)
+        if stored:
+            store(table, *arguments, **options)
+        raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "upsert", stopping)
+        patch.setattr(owner, method, stopping)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             run()
 
@@ -58,8 +62,8 @@ def test_rows_in_any_order_with_stops(
     folder = deliver(tmp_path / "in", **tables, **{streamed: arriving[::2]})
     run()
     deliver(tmp_path / "in", **{streamed: arriving[1::2]})
-    run_until_stopped(monkeypatch, run, batch=1, stored=False)
-    run_until_stopped(monkeypatch, run, batch=1, stored=True)
+    run_until_stopped(monkeypatch, name, run, batch=1, stored=False)
+    run_until_stopped(monkeypatch, name, run, batch=1, stored=True)
     assert_matches_statement(run(), folder, name)
 
 
@@ -77,37 +81,29 @@ def arrive(awkward_dir, tmp_path):
     return deliver_rows
 
 
+@pytest.mark.parametrize("name", MATCHED_STREAMS)
 def test_matched_streams_resume_after_stops_and_take_up_later_files(
-    spark, arrive, tmp_path, monkeypatch
+    spark, arrive, tmp_path, monkeypatch, name
 ):
     def run():
-        return stream_store_sales_outliers(spark, folder, str(tmp_path / "out"))
+        return QUERIES[name](spark, folder, str(tmp_path / "out"))
 
     folder = arrive("received_at < '2024-04-01'")
-    run_until_stopped(monkeypatch, run, batch=0, stored=False)
+    run_until_stopped(monkeypatch, name, run, batch=0, stored=False)
     arrive("received_at >= '2024-04-01' AND received_at < '2024-04-03'")
-    run_until_stopped(monkeypatch, run, batch=1, stored=True)
+    run_until_stopped(monkeypatch, name, run, batch=1, stored=True)
     arrive("received_at >= '2024-04-03'")
-    assert_matches_statement(run(), folder, "stream_store_sales_outliers")
+    assert_matches_statement(run(), folder, name)
 
 
-def test_an_intake_that_stops_after_writing_hands_nothing_on_twice(
-    spark, arrive, tmp_path, monkeypatch
-):
-    def run():
-        return stream_unmatched_lines(spark, folder, str(tmp_path / "out"))
-
-    def write_and_stop(*arguments):
-        publish_all(*arguments)
-        raise InterruptedError
-
-    folder = arrive("received_at < '2024-04-01'")
-    with monkeypatch.context() as patch:
-        patch.setattr(intake, "publish_all", write_and_stop)
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            run()
-    arrive("received_at >= '2024-04-01'")
-    assert_matches_statement(run(), folder, "stream_unmatched_lines")
+@pytest.mark.parametrize("name", MATCHED_STREAMS)
+def test_a_backlog_with_late_files_is_worked_off_in_bounded_batches(spark, arrive, tmp_path, name):
+    arrive("month(received_at) > 6")
+    arrive("month(received_at) <= 6 AND day(received_at) > 3", "month(received_at) < 4")
+    folder = arrive("month(received_at) <= 6 AND day(received_at) <= 3", "quarter(received_at) = 2")
+    result = QUERIES[name](spark, folder, str(tmp_path / "out"), batch_bytes=1)
+    assert_matches_statement(result, folder, name)
+    assert len(list(tmp_path.glob("out/live/*.checkpoint/commits/[0-9]"))) == 3
 
 
 def test_lines_and_orders_meet_when_either_stream_lags(spark, arrive, tmp_path):
@@ -122,12 +118,28 @@ def test_lines_and_orders_meet_when_either_stream_lags(spark, arrive, tmp_path):
         assert_matches_statement(alerts, folder, "stream_unmatched_lines")
 
 
-def test_only_the_end_of_a_backlog_is_handed_to_the_stream_join(spark, sample_dir, tmp_path):
-    report = stream_store_sales_outliers(spark, sample_dir, str(tmp_path))
-    assert_matches_statement(report, sample_dir, "stream_store_sales_outliers")
-    handed_on = spark.read.parquet(f"{tmp_path}/live/store_sales_outliers.intake/orders/0")
-    first, last = handed_on.selectExpr("min(received_at)", "max(received_at)").first()
-    assert last - first < timedelta(days=30)
+def test_twenty_batches_leave_few_files_to_read_and_rewrite_only_current_state(spark, tmp_path):
+    def add_up(entries):
+        return entries.groupBy("key").agg(F.sum("uses").alias("uses"))
+
+    log = BatchLog(spark, str(tmp_path), "key bigint, uses bigint", F.lit(0), "key", add_up)
+    batch = many(spark, 100, key="id", uses="1L")
+    for batch_id in range(20):
+        before = data_files(tmp_path)
+        log.append(batch, batch_id)
+        assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - before) <= 200
+        assert len(log.read().inputFiles()) <= 4
+    log.append(batch, 19)
+    assert rows(log.read()) == [(key, 20) for key in range(100)]
+
+
+def test_id_ranges_cover_a_batch_and_skip_the_history_between_its_ids(spark):
+    scattered = [None, 7, 2**38 + 9, *(n << 30 for n in range(-50, 50)), 2**62]
+    ids = frame(spark, "key bigint", zip(scattered))
+    assert ids.where(near_ids_of(ids, "key")).count() == len(scattered)
+    one_late = frame(spark, "key bigint", zip([5_000, 90_000_000, 90_002_000]))
+    history = many(spark, 100_000, key="id * 1000")
+    assert history.where(near_ids_of(one_late, "key")).count() == 4
 
 
 def test_an_order_that_is_sent_every_hour_is_matched_through_a_few_arrivals(spark):
@@ -139,47 +151,36 @@ def test_an_order_that_is_sent_every_hour_is_matched_through_a_few_arrivals(spar
     arrivals = order_arrivals(orders)
     assert arrivals.count() <= 12
     too_far = [*range(32), *range(868, 932), *range(1368, 1400)]
-    assert rows(unmatched_lines(arrivals, items), "order_item_id") == list(zip(too_far))
-
-
-def test_a_hot_order_is_spread_over_lanes_and_loses_no_pair(spark):
-    lines = [line(1, line_id=n) for n in range(1000)] + [line(2)]
-    orders, items = sales(spark, [order(1), order(1), order(2)], lines)
-    pairs = match_in_time(orders, items, "inner", hot_orders=[1])
-    assert rows(pairs.groupBy("order_id").count()) == [(1, 2000), (2, 1)]
-    assert max(rows(pairs.groupBy("lane").count(), "count")) < (100,)
+    assert rows(match_in_time(arrivals, items, "left_anti"), "order_item_id") == list(zip(too_far))
 
 
-def test_a_line_waits_seven_days_for_its_order_across_restarts(spark, tmp_path):
+def test_only_an_order_within_seven_days_cancels_an_alert(spark, tmp_path):
     def alerted(orders, lines):
         folder = deliver(tmp_path / "in", store_orders=orders, order_items=lines)
-        streams = [table_stream(spark, folder, layout) for layout in (ORDERS, ITEMS)]
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-            start_appending(unmatched_lines(*streams), str(tmp_path / "alerts")).awaitTermination()
-        return rows(spark.read.parquet(str(tmp_path / "alerts")), "order_id", "reason")
+        return rows(stream_unmatched_lines(spark, folder, str(tmp_path / "out")), "order_id")
 
     start, week = datetime(2024, 3, 28), timedelta(days=7)
     lines = [line(order_id, at=start) for order_id in (1, 2, 3, 3, None)]
-    assert alerted([order(1, at=start - week)], lines) == [(None, "no_order_id")]
-
-    too_late = start + week + timedelta(microseconds=1)
-    orders = [order(2, at=start + week), order(3, at=too_late), order(4, at=start + 2 * week)]
-    assert alerted(orders, [line(4, at=start + 2 * week)]) == [
-        (None, "no_order_id"),
-        (3, "order_not_seen"),
-        (3, "order_not_seen"),
-    ]
+    assert alerted([order(1, at=start - week)], lines) == [(None,), (2,), (3,), (3,)]
+    orders = [order(2, at=start + week), order(3, at=start + week + timedelta(microseconds=1))]
+    for _ in range(2):
+        assert alerted(orders, []) == [(None,), (3,), (3,)]
 
 
 def test_csv_files_are_loaded_once_each(spark, tmp_path):
     folder = tmp_path / "order_items.csv" / "week"
     folder.mkdir(parents=True)
     header = ",".join(ITEMS.columns)
+    vast = ("c.csv", f"3,1,1,1,{10**30},0")
     # The damaged line is made up for the test.
-    for name, text in (("a.csv", "1,1,1,2,0.5025,0\nbroken"), ("b.csv", "2,1,1,3,,0")):
+    for name, text in (("a.csv", "1,1,1,2,0.5025,0\nbroken"), ("b.csv", "2,1,1,3,,0"), vast):
         (folder / name).write_text(f"{header}\n{text}\n")
         totals = stream_ingest_order_items(spark, str(tmp_path), str(tmp_path / "out"))
-    assert rows(totals) == [("week/a.csv", 2, 1, 2, 1.01), ("week/b.csv", 1, 0, 3, None)]
+    assert rows(totals) == [
+        ("week/a.csv", 2, 1, 2, 1.01),
+        ("week/b.csv", 1, 0, 3, None),
+        ("week/c.csv", 1, 1, 1, pytest.approx(1e30)),
+    ]
 
 
 def test_orders_without_an_id_are_set_aside(spark, tmp_path):

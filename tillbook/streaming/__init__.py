@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-A ``stream_*`` job works off what has arrived in a data folder and returns the stored result.
-Started again with the same output folder, it goes on where it stopped. The functions beside it
-take any streaming DataFrame, and those named ``start_*`` take any trigger.
+A ``stream_*`` job works off what has arrived in a data folder, in batches of bounded size, and
+returns the stored result. Started again with the same output folder, it goes on where it stopped.
+The functions named ``start_*`` take any streaming DataFrames and any trigger.
 
-State that a time bound limits lives in Spark's state store. State that must last for ever,
-because no row may be dropped for being late, lives in partitioned Parquet, of which a batch
-reads only the partitions that it touches.
+No row is ever dropped for being late, so there are no watermarks. What a job has to remember lives
+in sharded Parquet, of which a batch reads only the shards and ranges of ids that it touches.
 """

@@ -1,19 +1,38 @@
-"""Alerts for order lines that the reports would lose because their order does not come."""
+"""Alerts for order lines that the reports would lose because their order does not come.
 
-from collections.abc import Sequence
-from functools import partial
+A line that arrives without its order is appended to the alerts at once. If a row of the order
+proves to have been received in time, an entry that cancels the alert is appended too. An alert
+that is older than ``MATCH_WINDOW`` is final, unless a file of orders is still on its way.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import amount, line_cents
-from tillbook.functions.periods import epoch_seconds, utc_moment
-from tillbook.sources.parquet import publish
+from tillbook.functions.periods import epoch_seconds
+from tillbook.operators.joins import stack
+from tillbook.operators.sales import totals
 from tillbook.sources.scratch import output_folder
-from tillbook.sources.tables import ITEMS, ORDERS, read_tables
-from tillbook.streaming.intake import match_arrivals
-from tillbook.streaming.matching import MATCH_WINDOW, match_in_time
-from tillbook.streaming.runner import start_appending
+from tillbook.sources.tables import ITEMS, ORDERS
+from tillbook.streaming.batch_log import BatchLog
+from tillbook.streaming.matching import (
+    MATCH_WINDOW,
+    arrival_log,
+    earlier_partners,
+    match_in_time,
+    side_by_side,
+    sides_of,
+)
+from tillbook.streaming.runner import (
+    MAX_BATCH_BYTES,
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    start_batches,
+    table_stream,
+)
+
+_ALERT = ["order_item_id", "order_id", "received_at", "line_revenue"]
 
 
 def order_arrivals(orders: DataFrame) -> DataFrame:
@@ -28,59 +47,59 @@ def order_arrivals(orders: DataFrame) -> DataFrame:
     return stretches.select("order_id", F.explode("ends").alias("received_at"))
 
 
-def unmatched_lines(
-    orders: DataFrame, items: DataFrame, hot_orders: Sequence[int] = ()
-) -> DataFrame:
-    """An alert for each line without an order id, or whose order does not come in time.
+def alert_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The stored alerts. Each entry stands for so many equal ``lines``; negative ones cancel."""
 
-    In streams, the second kind is raised once both have passed the end of the line's window.
-    """
-    arrivals = orders.select("order_id", "received_at")
-    matches = match_in_time(arrivals, items, "left_outer", hot_orders)
-    unseen = _alerts(matches.where(F.col("order_time").isNull()))
-    return unseen.unionByName(_alerts(items.where(F.col("order_id").isNull())))
+    def still_open(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(_ALERT).agg(*totals("lines")).where(F.col("lines") != 0)
 
+    columns = "order_item_id bigint, line_revenue double, lines bigint"
+    return arrival_log(spark, f"{output_dir}/unmatched_lines", columns, still_open)
 
-def waiting_lines(orders: DataFrame, items: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Alerts for the lines that the stream still holds back, in case nothing more arrives.
 
-    Lines time out in order of arrival, so these are the unmatched ones after the last alerted.
-    The stream's own state is left alone, and it can go on later.
-    """
-    keyed = F.col("order_id").isNotNull()
-    last_alerted = alerts.where(keyed).agg(F.max("received_at").cast("string")).first()[0]
-    if last_alerted:
-        since = utc_moment(last_alerted)
-        items = items.where(F.col("received_at") > since)
-        orders = orders.where(F.col("received_at") > since - MATCH_WINDOW)
-    return _alerts(match_in_time(order_arrivals(orders), items, "left_anti"))
+def open_alerts(alerts: BatchLog) -> DataFrame:
+    """One row for each line whose order has not come in time so far, with the ``reason``."""
+    reason = F.when(F.col("order_id").isNull(), "no_order_id").otherwise("order_not_seen")
+    lines = alerts.read().withColumn("copy", F.explode(F.sequence(F.lit(1), "lines")))
+    return lines.select(*_ALERT, reason.alias("reason"))
+
+
+def start_alerts(
+    orders: DataFrame, items: DataFrame, alerts: BatchLog, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Raise alerts for each batch's unmatched lines, and cancel those that its orders match."""
+    arrivals = arrival_log(alerts.spark, f"{alerts.path}.orders", "", order_arrivals)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        headers, lines = sides_of(batch)
+        revenue, once = amount(line_cents()), F.lit(1).cast("bigint").alias("lines")
+        lines = lines.withColumn("line_revenue", revenue).select(*_ALERT, once)
+        keyed = lines.where(F.col("order_id").isNotNull())
+        arrived = arrivals.append(order_arrivals(headers), batch_id)
+        known = arrived.unionByName(earlier_partners(arrivals, keyed, batch_id))
+        settled = match_in_time(arrived, earlier_partners(alerts, arrived, batch_id), "left_semi")
+        entries = [
+            lines.where(F.col("order_id").isNull()),
+            match_in_time(known, keyed, "left_anti"),
+            settled.withColumn("lines", -F.col("lines")),
+        ]
+        alerts.append(stack(entries), batch_id)
+
+    return start_batches(side_by_side(orders, items), alerts.path, handle, trigger)
 
 
 def stream_unmatched_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Raise an alert for each streaming order line whose order does not arrive in time.
 
-    The order may come up to seven days before or after the line. A later one withdraws no alert.
+    The order may be received up to seven days before or after the line. A later one withdraws no
+    alert. Lines that are still waiting count as unmatched.
     """
-    path = f"{output_folder(spark, output_dir)}/live/unmatched_lines"
-    start = partial(start_appending, path=path)
-    match_arrivals(spark, data_dir, f"{path}.intake", _arrivals_and_lines, unmatched_lines, start)
-    orders, items = read_tables(spark, data_dir, ORDERS, ITEMS)
-    alerts = spark.read.schema(_alerts(items).schema).parquet(path)
-    return alerts.unionByName(publish(waiting_lines(orders, items, alerts), f"{path}_waiting"))
-
-
-def _arrivals_and_lines(orders: DataFrame, items: DataFrame) -> list[DataFrame]:
-    return [order_arrivals(orders), items.drop("product_id", "discount")]
-
-
-def _alerts(lines: DataFrame) -> DataFrame:
-    reason = F.when(F.col("order_id").isNull(), "no_order_id").otherwise("order_not_seen")
-    return lines.select(
-        "order_item_id",
-        "order_id",
-        "received_at",
-        amount(line_cents(lines)).alias("line_revenue"),
-        reason.alias("reason"),
-    )
+    alerts = alert_log(spark, f"{output_folder(spark, output_dir)}/live")
+    streams = (table_stream(spark, data_dir, layout, batch_bytes) for layout in (ORDERS, ITEMS))
+    start_alerts(*streams, alerts).awaitTermination()
+    return open_alerts(alerts)

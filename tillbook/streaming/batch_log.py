@@ -1,41 +1,99 @@
 """What a stream has to remember for ever, appended batch by batch."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.parquet import write_partitions
+from tillbook.sources.parquet import publish
 from tillbook.sources.storage import Location
-from tillbook.sources.stored_table import partition_values
+from tillbook.sources.stored_table import Combine, Journal, id_bucket, partition_values
+
+_MOST_RANGES = 32
 
 
 class BatchLog:
-    """Parquet rows in a folder per shard and batch. A repeated batch replaces its own folders.
+    """Parquet rows in a few runs, each with a folder per shard that is sorted by ``key``.
 
-    ``shard`` is a small whole number computed from a row, such as its month. Lookups list and
-    read only the shards that they ask about.
+    Runs merge like the digits of a binary counter: after n batches there is one for each set bit of
+    n. A lookup therefore opens at most log n runs, and a row is rewritten at most log n times. A
+    batch writes only to a run that was not in use before it, so it can be repeated after a stop.
+
+    ``shard`` is a small whole number computed from a row, such as its month. ``combine`` reduces
+    the rows of merging runs to their current state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column):
-        self._spark = spark
-        self._path = path
-        self._schema = f"{schema}, shard int, batch_id bigint"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        shard: Column,
+        key: str,
+        combine: Combine = lambda rows: rows,
+    ):
+        self.spark = spark
+        self.path = path
+        self._schema = schema
         self._shard = F.coalesce(shard, F.lit(-1)).alias("shard")
+        self._key = key
+        self._combine = combine
+        self._journal = Journal(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch's rows, and return them as stored."""
-        tagged = rows.select("*", self._shard, F.lit(batch_id).alias("batch_id"))
-        write_partitions(tagged, self._path, "shard", "batch_id", keep_others=True)
-        return self._read(f"shard=*/batch_id={batch_id}", batch_id)
+        """Record a batch's rows, and return them as stored. No batch may be left out."""
+        run = (batch_id ^ (batch_id + 1)).bit_length() - 1
+        if run:
+            rows = publish(rows, f"{self.path}/latest")
+            self._write(self._combine(self._read(range(run)).unionByName(rows)), run)
+        else:
+            self._write(rows, run)
+            rows = self._read([run])
+        self._journal.write({"batches": batch_id + 1})
+        return rows
+
+    def read(self) -> DataFrame:
+        """The combined rows of all batches."""
+        entry = self._journal.read()
+        return self._combine(self._read(_runs_after(entry["batches"] if entry else 0)))
 
     def read_around(self, rows: DataFrame, last_batch_id: int) -> DataFrame:
-        """What was recorded up to a batch, in the shards that the given rows fall in."""
-        shards = partition_values(rows.select(self._shard), "shard") if last_batch_id >= 0 else []
-        return self._read("shard={" + ",".join(map(str, shards)) + "}", last_batch_id)
-
-    def _read(self, folders: str, last_batch_id: int) -> DataFrame:
-        paths = Location(self._spark, f"{self._path}/{folders}").matches()
-        reader = self._spark.read.schema(self._schema)
-        if paths:
-            reader = reader.option("basePath", self._path)
-        entries = reader.parquet(*paths).where(F.col("batch_id") <= last_batch_id)
-        return entries.drop("shard", "batch_id")
+        """What was recorded up to this batch or the last, in the shards that the rows fall in."""
+        runs = _runs_after(last_batch_id + 1)
+        return self._read(runs, partition_values(rows.select(self._shard), "shard") if runs else [])
+
+    def _read(self, runs: Iterable[int], shards: Sequence = ("*",)) -> DataFrame:
+        pattern = f"{self.path}/run-{_any_of(runs)}/shard={_any_of(shards)}"
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*Location(self.spark, pattern).matches())
+
+    def _write(self, rows: DataFrame, run: int) -> None:
+        sharded = rows.select("*", self._shard).hint("rebalance", "shard")
+        writer = sharded.sortWithinPartitions("shard", self._key).write.partitionBy("shard")
+        writer.parquet(f"{self.path}/run-{run}", mode="overwrite")
+
+
+def near_ids_of(rows: DataFrame, key: str) -> Column:
+    """A filter that all the ids in ``rows`` pass, made of a few ranges that Parquet can skip by."""
+    spans = rows.groupBy(id_bucket(key)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    found, ranges = spans.select("low", "high").collect(), []
+    for low, high in sorted(span for span in found if span.low is not None):
+        if ranges and low <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], high)
+        else:
+            ranges.append([low, high])
+    widest_gaps = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    cuts = sorted({0, *widest_gaps[: _MOST_RANGES - 1], len(ranges)})
+
+    near = F.col(key).isNull() if (None, None) in found else F.lit(False)
+    for first, after in zip(cuts, cuts[1:]):
+        near |= F.col(key).between(ranges[first][0], ranges[after - 1][1])
+    return near
+
+
+def _runs_after(batches: int) -> list[int]:
+    return [run for run in range(batches.bit_length()) if batches >> run & 1]
+
+
+def _any_of(values: Iterable) -> str:
+    return "{" + ",".join(map(str, values)) + "}"

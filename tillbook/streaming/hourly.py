@@ -11,7 +11,7 @@ from tillbook.operators.sales import totals
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable, id_bucket
 from tillbook.sources.tables import ITEMS
-from tillbook.streaming.batch_log import BatchLog
+from tillbook.streaming.batch_log import BatchLog, near_ids_of
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updating, table_stream
 
 
@@ -30,10 +30,10 @@ def start_hourly_sales(
     range of id. If an earlier copy is read after a later one, the line moves to its hour.
     """
     schema = f"{ITEMS.schema}, counted_at timestamp_ntz"
-    log = BatchLog(table.spark, f"{table.path}.log", schema, id_bucket(ITEMS.key))
+    log = BatchLog(table.spark, f"{table.path}.log", schema, id_bucket(ITEMS.key), ITEMS.key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        logged = log.read_around(batch, batch_id - 1)
+        logged = log.read_around(batch, batch_id - 1).where(near_ids_of(batch, ITEMS.key))
         copies = with_key_in(logged, batch, [ITEMS.key])
         lines = (
             copies.select(*ITEMS.columns, F.col("received_at").alias("counted_at"))
@@ -62,7 +62,7 @@ def _bookings(moves: DataFrame) -> DataFrame:
     """Each line added to the hour it counts in now, and taken from the one it counted in."""
     signs = F.create_map(F.lit(1), F.col("received_at"), F.lit(-1), F.col("counted_at"))
     entries = moves.select("*", F.explode(signs).alias("sign", "at")).dropna(subset="at")
-    sign, cents = F.col("sign").cast("bigint"), line_cents(moves)
+    sign, cents = F.col("sign").cast("bigint"), line_cents()
     return entries.select(
         hour_start("at").alias("hour_start"),
         sign.alias("line_count"),

@@ -1,71 +1,70 @@
 """Matching a stream of orders with a stream of lines, when either may come first.
 
-Both streams must be in ``received_at`` order to within ``DISORDER``. That lets Spark forget
-a row once no partner can still arrive, so the join's state stays about a week deep.
+Every batch is joined with the logged rows that were received near its own. That is one path for
+any batch, large or small, early or late. Unlike the state of a stream join, it drops nothing
+behind a watermark, and adaptive execution splits whichever orders are hot at the time.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import epoch_seconds
-from tillbook.session import temporary_settings
+from tillbook.operators.joins import stack
+from tillbook.sources.stored_table import Combine
+from tillbook.sources.tables import ITEMS, ORDERS
+from tillbook.streaming.batch_log import BatchLog, near_ids_of
 
 MATCH_WINDOW = timedelta(hours=168)
-DISORDER = timedelta(hours=24)
 
-# Adaptive execution cannot split join state. So the lines of a hot order, one with about this
-# share of all lines, are dealt into many lanes, and its header is copied to each. A running
-# job's checkpoint depends on the number of lanes and on which orders are hot.
-HOT_SHARE = 0.01
-LANES = 64
+# Arrivals are logged, and joined, in stretches of time of this length.
+_STRETCH = 4 * MATCH_WINDOW
 
-# Watermarks start at 1970 and would drop rows with an earlier or a zero timestamp, so event
-# times run exactly 2,000 years ahead. Progress reports show the year 2024 as 4024.
-_CLOCK_LEAD = timedelta(days=730_485)
 
+def side_by_side(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Both streams as one, so that a single checkpoint covers them."""
+    sides = {ORDERS: orders, ITEMS: items}
+    return stack(rows.withColumn("side", F.lit(side.name)) for side, rows in sides.items())
 
-def match_in_time(
-    orders: DataFrame, items: DataFrame, how: str, hot_orders: Sequence[int] = ()
-) -> DataFrame:
+
+def sides_of(batch: DataFrame) -> list[DataFrame]:
+    """The orders and the lines in a batch of ``side_by_side``."""
+    sides = (ORDERS, ITEMS)
+    return [batch.where(F.col("side") == side.name).select(side.stored_columns) for side in sides]
+
+
+def arrival_log(spark: SparkSession, path: str, columns: str, combine: Combine) -> BatchLog:
+    """A log of rows that have an ``order_id``, a ``received_at`` and any further columns."""
+    schema = ", ".join(filter(None, ["order_id bigint, received_at timestamp_ntz", columns]))
+    return BatchLog(spark, path, schema, _stretch(F.col("received_at")), "order_id", combine)
+
+
+def earlier_partners(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
+    """The entries of earlier batches that could be in time for any of this batch's rows."""
+    received = F.col("received_at")
+    reach = F.explode(F.array(received - MATCH_WINDOW, received + MATCH_WINDOW))
+    logged = log.read_around(rows.select(reach.alias("received_at")), batch_id - 1)
+    return logged.where(near_ids_of(rows, "order_id") if batch_id else F.lit(False))
+
+
+def match_in_time(orders: DataFrame, lines: DataFrame, how: str) -> DataFrame:
     """Join lines to the rows of their order that were received within ``MATCH_WINDOW`` of them.
 
-    It works on streams and on tables. ``order_id`` and ``received_at`` are the line's, and
-    ``order_time`` is null for a line without a match.
+    ``order_id`` and ``received_at`` are the line's. The stretch of time is part of the join key, so
+    the rows of an order that is sent all year long meet only those of their own weeks.
     """
-    keyed = F.col("order_id").isNotNull()
-    lanes = F.when(F.col("order_id").isin(*hot_orders), LANES).otherwise(1)
-    lines = items.where(keyed).withColumns(
-        {"lane": F.pmod(F.hash(*items.columns), lanes), "line_time": _event_time()}
-    )
-    headers = orders.where(keyed).select(
-        F.col("order_id").alias("header_id"),
-        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("header_lane"),
-        _event_time().alias("order_time"),
-        *orders.drop("order_id", "received_at").columns,
+    received = F.col("received_at")
+    stretches = F.sequence(_stretch(received - MATCH_WINDOW), _stretch(received + MATCH_WINDOW))
+    headers = orders.withColumn("stretch", F.explode(stretches)).withColumnsRenamed(
+        {"order_id": "header_id", "received_at": "header_received_at"}
     )
-    line_time = F.col("line_time")
     partners = [
         F.col("order_id") == F.col("header_id"),
-        F.col("lane") == F.col("header_lane"),
-        F.col("order_time").between(line_time - MATCH_WINDOW, line_time + MATCH_WINDOW),
+        _stretch(received) == F.col("stretch"),
+        F.abs(received - F.col("header_received_at")) <= F.lit(MATCH_WINDOW),
     ]
-    delay = f"{DISORDER.total_seconds():.0f} seconds"
-    # Spark adds an interval's whole days in the session's zone, where a day can have 23 hours.
-    with temporary_settings(items.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
-        return lines.withWatermark("line_time", delay).join(
-            headers.withWatermark("order_time", delay), partners, how
-        )
-
-
-def find_hot_orders(items: DataFrame) -> list[int]:
-    """The orders with at least ``HOT_SHARE`` of a table's lines, from one pass over it."""
-    leaders = F.call_function("approx_top_k", F.col("order_id"), F.lit(round(1 / HOT_SHARE)))
-    lines, largest = items.dropna(subset="order_id").agg(F.count("*"), leaders).first()
-    return [order_id for order_id, count in largest if count >= HOT_SHARE * lines]
+    return lines.join(headers, partners, how)
 
 
-def _event_time() -> Column:
-    return F.timestamp_seconds(epoch_seconds("received_at") + int(_CLOCK_LEAD.total_seconds()))
+def _stretch(moment: Column) -> Column:
+    return F.floor(F.unix_date(F.to_date(moment)) / _STRETCH.days)

@@ -1,6 +1,5 @@
 """The store report, kept current while both orders and order lines stream in."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,61 +9,80 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.sales import line_measures, order_headers, sale_date, totals
 from tillbook.plans.reports.core import STORE_DAY, flag_store_days, store_days
 from tillbook.plans.reports.refresh import outlier_table, reported_days, revised_days
-from tillbook.session import temporary_settings
+from tillbook.session import run_together
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable
-from tillbook.streaming.intake import match_arrivals
-from tillbook.streaming.matching import match_in_time
-from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updating
+from tillbook.sources.tables import ITEMS, ORDERS
+from tillbook.streaming.matching import (
+    arrival_log,
+    earlier_partners,
+    match_in_time,
+    side_by_side,
+    sides_of,
+)
+from tillbook.streaming.runner import (
+    MAX_BATCH_BYTES,
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    start_updating,
+    table_stream,
+)
 
 
-def headers_and_takings(orders: DataFrame, items: DataFrame) -> list[DataFrame]:
-    """What arrived of each order at each moment: headers with their ``copies``, and ``cents``."""
-    headers = order_headers(orders, ["received_at", "store_id", sale_date()])
-    lines = line_measures(items, ["received_at"])
-    return [headers, lines.groupBy("order_id", "received_at").agg(*totals("cents"))]
-
-
-def timely_sales(
-    headers: DataFrame, takings: DataFrame, hot_orders: Sequence[int] = ()
-) -> DataFrame:
-    """The ``cents`` by store and day of the takings that arrived in time for their header.
-
-    The inputs have the columns of ``headers_and_takings`` and need not be added up. A stream's
-    pairs are left for its batches to add up, which spares it a state for every store day.
-    """
-    pairs = match_in_time(headers, takings, "inner", hot_orders)
-    sales = pairs.select(*STORE_DAY, (F.col("cents") * F.col("copies")).alias("cents"))
-    return sales if sales.isStreaming else store_days(sales)
+def timely_sales(headers: DataFrame, takings: DataFrame) -> DataFrame:
+    """The store, day and ``cents`` of all takings that arrived in time for a header's copies."""
+    pairs = match_in_time(headers, takings, "inner")
+    return pairs.select(*STORE_DAY, (F.col("cents") * F.col("copies")).alias("cents"))
 
 
 def start_store_outliers(
-    sales: DataFrame, table: StoredTable, trigger: Trigger = UNTIL_CAUGHT_UP
+    orders: DataFrame, items: DataFrame, table: StoredTable, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Add a stream of ``timely_sales`` to the store report, revising the later days they shift."""
+    """Add the pairs that each batch completes to the report, revising the later days they shift."""
+    header_columns = "store_id bigint, sale_date date, copies bigint"
+    header_log = arrival_log(table.spark, f"{table.path}.orders", header_columns, _add_up_headers)
+    takings_log = arrival_log(table.spark, f"{table.path}.lines", "cents bigint", _add_up_takings)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        order_rows, lines = sides_of(batch)
+        arrived = {
+            header_log: order_headers(order_rows, ["received_at", "store_id", sale_date()]),
+            takings_log: _add_up_takings(line_measures(lines, ["received_at"])),
+        }
+        appends = (partial(log.append, rows, batch_id) for log, rows in arrived.items())
+        headers, takings = run_together(table.spark, appends)
+        known = headers.unionByName(earlier_partners(header_log, takings, batch_id))
+        waiting = earlier_partners(takings_log, headers, batch_id)
+        sales = timely_sales(known, takings).unionByName(timely_sales(headers, waiting))
         if table.exists():
             report = table.read()
-            changes = revised_days(report, store_days(reported_days(report).unionByName(batch)))
+            changes = revised_days(report, store_days(reported_days(report).unionByName(sales)))
         else:
-            changes = flag_store_days(store_days(batch))
+            changes = flag_store_days(store_days(sales))
         table.upsert(changes, batch_id=batch_id)
 
-    # A batch without input finds no pairs, and old state can as well go with the next input.
-    only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with temporary_settings(table.spark, only_with_input):
-        return start_updating(sales, table, handle, trigger)
+    return start_updating(side_by_side(orders, items), table, handle, trigger)
 
 
 def stream_store_sales_outliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Match streaming orders with streaming lines and keep the store outlier flags current.
 
     An order row and a line count as a sale if they were received within seven days of each other.
     """
     table = outlier_table(spark, f"{output_folder(spark, output_dir)}/live")
-    intake_dir, start = f"{table.path}.intake", partial(start_store_outliers, table=table)
-    match_arrivals(spark, data_dir, intake_dir, headers_and_takings, timely_sales, start)
+    streams = (table_stream(spark, data_dir, layout, batch_bytes) for layout in (ORDERS, ITEMS))
+    start_store_outliers(*streams, table).awaitTermination()
     return table.read()
+
+
+def _add_up_headers(headers: DataFrame) -> DataFrame:
+    return headers.groupBy("order_id", "received_at", *STORE_DAY).agg(*totals("copies"))
+
+
+def _add_up_takings(lines: DataFrame) -> DataFrame:
+    return lines.dropna(subset="order_id").groupBy("order_id", "received_at").agg(*totals("cents"))

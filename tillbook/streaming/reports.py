@@ -1,6 +1,7 @@
 """The product and category reports, kept current while order lines stream in, however late.
 
-Each batch first picks out the orders that it needs, so a small one never shuffles that table.
+Each batch first picks out the orders that it needs, reading only the ranges of ids that they lie
+in, so a small one neither scans nor shuffles that table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from tillbook.operators.sales import (
 from tillbook.plans.reports.core import product_days, rank_product_days, ticket_columns
 from tillbook.plans.reports.publishing import TOP_PRODUCTS
 from tillbook.plans.reports.refresh import category_table
+from tillbook.sources.parquet import publish
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable, is_among, partition_values
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_table, read_tables
-from tillbook.streaming.batch_log import BatchLog
+from tillbook.streaming.batch_log import BatchLog, near_ids_of
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updating, table_stream
 
 # A customer or an order that has bought in a category in a month.
@@ -48,10 +50,12 @@ def start_top_products(
         f"{table.path}.log",
         "sale_date date, product_id bigint, units bigint, cents bigint",
         month_number("sale_date"),
+        "sale_date",
+        product_days,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sales = line_sales(orders_with_lines(orders, batch), batch, [sale_date()])
+        sales = line_sales(_orders_of(batch, orders, table), batch, [sale_date()])
         added = log.append(product_days(sales), batch_id)
         touched = is_among(F.col("sale_date"), partition_values(added, "sale_date"))
         days = product_days(log.read_around(added, batch_id).where(touched))
@@ -73,12 +77,15 @@ def start_category_tickets(
         f"{table.path}.log",
         "month date, category string, is_order int, member_id bigint, cents bigint, seen boolean",
         month_number("month"),
+        "member_id",
+        lambda members: members.where(F.col("seen").isNull()),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        headers = orders_with_lines(orders, batch)
-        months = headers.select(sale_month())
-        counted = log.read_around(months, batch_id - 1).where(F.col("seen").isNull())
+        headers = _orders_of(batch, orders, table)
+        ids = headers.select(F.explode(F.array("customer_id", "order_id")).alias("member_id"))
+        logged = log.read_around(headers.select(sale_month()), batch_id - 1)
+        counted = logged.where(F.col("seen").isNull() & near_ids_of(ids, "member_id"))
         seen = counted.select(*_MEMBER, F.lit(True).alias("seen"))
         members = join_groups(_members(headers, batch, products), seen, _MEMBER, "left")
         new = F.col("seen").isNull()
@@ -115,6 +122,13 @@ def stream_month_category_ticket(
     return table.read().drop("cents")
 
 
+def _orders_of(batch: DataFrame, orders: DataFrame, table: StoredTable) -> DataFrame:
+    """The order rows of a batch's lines, stored beside the table until the next batch."""
+    nearby = orders.where(near_ids_of(batch.dropna(subset="order_id"), "order_id"))
+    needed = orders_with_lines(nearby.select("order_id", "customer_id", "order_date"), batch)
+    return publish(needed, f"{table.path}.orders")
+
+
 def _members(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct customers and orders of each group; the orders carry the revenue."""
     both = category_sales(orders, items, products, [sale_month(), "customer_id"]).select(

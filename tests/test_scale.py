@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.build import day, frame, many
 from tests.support.compare import rows
@@ -12,8 +13,10 @@ from tillbook.operators.sales import line_sales, order_sales, sale_date, with_ca
 from tillbook.plans.quality.keys import master_accounts
 from tillbook.plans.reports import core
 from tillbook.plans.reports.publishing import STORE_OUTLIERS, TOP_PRODUCTS, build_reports
+from tillbook.plans.sales.places import sales_rollup
 from tillbook.session import temporary_settings
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, read_tables
+from tillbook.streaming.matching import match_in_time
 
 ROWS = 300_000
 A_THIRD_ALIKE = "if(id % 3 = 0, 0, id)"
@@ -84,6 +87,11 @@ def test_the_store_report_is_shuffled_once_for_its_window_and_its_sort(plans):
     assert not re.search(r"hashpartitioning\(store_id#\w+, \d+\)", plans[STORE_OUTLIERS])
 
 
+def test_the_rollup_expands_its_grains_but_not_its_distinct_counts(spark, awkward_dir, capsys):
+    sales_rollup(spark, awkward_dir).explain("formatted")
+    assert "gid#" not in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestHotKeys:
     @pytest.mark.parametrize("dated", [True, False])
@@ -105,6 +113,16 @@ class TestHotKeys:
         orders, lines = orders_with(spark, A_THIRD_ALIKE), lines_with(spark, A_THIRD_ALIKE)
         assert largest_task_share(with_key_in(orders, lines, ["order_id"]), "customer_id") < 0.1
 
+    @pytest.mark.parametrize(("how", "sent_on"), [("inner", 2), ("left_anti", 20)])
+    def test_the_streamed_lines_of_whichever_order_is_hot_are_split(self, spark, how, sent_on):
+        def received(table, on: int):
+            moment = f"make_timestamp_ntz(2024, 1, {on}, int(order_id % 24), 0, 0)"
+            return table.withColumn("received_at", F.expr(moment))
+
+        orders = received(orders_with(spark, "id"), sent_on)
+        lines = received(lines_with(spark, A_THIRD_ALIKE), 1)
+        assert largest_task_share(match_in_time(orders, lines, how), "product_id") < 0.1
+
     def test_the_accounts_of_one_address_are_split_between_tasks(self, spark):
         email = f"concat({A_THIRD_ALIKE}, '@example.com')"
         accounts = master_accounts(many(spark, ROWS, customer_id="xxhash64(id)", email=email))
@@ -122,3 +140,18 @@ class TestHotKeys:
             ("2024-01", "Audio", 100_000, 1, 1e8, 1e8)
         ]
         assert rows(core.store_outliers(orders, lines), "day_sales") == [(1e8,)]
+
+    def test_the_lines_of_an_order_with_many_dates_are_added_up_before_they_multiply(self, spark):
+        """The order's 100,000 headers name 366 dates, 125 stores and 100,000 customers."""
+        orders = orders_with(spark, A_THIRD_ALIKE).withColumns(
+            {
+                "order_date": F.expr("order_date + int(pmod(customer_id, 366))"),
+                "store_id": F.expr("pmod(customer_id, 125)"),
+            }
+        )
+        lines = lines_with(spark, A_THIRD_ALIKE, "id % 2")
+        sales = line_sales(orders, lines, ["store_id", sale_date()])
+        pairs = sales.groupBy(F.col("order_id") == 0).agg(F.count("*"), F.sum("line_count"))
+        (_, *ordinary), (_, built, counted) = rows(pairs)
+        assert ordinary == [200_000, 200_000]
+        assert built <= 2 * 366 * 125 and counted == 10**10

@@ -30,6 +30,7 @@ def frequent_sets(items: DataFrame, min_orders: int = 10) -> DataFrame:
             F.col("product_b").alias("last"),
         )
         frequent = longer.groupBy("stem", "last").count().where(F.col("count") >= min_orders)
+        frequent = materialize(frequent, "sets")
         whole_set = F.array_append("stem", F.col("last"))
         found.append(frequent.select(whole_set.alias("products"), "count"))
         stems = _gather(join_groups(longer, frequent, ["stem", "last"], "left_semi"))

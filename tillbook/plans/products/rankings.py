@@ -7,7 +7,7 @@ from tillbook.functions.money import WHOLE_NUMBER, amount, ratio
 from tillbook.functions.periods import month_label
 from tillbook.operators.joins import join_groups
 from tillbook.operators.ordering import cut_into_blocks, running_totals
-from tillbook.operators.ranking import ranks_by_value, top_ranked
+from tillbook.operators.ranking import ranks_by_value, tally, top_ranked
 from tillbook.operators.sales import line_sales, sale_date, sale_month, totals
 from tillbook.plans.reports.core import TOP_PRODUCT_COUNT, product_days
 from tillbook.sources.scratch import materialize
@@ -23,10 +23,16 @@ def rank_all_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     A day can hold the whole range, so ranks are looked up by value instead of sorting the day.
     """
     days = materialize(product_days(line_sales(orders, items, [sale_date()])), "product-days")
-    day_totals = days.groupBy("sale_date").agg(F.sum("cents").alias("day_cents"))
-    by_revenue = ranks_by_value(days, ["sale_date"], "cents", "sales_rank")
-    by_units = ranks_by_value(days, ["sale_date"], "units", "units_rank")
-    by_units = join_groups(by_units, day_totals, ["sale_date"])
+    values = days.unpivot("sale_date", ["cents", "units"], "measure", "value")
+    counts = materialize(tally(values, ["sale_date", "measure"], "value"), "tallies")
+    of_cents, of_units = (counts.where(F.col("measure") == name) for name in ("cents", "units"))
+    value, rank = F.col("value"), (F.col("higher") + 1).cast("int")
+    by_revenue = of_cents.select("sale_date", value.alias("cents"), rank.alias("sales_rank"))
+    by_units = join_groups(
+        of_units.select("sale_date", value.alias("units"), rank.alias("units_rank")),
+        of_cents.groupBy("sale_date").agg(F.sum(value * F.col("equal")).alias("day_cents")),
+        ["sale_date"],
+    )
     ranked = join_groups(days, by_revenue, ["sale_date", "cents"])
     ranked = join_groups(ranked, by_units, ["sale_date", "units"])
     return ranked.select(

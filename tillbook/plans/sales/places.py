@@ -7,6 +7,7 @@ from tillbook.functions.money import amount, ratio, sum_or_zero
 from tillbook.functions.periods import month_label
 from tillbook.functions.text import folded
 from tillbook.operators.grains import by_grains
+from tillbook.operators.joins import join_groups, stack
 from tillbook.operators.sales import (
     distinct_customers,
     distinct_orders,
@@ -15,6 +16,7 @@ from tillbook.operators.sales import (
     totals,
 )
 from tillbook.plans.reports.core import average_ticket
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import CUSTOMERS, ITEMS, ORDERS, STORES, read_tables
 
 ROLLUP_GRAINS = {
@@ -28,11 +30,31 @@ ROLLUP_GRAINS = {
 
 
 def roll_up(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
-    """Exact orders, customers, revenue and average ticket at each of ``ROLLUP_GRAINS``."""
-    sales = order_sales(orders, items).select("*", sale_month())
-    placed = sales.join(stores.select("store_id", "city"), "store_id", "left")
-    measures = [distinct_orders(), distinct_customers(), *totals("cents")]
-    return by_grains(placed, ROLLUP_GRAINS, measures).select(
+    """Exact orders, customers, revenue and average ticket at each of ``ROLLUP_GRAINS``.
+
+    Revenue and the orders that were sent once simply add up from store months. Only re-sent
+    orders and each store month's distinct customers are counted anew at every grain.
+    """
+    cell = ["store_id", "month"]
+    sales = order_sales(orders, items)
+    sales = sales.select("order_id", "customer_id", "store_id", sale_month(), "cents")
+    sales = materialize(sales, "order-sales")
+    resent = sales.groupBy("order_id").count().where(F.col("count") > 1)
+    repeats = join_groups(sales, resent, ["order_id"], "left_semi")
+
+    def at_all_grains(rows: DataFrame, *measures: Column) -> DataFrame:
+        placed = rows.join(stores.select("store_id", "city"), "store_id", "left")
+        return by_grains(placed, ROLLUP_GRAINS, measures)
+
+    cells = sales.groupBy(cell).agg(F.count("*").alias("order_count"), *totals("cents"))
+    overcounted = F.count("*") - F.count_distinct("order_id")
+    parts = [
+        at_all_grains(cells, *totals("order_count", "cents")),
+        at_all_grains(repeats, (-overcounted).alias("order_count")),
+        at_all_grains(sales.select(*cell, "customer_id").distinct(), distinct_customers()),
+    ]
+    groups = stack(parts).groupBy("grain", "city", *cell)
+    return groups.agg(*totals("order_count", "unique_customers", "cents")).select(
         "grain",
         "city",
         "store_id",

@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support.build import LOADED, day, frame, line, order, sales
+from tests.support.build import LOADED, day, frame, line, order, sales, store_series
 from tests.support.compare import rows
 from tillbook.plans.customers.refunds import match_refunds
 from tillbook.plans.feeds.prices import price_periods
 from tillbook.plans.products.availability import silent_spells
 from tillbook.plans.sales.bridge import bridge_revenue
+from tillbook.plans.stores.like_for_like import compare_years
 from tillbook.plans.stores.outliers import flags_changed_by_resends
 from tillbook.sources.tables import PRODUCTS
 
@@ -25,20 +26,38 @@ def test_a_change_in_revenue_splits_into_volume_price_gain_and_loss(spark):
     ]
 
 
+def test_a_category_that_stops_selling_shows_its_loss(spark):
+    orders = [order(n, day(on)) for n, on in enumerate([1, 32, 92])]
+    lines = [line(0, 1, 100.0), line(0, 2, 5.0), line(1, 2, 5.0), line(2, 2, 8.0)]
+    products = frame(spark, PRODUCTS.schema, [(1, "", "Audio", 1.0), (2, "", "Garden", 1.0)])
+    bridge = bridge_revenue(*sales(spark, orders, lines), products)
+    assert rows(bridge, "category", "sale_month", "gained_revenue", "lost_revenue", "revenue") == [
+        ("Audio", "2024-01", 100.0, 0.0, 100.0),
+        ("Audio", "2024-02", 0.0, 100.0, 0.0),
+        ("Garden", "2024-01", 5.0, 0.0, 5.0),
+        ("Garden", "2024-02", 0.0, 0.0, 5.0),
+        ("Garden", "2024-03", 0.0, 5.0, 0.0),
+        ("Garden", "2024-04", 8.0, 0.0, 8.0),
+    ]
+
+
 def test_a_refund_is_covered_only_by_units_that_the_customer_still_has(spark):
-    visits = [(1, 1, -1), (1, 2, 3), (1, 5, -2), (1, 6, -1), (2, 5, -1), (None, 5, -1)]
+    visits = [(1, 1, -1), (1, 2, 3), (1, 5, -2), (1, 6, -1), (1, 7, -4), (1, 8, 1), (1, 9, -1)]
+    visits += [(2, 5, -1), (None, 5, -1)]
     orders = [order(n, day(on), customer=customer) for n, (customer, on, _) in enumerate(visits)]
     lines = [line(n, quantity=quantity) for n, (*_, quantity) in enumerate(visits)]
     assert rows(match_refunds(*sales(spark, orders, lines)).drop("product_id")) == [
         (1, day(1), 1, 10.0, None, "never_bought"),
         (1, day(5), 2, 20.0, day(2), "covered"),
-        (1, day(6), 1, 10.0, day(2), "more_than_bought"),
+        (1, day(6), 1, 10.0, day(2), "covered"),
+        (1, day(7), 4, 40.0, day(2), "more_than_bought"),
+        (1, day(9), 1, 10.0, day(8), "covered"),
         (2, day(5), 1, 10.0, None, "never_bought"),
     ]
 
 
-def test_a_price_period_ends_only_when_the_price_changes(spark):
-    products = frame(spark, PRODUCTS.schema, [(1, "", "", 9.0)])
+def test_a_price_period_ends_when_the_price_changes_or_the_product_is_retired(spark):
+    products = frame(spark, PRODUCTS.schema, [(1, "", "", 9.0), (3, "", "", 4.0)])
     deliveries = [(1, 9.0, 3), (1, 7.0, 10), (1, 8.0, 10), (1, None, 17), (2, None, 3)]
     delivered = frame(
         spark,
@@ -50,6 +69,7 @@ def test_a_price_period_ends_only_when_the_price_changes(spark):
         (1, date(2025, 1, 10), date(2025, 1, 17)),
         (1, date(2025, 1, 17), None),
         (2, date(2025, 1, 3), None),
+        (3, None, date(2025, 1, 3)),
     ]
 
 
@@ -57,7 +77,30 @@ def test_a_pause_is_suspect_only_while_the_rest_of_the_chain_sells(spark):
     open_days = [n for n in range(1, 81) if not 50 <= n < 70]
     lines = [line(n, 1) for n in open_days] + [line(n, 2) for n in open_days if not 10 <= n < 40]
     spells = silent_spells(*sales(spark, [order(n, day(n)) for n in open_days], lines))
-    assert rows(spells) == [(2, day(10), day(39), 30, pytest.approx(15), pytest.approx(150))]
+    missed = pytest.approx(15), pytest.approx(150)
+    assert rows(spells) == [(2, day(10), day(39), 30, *missed, False, "stockout")]
+
+
+def test_long_ongoing_and_doubtful_spells_are_labelled_and_not_dropped(spark):
+    year = range(1, 367)
+    sale_days = {1: year, 2: [*range(1, 100), *range(220, 367)], 3: range(1, 326), 4: range(1, 6)}
+    lines = [line(n, product) for product, days in sale_days.items() for n in days]
+    spells = silent_spells(*sales(spark, [order(n, day(n)) for n in year], lines))
+    assert rows(spells, "product_id", "first_date", "day_count", "ongoing", "kind") == [
+        (2, day(100), 120, False, "long_absence"),
+        (3, day(326), 41, True, "stockout"),
+        (4, day(6), 361, True, "thin_history"),
+    ]
+
+
+def test_growth_compares_only_days_on_which_the_store_traded_a_year_before(spark):
+    series = {1: {1: 10.0, 2: 30.0, 3: None, 365: 12.505, 367: 7.0, 368: 99.0}, 2: {365: 5.0}}
+    assert rows(compare_years(*store_series(spark, series))) == [
+        (1, "2024-01", 40.0, 0, 0.0, 0.0, None),
+        (1, "2024-12", 12.51, 1, 12.51, 10.0, pytest.approx(0.251)),
+        (1, "2025-01", 106.0, 1, 7.0, 0.0, None),
+        (2, "2024-12", 5.0, 0, 0.0, 0.0, None),
+    ]
 
 
 def test_a_resent_order_raises_a_false_alarm_and_hides_the_next_peak(spark):

@@ -1,5 +1,6 @@
 """The batch job and the other commands, run the way a user runs them."""
 
+import re
 import subprocess
 import sys
 from datetime import date
@@ -8,10 +9,14 @@ from pathlib import Path
 import pytest
 
 import tillbook
-from tests.support.compare import rows
+from tests.support.compare import assert_matches_statement, rows
 from tillbook import cli
+from tillbook.plans.feeds.generate import Chain, generate_retail_dataset, write_dataset
 from tillbook.plans.reports import publishing
 from tillbook.plans.reports.job import retail_analytics_job
+from tillbook.plans.reports.workflow import generate_run_audit
+from tillbook.sources.csv_files import read_csv
+from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS
 
 # Made-up files with Windows line ends, a price finer than a cent and deliberate damage.
 FILES = {
@@ -78,6 +83,33 @@ def test_rerun_after_a_stop_leaves_only_the_new_reports(spark, raw, tmp_path, mo
     assert stored(spark, tmp_path) == REPORTS
 
 
+def test_generating_running_and_auditing_agree_with_the_workflow(spark, tmp_path, capsys):
+    raw, analytics = f"{tmp_path}/raw", f"{tmp_path}/analytics"
+    cli.parse(["generate", raw, "--orders=300", "--seed=7"])(spark)
+    cli.parse(["retail_analytics_job", raw, analytics])(spark)
+    capsys.readouterr()
+    cli.parse(["audit", analytics])(spark)
+    audit, by_steps = capsys.readouterr().out, stored(spark, tmp_path / "analytics")
+    assert all(re.search(rf"{name} *\|{len(by_steps[name])} ", audit) for name in REPORTS)
+    cli.parse(["workflow", str(tmp_path), "--orders=300", "--seed=7"])(spark)
+    assert stored(spark, tmp_path / "analytics") == by_steps
+
+
+def test_the_workflow_replaces_old_files_and_reports_its_own_lines(spark, awkward_dir, tmp_path):
+    write_dataset(spark, f"{tmp_path}/raw", Chain(seed=1, orders=50))
+    result = generate_run_audit(spark, awkward_dir, str(tmp_path))
+    for layout in (ORDERS, ITEMS, PRODUCTS):
+        table = read_csv(spark, f"{tmp_path}/raw", layout).selectExpr("*", "0 AS received_at")
+        table.write.parquet(f"{tmp_path}/{layout.name}.parquet")
+    for name in REPORTS:
+        columns = spark.read.parquet(f"{tmp_path}/analytics/{name}").columns
+        report = result.where(f"dataset = '{name}'").select(columns)
+        assert_matches_statement(report, str(tmp_path), name)
+    shown = ["order_item_id", "store_id", "category", "quantity", "unit_price"]
+    expected = rows(generate_retail_dataset(spark, awkward_dir), *shown)
+    assert rows(result.where("dataset = 'order_items'"), *shown) == expected
+
+
 def test_a_plain_query_is_stored_under_its_name(spark, awkward_dir, tmp_path):
     cli.parse(["dormant_products", awkward_dir, str(tmp_path), "--report-date=2030-01-01"])(spark)
     catalog = spark.read.parquet(f"{awkward_dir}/products.parquet")

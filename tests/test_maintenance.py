@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from tests.support.build import day, frame, landed, line, order, sales
+from tests.support.build import day, deliver, frame, landed, line, order, sales
 from tests.support.compare import data_files, rows
 from tillbook.plans.feeds import merge
+from tillbook.plans.quality.lines import current_order_lines, order_line_validation
 from tillbook.plans.reports import refresh
 from tillbook.sources.stored_table import keyed_table
 from tillbook.sources.tables import LANDING_SCHEMA, ORDERS, PRODUCTS
@@ -110,3 +111,12 @@ def test_a_retired_product_stays_and_can_come_back(spark, tmp_path):
         ]
     merge.merge_catalog(table, first)
     assert rows(table.read(), "product_id", "merge_action") == [(1, "changed"), (2, "added")]
+
+
+def test_valid_lines_and_lines_without_an_id_are_stored_too(spark, tmp_path):
+    valid, too_many, nameless = line(1), line(2, quantity=9, line_id=2), line(3, line_id=None)
+    folder = deliver(tmp_path, order_items=[valid, valid, too_many, nameless])
+    assert rows(order_line_validation(spark, folder, f"{folder}/out"), "order_id") == [(2,), (3,)]
+    assert rows(spark.read.parquet(f"{folder}/out/valid_order_lines")) == [valid, valid]
+    assert rows(current_order_lines(spark, folder, f"{folder}/out"), "order_id") == [(1,), (2,)]
+    assert rows(spark.read.parquet(f"{folder}/out/order_lines_without_id")) == [nameless]

@@ -64,6 +64,7 @@ from tillbook.plans.reports.refresh import (
     refresh_store_outliers,
     refresh_top_products,
 )
+from tillbook.plans.reports.workflow import generate_run_audit
 from tillbook.plans.sales.bridge import category_revenue_bridge
 from tillbook.plans.sales.categories import (
     category_month_growth,
@@ -76,6 +77,7 @@ from tillbook.plans.sketches.customers import (
     approx_store_customer_overlap,
 )
 from tillbook.plans.sketches.distributions import approx_best_sellers, approx_ticket_percentiles
+from tillbook.plans.stores.like_for_like import like_for_like_sales
 from tillbook.plans.stores.outliers import (
     outlier_day_drivers,
     resend_outlier_check,
@@ -98,6 +100,7 @@ SUBJECTS: dict[str, list[Query]] = {
         month_category_ticket,
         store_sales_outliers,
         audit_outputs,
+        generate_run_audit,
         report_previews,
         sales_fact_table,
         refresh_top_products,
@@ -151,6 +154,7 @@ SUBJECTS: dict[str, list[Query]] = {
         outlier_day_drivers,
         store_clipped_baseline,
         resend_outlier_check,
+        like_for_like_sales,
     ],
     "customers": [
         customer_rfm,

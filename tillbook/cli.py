@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from tillbook.catalog import QUERIES, Query
 from tillbook.plans.feeds.generate import Chain, write_dataset
 from tillbook.plans.reports.audit import audit_reports
+from tillbook.plans.reports.workflow import run_workflow
 from tillbook.session import build_session
 from tillbook.sources.parquet import publish
 
@@ -30,6 +31,8 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "help": "default: %(default)s"},
     datetime: {"type": datetime.fromisoformat, "help": "default: %(default)s"},
 }
+# The commands that take a seed and sizes instead of a data folder.
+_GENERATING = {"generate": write_dataset, "workflow": run_workflow}
 
 
 class _Parser(argparse.ArgumentParser):
@@ -45,10 +48,10 @@ def parse(arguments: Sequence[str] | None = None) -> Action:
     command = options.pop("command")
     if command == "audit":
         return lambda spark: audit_reports(spark, **options).show(truncate=False)
-    if command == "generate":
+    if command in _GENERATING:
         output_dir = options.pop("output_dir")
         try:
-            return partial(write_dataset, output_dir=output_dir, chain=Chain(**options))
+            return partial(_GENERATING[command], output_dir=output_dir, chain=Chain(**options))
         except ValueError as problem:
             parser.error(str(problem))
     return partial(_run_query, QUERIES[command], **options)
@@ -64,10 +67,11 @@ def _build_parser() -> _Parser:
     parser = _Parser(prog="tillbook", description="Retail sales reporting and analytics on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
-    generate = commands.add_parser("generate", help="Write a synthetic data set as CSV.")
-    generate.add_argument("output_dir", type=_location)
-    for field in fields(Chain):
-        _add_option(generate, field.name, field.default)
+    for name, job in _GENERATING.items():
+        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
+        command.add_argument("output_dir", type=_location)
+        for field in fields(Chain):
+            _add_option(command, field.name, field.default)
 
     audit = commands.add_parser("audit", help="Describe stored reports; fail if one is unsound.")
     audit.add_argument("output_dir", type=_location)

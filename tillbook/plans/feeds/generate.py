@@ -22,7 +22,7 @@ from tillbook.sources.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, STORES,
 
 # The values that rows are drawn from. All ranges include both ends.
 CITIES = ("Ashbourne", "Brightwater", "Coldharbour", "Dunmore", "Eastwick", "Fairhaven")
-CATEGORIES = ("Electronics", "Home", "Fashion", "Sports", "Toys")
+CATEGORIES = ("Bakeware", "Camping", "Lighting", "Pet care", "Stationery")
 PAYMENT_METHODS = ("debit", "banknote", "wallet", "wire")
 LIST_PRICE_CENTS = (1_000, 50_000)
 QUANTITY = (1, 5)
@@ -107,12 +107,21 @@ def generate_retail_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = Chain.seed
 ) -> DataFrame:
     """Write a synthetic CSV data set as large as the real one, and return its lines as stored."""
-    real = read_tables(spark, data_dir, STORES, PRODUCTS, CUSTOMERS, ORDERS)
-    sizes = run_together(spark, (table.count for table in real))
     output_dir = output_folder(spark, output_dir)
-    write_dataset(spark, output_dir, Chain(seed, *sizes))
+    write_dataset(spark, output_dir, chain_like(spark, data_dir, seed))
+    return written_lines(spark, output_dir)
+
+
+def chain_like(spark: SparkSession, data_dir: str, seed: int) -> Chain:
+    """A chain with as many stores, products, customers and orders as a data folder has rows."""
+    real = read_tables(spark, data_dir, STORES, PRODUCTS, CUSTOMERS, ORDERS)
+    return Chain(seed, *run_together(spark, (table.count for table in real)))
+
+
+def written_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines of a generated data set as read back, with their orders and products."""
     orders, items, products = (
-        read_csv(spark, output_dir, layout) for layout in (ORDERS, ITEMS, PRODUCTS)
+        read_csv(spark, folder, layout) for layout in (ORDERS, ITEMS, PRODUCTS)
     )
     lines = sales_lines(orders, items).join(products, "product_id")
     return lines.select(*ITEMS.columns, *ORDERS.columns[1:], "category", "list_price")

@@ -1,4 +1,4 @@
-"""Merging CSV deliveries into the stored orders and the stored catalog.
+"""Merging CSV deliveries into the stored orders, order lines and catalog.
 
 A merge writes only rows that differ from what is stored, so merging the same files again
 writes nothing. Each stored row says in ``merge_action`` what merging last did to it.
@@ -46,13 +46,13 @@ def start_table(table: StoredTable, rows: DataFrame, layout: Layout) -> None:
     table.replace(rows.select(*layout.columns, F.lit("unchanged").alias("merge_action")))
 
 
-def merge_orders(table: StoredTable, delivered: DataFrame) -> None:
-    """Insert new orders and replace those with other values, nulls included. None is deleted."""
-    stored = _packed(table.read_around(delivered), ORDERS, "stored")
+def merge_orders(table: StoredTable, delivered: DataFrame, layout: Layout = ORDERS) -> None:
+    """Insert new orders or order lines, and replace those with other values, nulls included."""
+    stored = _packed(table.read_around(delivered), layout, "stored")
     action = F.when(F.col("stored").isNull(), "inserted").when(
-        F.col("stored") != _values(ORDERS), "updated"
+        F.col("stored") != _values(layout), "updated"
     )
-    changes = delivered.join(stored, "order_id", "left").withColumn("merge_action", action)
+    changes = delivered.join(stored, layout.key, "left").withColumn("merge_action", action)
     table.upsert(changes.where(F.col("merge_action").isNotNull()).drop("stored"))
 
 
@@ -81,11 +81,17 @@ def merge_order_deliveries(
 
     The first run starts that table with the latest version of every loaded order.
     """
-    output_dir = output_folder(spark, output_dir)
-    table = keyed_table(spark, f"{output_dir}/merged_orders", ORDERS.key)
+    return merged_history(spark, data_dir, output_folder(spark, output_dir), ORDERS)
+
+
+def merged_history(
+    spark: SparkSession, data_dir: str, output_dir: str, layout: Layout
+) -> DataFrame:
+    """The stored table of current orders or order lines, after merging all deliveries into it."""
+    table = keyed_table(spark, f"{output_dir}/merged_{layout.feed}", layout.key)
     if not table.exists():
-        start_table(table, latest_versions(read_table(spark, data_dir, ORDERS), ORDERS), ORDERS)
-    merge_orders(table, _take_delivery(spark, data_dir, output_dir, ORDERS))
+        start_table(table, latest_versions(read_table(spark, data_dir, layout), layout), layout)
+    merge_orders(table, _take_delivery(spark, data_dir, output_dir, layout), layout)
     return table.read()
 
 

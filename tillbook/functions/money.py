@@ -13,6 +13,7 @@ REVENUE_PARTS = ("whole_cents", "nanocents")
 # A double holds every whole number up to about nine times this many cents.
 VAST_CENTS = 1e15
 _NANOCENTS = 10**9
+_FINE_PRICE = "decimal(36,20)"
 
 
 def hundredths(column: str) -> Column:
@@ -28,20 +29,19 @@ def line_cents() -> Column:
 def revenue_parts() -> list[Column]:
     """A line's revenue at any price, however fine or large, as the two ``REVENUE_PARTS``.
 
-    Both are whole numbers in doubles, whose sums are exact in any order and never overflow. The
-    second holds what is left below a cent. It also takes a vast amount, which would swallow the
-    ordinary lines if it were added to them.
+    Both are doubles, which never overflow, and which add up whole numbers exactly in any order. The
+    second holds what a price has beyond its nearest cent, and is whole up to eleven decimals. It
+    also takes a vast amount, which would swallow the ordinary lines if it were added to them.
     """
     price, quantity = F.col("unit_price"), F.col("quantity")
-    cents = quantity * F.rint(price * 100)
-    vast = F.greatest(F.abs(cents), F.abs(price)) >= VAST_CENTS
-    fine = F.rint(price * 100) / 100 != price
-    after_point = (price.cast("decimal(36,20)") % 1).cast("decimal(21,20)") * quantity * 100
-    fine_cents = (price - price % 1) * 100 * quantity + after_point.cast("bigint")
-    left_over = ((after_point % 1).cast("decimal(21,20)") * _NANOCENTS).cast("bigint")
+    nearest = F.rint(price * 100)
+    vast = F.abs(quantity * nearest) >= VAST_CENTS
+    beyond = price.cast(_FINE_PRICE) - (nearest / 100).cast(_FINE_PRICE)
+    fine = (nearest / 100 != price) & (F.abs(nearest) < VAST_CENTS)
+    left_over = (beyond.cast("decimal(20,20)") * F.expr(f"{100 * _NANOCENTS}BD")).cast("double")
     return [
-        F.when(vast, quantity * 0.0).when(fine, fine_cents).otherwise(cents).alias("whole_cents"),
-        F.when(vast, cents * _NANOCENTS).when(fine, left_over).alias("nanocents"),
+        (quantity * F.when(vast, 0.0).otherwise(nearest)).alias("whole_cents"),
+        (quantity * F.when(vast, nearest * _NANOCENTS).when(fine, left_over)).alias("nanocents"),
     ]
 
 

@@ -118,10 +118,10 @@ def grouped_sales(
 ) -> DataFrame:
     """``line_sales`` for line keys with few values, by which an order's lines are added up first.
 
-    An order then yields few rows for each version of its header, however many lines it has.
+    Each order row then meets few rows, however many lines it has, so orders need no adding up.
     """
     groups = _added_up(line_measures(items, line_keys))
-    return weigh(groups.join(order_headers(orders, order_keys), "order_id"))
+    return groups.join(orders.select("order_id", *order_keys), "order_id")
 
 
 def category_sales(

@@ -1,6 +1,6 @@
 """Writing the reports to sorted Parquet folders, and previewing them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,20 +57,21 @@ def build_reports(
     orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> dict[Report, DataFrame]:
     """All three reports. Each joins the inputs itself, added up as far as its keys allow."""
-    return {
-        TOP_PRODUCTS: core.top_products(orders, items),
-        CATEGORY_TICKETS: core.category_tickets(orders, items, products),
-        STORE_OUTLIERS: core.store_outliers(orders, items),
-    }
+    plans = _planners(orders, items, products)
+    return dict(zip(plans, run_together(orders.sparkSession, plans.values())))
 
 
 def publish_reports(
     orders: DataFrame, items: DataFrame, products: DataFrame, output_dir: str
 ) -> dict[Report, DataFrame]:
     """Replace all three report folders, and return the reports as stored."""
-    reports = build_reports(orders, items, products)
-    writes = (partial(report.publish, rows, output_dir) for report, rows in reports.items())
-    return dict(zip(reports, run_together(orders.sparkSession, writes)))
+    plans = _planners(orders, items, products)
+
+    def write(report: Report) -> DataFrame:
+        return report.publish(plans[report](), output_dir)
+
+    writes = (partial(write, report) for report in plans)
+    return dict(zip(plans, run_together(orders.sparkSession, writes)))
 
 
 def side_by_side(reports: Mapping[Report, DataFrame]) -> DataFrame:
@@ -112,3 +113,14 @@ def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
         row_no = F.row_number().over(Window.orderBy(report.order()))
         previews[report] = report.preview(rows).select(row_no.alias("row_no"), "*")
     return side_by_side(previews)
+
+
+def _planners(
+    orders: DataFrame, items: DataFrame, products: DataFrame
+) -> dict[Report, Callable[[], DataFrame]]:
+    """Planning a report can take a look at the data, which need not hold up the others."""
+    return {
+        TOP_PRODUCTS: partial(core.top_products, orders, items),
+        CATEGORY_TICKETS: partial(core.category_tickets, orders, items, products),
+        STORE_OUTLIERS: partial(core.store_outliers, orders, items),
+    }

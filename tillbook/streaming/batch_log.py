@@ -57,10 +57,18 @@ class BatchLog:
         entry = self._journal.read()
         return self._combine(self._read(_runs_after(entry["batches"] if entry else 0)))
 
-    def read_around(self, rows: DataFrame, last_batch_id: int) -> DataFrame:
-        """What was recorded up to this batch or the last, in the shards that the rows fall in."""
+    def read_around(
+        self, rows: DataFrame, last_batch_id: int, ids: DataFrame | None = None
+    ) -> DataFrame:
+        """What was recorded up to this batch or the last, in the shards that the rows fall in.
+
+        With ``ids``, only the ranges of the key that hold those are read.
+        """
         runs = _runs_after(last_batch_id + 1)
-        return self._read(runs, partition_values(rows.select(self._shard), "shard") if runs else [])
+        if not runs:
+            return self._read(runs)
+        entries = self._read(runs, partition_values(rows.select(self._shard), "shard"))
+        return entries if ids is None else entries.where(near_ids_of(ids, self._key))
 
     def _read(self, runs: Iterable[int], shards: Sequence = ("*",)) -> DataFrame:
         pattern = f"{self.path}/run-{_any_of(runs)}/shard={_any_of(shards)}"

@@ -11,7 +11,7 @@ from tillbook.operators.sales import totals
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable, id_bucket
 from tillbook.sources.tables import ITEMS
-from tillbook.streaming.batch_log import BatchLog, near_ids_of
+from tillbook.streaming.batch_log import BatchLog
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updating, table_stream
 
 
@@ -33,7 +33,7 @@ def start_hourly_sales(
     log = BatchLog(table.spark, f"{table.path}.log", schema, id_bucket(ITEMS.key), ITEMS.key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        logged = log.read_around(batch, batch_id - 1).where(near_ids_of(batch, ITEMS.key))
+        logged = log.read_around(batch, batch_id - 1, ids=batch)
         copies = with_key_in(logged, batch, [ITEMS.key])
         lines = (
             copies.select(*ITEMS.columns, F.col("received_at").alias("counted_at"))

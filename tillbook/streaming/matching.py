@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import stack
 from tillbook.sources.stored_table import Combine
 from tillbook.sources.tables import ITEMS, ORDERS
-from tillbook.streaming.batch_log import BatchLog, near_ids_of
+from tillbook.streaming.batch_log import BatchLog
 
 MATCH_WINDOW = timedelta(hours=168)
 
@@ -43,8 +43,7 @@ def earlier_partners(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame
     """The entries of earlier batches that could be in time for any of this batch's rows."""
     received = F.col("received_at")
     reach = F.explode(F.array(received - MATCH_WINDOW, received + MATCH_WINDOW))
-    logged = log.read_around(rows.select(reach.alias("received_at")), batch_id - 1)
-    return logged.where(near_ids_of(rows, "order_id") if batch_id else F.lit(False))
+    return log.read_around(rows.select(reach.alias("received_at")), batch_id - 1, ids=rows)
 
 
 def match_in_time(orders: DataFrame, lines: DataFrame, how: str) -> DataFrame:

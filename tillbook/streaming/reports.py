@@ -84,8 +84,8 @@ def start_category_tickets(
     def handle(batch: DataFrame, batch_id: int) -> None:
         headers = _orders_of(batch, orders, table)
         ids = headers.select(F.explode(F.array("customer_id", "order_id")).alias("member_id"))
-        logged = log.read_around(headers.select(sale_month()), batch_id - 1)
-        counted = logged.where(F.col("seen").isNull() & near_ids_of(ids, "member_id"))
+        logged = log.read_around(headers.select(sale_month()), batch_id - 1, ids)
+        counted = logged.where(F.col("seen").isNull())
         seen = counted.select(*_MEMBER, F.lit(True).alias("seen"))
         members = join_groups(_members(headers, batch, products), seen, _MEMBER, "left")
         new = F.col("seen").isNull()

@@ -12,7 +12,7 @@ from tillbook.llm.arrays import offsets_of
 from tillbook.llm.divide_skip import InvertedLists, merge_skip
 from tillbook.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tillbook.llm.queries import similar_documents
-from tillbook.llm.rare_shingles import shingle_profiles
+from tillbook.llm.rare_shingles import deal_into_blocks, shingle_profiles
 from tillbook.llm.tables import read_corpus_table
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
@@ -94,6 +94,17 @@ def test_shared_boilerplate_alone_makes_no_candidate(spark):
     assert rows(profiles, "n_shingles", "fingerprint") == [(86, None)] * 200
 
 
+@pytest.mark.parametrize("doc_id", [None, 7000])
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_the_blocks(spark, doc_id):
+    hot = [(doc_id, prose("hot", 40))] * 500
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(1000)] + hot)
+    blocks, parts = deal_into_blocks(docs, block_bytes=20_000)
+    assert max(Counter(rows(blocks, "block")).values()) < 2 * 1500 / parts
+    profiles = Counter(rows(shingle_profiles(docs, 5, 80, 20_000), "doc_id", "fingerprint"))
+    candidates = {key: count for (key, fingerprint), count in profiles.items() if fingerprint}
+    assert candidates == {doc_id: 500} and profiles.total() == 1500
+
+
 def test_no_rows_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import offsets_of, places_in, text_bytes, text_slices
 from tillbook.llm.tables import row_key, text_of
 from tillbook.llm.words import shingle_sets
+from tillbook.sources.scratch import materialize
 
 # The text that one task shingles at a time; a document counts some bytes more than its text.
 BLOCK_BYTES = 4 << 20
@@ -45,13 +46,7 @@ def shingle_profiles(
     that similar sets tend to share, and their ``rarest`` shingles that are not theirs alone, rarest
     first. Two sets that are similar enough have one of those in common.
     """
-    total = docs.agg(F.sum(F.octet_length(text_of()) + _DOCUMENT_BYTES)).first()[0] or 0
-    parts = max(total // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = (
-        docs.select(*row_key(), text_of())
-        .withColumn("block", F.pmod(F.hash("doc_id", "row_hash"), F.lit(parts)))
-        .repartition("block")
-    )
+    blocks, parts = deal_into_blocks(docs, block_bytes)
     totals = (
         blocks.groupBy("block")
         .applyInArrow(lambda block: _post_counts(block, width, parts), _POST)
@@ -65,6 +60,25 @@ def shingle_profiles(
     )
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's key, text and ``block`` of about ``block_bytes``, and the number of blocks.
+
+    A row lands in the same block however often it is computed. Rows that agree in both id and text
+    are spread like any others once their repeats would fill a block.
+    """
+    rows, size = docs.select(*row_key(), text_of()), F.octet_length("text") + _DOCUMENT_BYTES
+    alike = rows.groupBy("doc_id", "row_hash").agg(
+        F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated")
+    )
+    total, repeated = alike.agg(F.sum("bytes"), F.max("repeated")).fillna(0).first()
+    parts = max(total // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    if repeated > block_bytes:
+        # Only a number tells such rows apart, and only a stored one is the same at every reading.
+        rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    block = F.pmod(F.hash(*rows.drop("text").columns), F.lit(parts))
+    return rows.withColumn("block", block).drop("number").repartition("block"), parts
+
+
 def _post_counts(block: pa.Table, width: int, buckets: int) -> pa.Table:
     """The shingles of a block's documents and their counts, in one row for each bucket."""
     shingles = np.concatenate(_sets(block, width))

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, plain_words, prose
 from tests.support.build import frame
-from tests.support.compare import in_order, rows
+from tests.support.compare import assert_matches_statement, in_order, rows
 from tillbook.llm.decontamination import drop_contaminated, find_contamination
 from tillbook.llm.queries import benchmark_overlaps
 from tillbook.llm.tables import read_corpus_table
@@ -80,7 +80,9 @@ def test_either_table_may_be_empty(spark):
 def test_the_sample_is_judged_as_by_lookup(spark, sample_dir):
     docs = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     found = by_lookup(docs, rows(read_corpus_table(spark, sample_dir, "benchmark")))
-    assert rows(benchmark_overlaps(spark, sample_dir)) == [
+    overlaps = benchmark_overlaps(spark, sample_dir)
+    assert_matches_statement(overlaps, sample_dir, "benchmark_overlaps")
+    assert rows(overlaps) == [
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, ids in found
     ]

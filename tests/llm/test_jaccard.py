@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, plain_words, prose
-from tests.support.compare import in_order, rows
+from tests.support.compare import assert_matches_statement, in_order, rows
 from tillbook.llm.arrays import offsets_of
 from tillbook.llm.divide_skip import InvertedLists, merge_skip
 from tillbook.llm.jaccard import drop_near_duplicates, jaccard_groups
@@ -111,4 +111,6 @@ def test_no_rows_give_no_groups(spark):
 
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
     docs = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
-    assert rows(similar_documents(spark, sample_dir), *RESULT) == by_all_pairs(docs, 4, 85)
+    groups = similar_documents(spark, sample_dir)
+    assert rows(groups, *RESULT) == by_all_pairs(docs, 4, 85)
+    assert_matches_statement(groups, sample_dir, "similar_documents")

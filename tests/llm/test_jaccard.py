@@ -8,12 +8,14 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, plain_words, prose
 from tests.support.compare import assert_matches_statement, in_order, rows
+from tillbook.llm import jaccard
 from tillbook.llm.arrays import offsets_of
 from tillbook.llm.divide_skip import InvertedLists, merge_skip
 from tillbook.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tillbook.llm.queries import similar_documents
 from tillbook.llm.rare_shingles import deal_into_blocks, shingle_profiles
 from tillbook.llm.tables import read_corpus_table
+from tillbook.sources.scratch import materialize
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 SETS = st.lists(st.sets(st.integers(-12, 12), min_size=1).map(sorted), min_size=1, max_size=12)
@@ -78,6 +80,36 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, percent,
     assert rows(groups, *RESULT) == by_all_pairs(docs, width, percent)
 
 
+@pytest.fixture
+def visit_counts(monkeypatch) -> list[int]:
+    """How many visits to other shards each pass of a join makes."""
+    counts = []
+
+    def counting(table, purpose):
+        stored = materialize(table, purpose)
+        if purpose == "visits":
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(jaccard, "materialize", counting)
+    return counts
+
+
+def test_groups_are_exact_without_counting_links(spark, visit_counts):
+    docs = related_documents()
+    groups = jaccard_groups(documents(spark, docs), 5, 80, 700, count_links=False)
+    assert rows(groups, *RESULT[:3]) == [row[:3] for row in by_all_pairs(docs, 5, 80)]
+    assert len(visit_counts) == 2 and all(visit_counts)
+
+
+def test_a_large_group_of_near_copies_is_joined_without_visiting_every_shard(spark, visit_counts):
+    copies = [(n, edited(prose("hot", 200), n, 1 + n % 2)) for n in range(1500)]
+    groups = jaccard_groups(documents(spark, copies), shard_shingles=10_000, count_links=False)
+    assert rows(groups, "component_id") == [(0,)] * len(copies)
+    # The copies fill about 65 shards, so finding every link would take some 48,000 visits.
+    assert sum(visit_counts) < len(copies)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     def numbers(count: int) -> str:
         return " ".join(map(str, range(count + 4)))
@@ -111,6 +143,6 @@ def test_no_rows_give_no_groups(spark):
 
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
     docs = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
-    groups = similar_documents(spark, sample_dir)
-    assert rows(groups, *RESULT) == by_all_pairs(docs, 4, 85)
-    assert_matches_statement(groups, sample_dir, "similar_documents")
+    counted = similar_documents(spark, sample_dir, count_links=True)
+    assert rows(counted, *RESULT) == by_all_pairs(docs, 4, 85)
+    assert_matches_statement(similar_documents(spark, sample_dir), sample_dir, "similar_documents")

@@ -3,12 +3,16 @@
 Equal sets are first merged into one. The distinct sets that could have a partner are sorted so
 that similar ones lie together, and cut into small index shards. A set is sent as a query to the
 shards in which one of its rarest shingles is also rare, and DivideSkip finds its partners there.
+Tasks return a spanning forest of the links, never the pairs themselves.
 
-Only the smaller set of a pair searches for the other, so each link is found once. Tasks count
-the links and return a spanning forest of them, never the pairs themselves. A large group of near
-copies still takes time for each of its links, but in tasks of bounded size.
+Groups do not need the links between sets that are connected already. So each shard is first
+searched by its own sets and a few hubs, which joins most near copies of a text into one tree.
+After that, only the sets of smaller trees search for those of larger ones, and the largest group
+stays where it is. Counting every link is a choice, since it takes time for each of them.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,30 +20,49 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.divide_skip import InvertedLists
 from tillbook.llm.rare_shingles import shingle_profiles
+from tillbook.llm.shard_visits import hub_visits, upward_visits
 from tillbook.llm.tables import keep_copies
 from tillbook.llm.words import shingle_sets
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_groups
 from tillbook.operators.ordering import cut_into_blocks, totals_before
-from tillbook.session import temporary_settings
+from tillbook.session import task_count, temporary_settings
 from tillbook.sources.scratch import materialize
 
 # What a set costs a task beyond its shingles, in shingles.
 _SET_WEIGHT = 256
+_SHINGLES_PER_TASK = 1 << 22
+# A node is a running total of shingles, and stays below 2 ** 56.
+_NODE_BITS = 56
 # Profiling shuffles more than the corpus holds; those files can go once the profiles are stored.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_FOREST = "node long, root long, links long"
+_FOREST = "tree long, root long, links long"
+
+
+class _Search(NamedTuple):
+    """The ``text`` of each candidate ``row``, and the settings of a join."""
+
+    texts: DataFrame
+    width: int
+    percent: int
+    shard_shingles: int
+    count_links: bool
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, percent: int = 80, shard_shingles: int = 1 << 17
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    shard_shingles: int = 1 << 17,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group documents that are connected by links of at least ``percent`` Jaccard similarity.
 
     A document's set is its distinct shingles of ``width`` words, with A to Z in lower case; a
     shorter text is one shingle. Each input row gives ``doc_id``, ``row_hash``, ``n_shingles``,
-    ``n_links`` (the other rows that it links with), ``component_id`` (the smallest id in its
-    group) and ``is_first``, which is true for one row of each group, one with that id.
+    ``component_id`` (the smallest id in its group) and ``is_first``, which is true for one row of
+    each group, one with that id. With ``count_links`` it also gives ``n_links``, the other rows
+    that it links with; the groups are the same either way.
 
     A null or wordless text has the empty set and links with nothing. Repeated rows link with each
     other. A null id counts as the largest, and rows that only share an id are not linked by it.
@@ -52,105 +75,119 @@ def jaccard_groups(
         profiles = materialize(shingle_profiles(docs, width, percent).select("*", row), "profiles")
     candidates = profiles.where(F.col("fingerprint").isNotNull())
     sets = materialize(_sharded_sets(candidates, shard_shingles), "sets")
-    visits = materialize(_visits(sets, percent), "visits")
-    texts = candidates.select("fingerprint", "text").dropDuplicates(["fingerprint"])
-    forest = (
-        _seats(sets, visits, shard_shingles)
-        .join(texts, "fingerprint")
-        .groupBy("shard", "lane")
-        .applyInArrow(lambda seats: _search_shard(seats, width, percent), _FOREST)
-    )
-    groups = _groups(sets, materialize(forest, "forest"))
+    search = _Search(candidates.select("row", "text"), width, percent, shard_shingles, count_links)
+    join = _join_by_all_links if count_links else _join_by_needed_links
+    members = materialize(join(sets, search).drop("rarest"), "members")
 
-    own = ["doc_id", "row_hash", "n_shingles"]
+    own, links = ["doc_id", "row_hash", "n_shingles"], ["n_links"] if count_links else []
+    firsts = members.groupBy("tree").agg(F.min("first").alias("first"))
+    groups = join_groups(members.select("fingerprint", "tree", *links), firsts, ["tree"])
     grouped = join_groups(candidates, groups, ["fingerprint"]).select(
         *own,
-        "n_links",
+        *links,
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.row") == F.col("row")).alias("is_first"),
     )
-    alone = profiles.where(F.col("fingerprint").isNull())
-    return grouped.union(alone.select(*own, F.lit(0), "doc_id", F.lit(True)))
+    alone = profiles.where(F.col("fingerprint").isNull()).withColumn("n_links", F.lit(0))
+    return grouped.union(alone.select(*own, *links, "doc_id", F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The first row of each of the ``jaccard_groups``, with all its columns."""
-    return keep_copies(docs, jaccard_groups(docs, width, percent), F.col("is_first"))
+    groups = jaccard_groups(docs, width, percent, count_links=False)
+    return keep_copies(docs, groups, F.col("is_first"))
 
 
 def _sharded_sets(candidates: DataFrame, shard_shingles: int) -> DataFrame:
-    """One row per distinct set, with its ``copies``, its number as a ``node`` and its ``shard``."""
+    """One row per distinct set, with its ``copies``, its number as a ``node`` and its ``shard``.
+
+    Sets that are known to be connected share a ``tree``; at first each has its own.
+    """
     sets = candidates.groupBy("fingerprint", "n_shingles", "anchor").agg(
         F.count("*").alias("copies"),
         F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")).alias("first"),
         F.any_value("rarest").alias("rarest"),
     )
     blocks = cut_into_blocks(sets, ["anchor", "n_shingles", "fingerprint"])
-    return totals_before(blocks, node=F.col("n_shingles") + _SET_WEIGHT).withColumn(
-        "shard", F.expr(f"node div {shard_shingles}")
+    return totals_before(blocks, node=F.col("n_shingles") + _SET_WEIGHT).withColumns(
+        {"shard": F.expr(f"node div {shard_shingles}"), "tree": F.col("node")}
     )
 
 
-def _visits(sets: DataFrame, percent: int) -> DataFrame:
-    """For each set, the other shards that could hold a partner which follows it in size."""
-    directory = (
-        sets.select("shard", "n_shingles", "node", F.explode("rarest").alias("shingle"))
-        .groupBy("shingle", "shard")
-        .agg(
-            F.min("n_shingles").alias("smallest"),
-            F.max("n_shingles").alias("largest"),
-            F.max("node").alias("last_node"),
-        )
-    )
-    # A partner that is no smaller needs a larger overlap, so fewer shingles are enough to find it.
-    size = F.col("n_shingles")
-    needless = F.ceil(size * 2 * percent / (100 + percent)) - F.ceil(size * percent / 100)
-    probes = F.slice("rarest", 1, F.greatest(F.size("rarest") - needless, F.lit(0)).cast("int"))
-    return (
-        sets.withColumnRenamed("shard", "home")
-        .withColumn("shingle", F.explode(probes))
-        .join(directory, "shingle")
-        .where(F.col("shard") != F.col("home"))
-        .where(F.col("smallest") * percent <= size * 100)
-        .where("largest > n_shingles OR (largest = n_shingles AND last_node > node)")
-        .select("shard", "fingerprint", "node", "n_shingles", "copies")
-        .distinct()
-    )
+def _join_by_all_links(sets: DataFrame, search: _Search) -> DataFrame:
+    """The sets with their final ``tree`` and ``n_links``. Each link is found exactly once."""
+    visits = materialize(upward_visits(sets, F.col("shard"), search.percent), "visits")
+    forest = _forest(_seats(sets, visits, search.shard_shingles, at_home=True), search)
+    links = forest.groupBy("tree").agg(F.sum("links").alias("links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return _merged(sets.join(links, "tree", "left").withColumn("n_links", n_links), forest)
+
 
+def _join_by_needed_links(sets: DataFrame, search: _Search) -> DataFrame:
+    """The sets with their final ``tree``. A link is passed over only if it lies within a tree."""
+    visits = materialize(hub_visits(sets, search.percent), "visits")
+    forest = _forest(_seats(sets, visits, search.shard_shingles, at_home=True), search)
+    sets = materialize(_merged(sets, forest), "trees")
 
-def _seats(sets: DataFrame, visits: DataFrame, shard_shingles: int) -> DataFrame:
-    """The sets that each task gets. A much visited shard is indexed again in each of its lanes."""
+    sized = join_groups(sets, sets.groupBy("tree").count(), ["tree"])
+    larger_last = F.shiftleft(F.floor(F.log2("count")), _NODE_BITS) + F.col("tree")
+    visits = materialize(upward_visits(sized, larger_last, search.percent), "visits")
+    if visits.isEmpty():
+        return sets
+    forest = _forest(_seats(sets, visits, search.shard_shingles, at_home=False), search)
+    return _merged(sets, forest)
+
+
+def _seats(sets: DataFrame, visits: DataFrame, shard_shingles: int, at_home: bool) -> DataFrame:
+    """The sets that each task gets. A much visited shard is indexed again in each of its lanes.
+
+    With ``at_home``, the residents of every shard also search each other, in its first lane.
+    """
+    seat = ["shard", F.col("first.row").alias("row"), "tree", "n_shingles", "copies"]
+    visits = visits.join(sets.drop("shard"), "node")
     load = F.sum(F.col("n_shingles") + _SET_WEIGHT)
     lanes = visits.groupBy("shard").agg(F.ceil(load / shard_shingles).alias("lanes"))
     visitors = join_groups(visits, lanes, ["shard"]).select(
-        *visits.columns, F.pmod(F.xxhash64("node"), "lanes"), F.lit(False)
+        *seat, F.pmod(F.xxhash64("node"), "lanes"), F.lit(False)
     )
-    residents = sets.join(lanes, "shard", "left").select(
-        *visits.columns,
+    residents = sets.join(lanes, "shard", "left" if at_home else "inner").select(
+        *seat,
         F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)).alias("lane"),
         F.lit(True).alias("resident"),
     )
-    return residents.union(visitors)
+    searches = ~F.col("resident") | ((F.col("lane") == 0) & F.lit(at_home))
+    return materialize(residents.union(visitors).withColumn("searches", searches), "seats")
 
 
-def _search_shard(seats: pa.Table, width: int, percent: int) -> pa.Table:
-    """For each set that is linked in this task, its tree's ``root`` and the rows it links with."""
-    seats = seats.sort_by(
-        [("resident", "descending"), ("n_shingles", "ascending"), ("node", "ascending")]
-    )
+def _forest(seats: DataFrame, search: _Search) -> DataFrame:
+    texts, width, percent, _, count_links = search
+    shingles = seats.agg(F.sum(F.col("n_shingles") + _SET_WEIGHT)).first()[0] or 0
+    # Near copies compress so well that their shuffled bytes say little about the work in them.
+    tasks = task_count(seats.sparkSession, shingles, _SHINGLES_PER_TASK)
+    lanes = seats.join(texts, "row").repartition(tasks, "shard", "lane").groupBy("shard", "lane")
+    found = lanes.applyInArrow(lambda own: _search_shard(own, width, percent, count_links), _FOREST)
+    return materialize(found, "forest")
+
+
+def _search_shard(seats: pa.Table, width: int, percent: int, count_links: bool) -> pa.Table:
+    """For each set that is linked in this task, its tree's new ``root`` and the rows it found."""
+    seats = seats.sort_by([("resident", "descending"), ("n_shingles", "ascending")])
     sets = shingle_sets(seats["text"].combine_chunks(), width)
-    nodes, copies = seats["node"].to_numpy(), seats["copies"].to_numpy()
+    trees, copies = seats["tree"].to_numpy(), seats["copies"].to_numpy()
     sizes = seats["n_shingles"].filter(seats["resident"]).to_numpy()
     index = InvertedLists(sets[: len(sizes)])
-    roots, links = nodes.copy(), np.zeros_like(nodes)
+    roots, links = trees.copy(), np.zeros_like(trees)
 
-    # The residents search each other in the first lane only.
-    for query in range(len(sizes) if seats["lane"][0].as_py() else 0, len(sets)):
+    # Visitors go first, since a hub among them can join most residents in one search.
+    for query in np.flatnonzero(seats["searches"])[::-1]:
         size = len(sets[query])
-        equal, larger, beyond = np.searchsorted(sizes, [size, size + 1, size * 100 // percent + 1])
-        among = range(equal + np.searchsorted(nodes[equal:larger], nodes[query], "right"), beyond)
-        if not among:
+        first, end = np.searchsorted(sizes, [-(-size * percent // 100), size * 100 // percent + 1])
+        wanted = np.arange(query + 1 if query < len(sizes) else first, end)
+        if not count_links:
+            wanted = wanted[roots[wanted] != roots[query]]
+        if not len(wanted):
             continue
+        among = range(wanted[0], wanted[-1] + 1)
         needed = -(-percent * (size + sizes) // (100 + percent))
         found, overlaps = index.search(sets[query], int(needed[among.start]), among)
         partners = found[overlaps >= needed[found]]
@@ -159,22 +196,12 @@ def _search_shard(seats: pa.Table, width: int, percent: int) -> pa.Table:
             links[query] += copies[partners].sum()
             joined = np.append(roots[partners], roots[query])
             roots[np.isin(roots, joined, kind="sort")] = joined.min()
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-
-def _groups(sets: DataFrame, forest: DataFrame) -> DataFrame:
-    """For each fingerprint, the ``n_links`` of a row with it and the ``first`` row of its group."""
-    components = connected_components(forest.where("node != root").select("node", "root"))
-    members = (
-        sets.join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
-        .select(
-            "fingerprint",
-            "first",
-            F.coalesce("component", "node").alias("component"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    members = materialize(members, "members")
-    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    return join_groups(members.drop("first"), firsts, ["component"])
+    return pa.table({"tree": trees, "root": roots, "links": links}).filter(links > 0)
+
+
+def _merged(sets: DataFrame, forest: DataFrame) -> DataFrame:
+    """The sets, with one ``tree`` for all those whose trees the forest connects."""
+    components = connected_components(forest.where("tree != root").select("tree", "root"))
+    renamed = components.select(F.col("node").alias("tree"), "component")
+    merged = join_groups(sets, renamed, ["tree"], "left")
+    return merged.withColumn("tree", F.coalesce("component", "tree")).drop("component")

@@ -73,10 +73,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", *reasons)
 
 
-def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents whose sets of four-word shingles are at least 85 percent similar."""
-    groups = jaccard_groups(read_corpus_table(spark, data_dir, "documents"), width=4, percent=85)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+def similar_documents(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Group documents whose sets of four-word shingles are at least 85 percent similar.
+
+    ``count_links`` adds each document's ``n_links``, at a cost that grows with their number.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = jaccard_groups(docs, width=4, percent=85, count_links=count_links)
+    return groups.drop("row_hash", "is_first")
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

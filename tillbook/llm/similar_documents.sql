@@ -37,6 +37,5 @@ reachable (doc_id, origin) AS (
     SELECT partner, origin FROM reachable JOIN links USING (doc_id)
 )
 SELECT doc_id, n_shingles,
-    (SELECT min(origin) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(origin) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id
 FROM sizes

@@ -3,6 +3,9 @@
 In each pass, every node merges into the neighbour with the smallest hash. That shrinks the
 graph by a constant factor whatever its shape, so even a long chain needs only a logarithmic
 number of passes, and each works on fewer edges than the last.
+
+A hash only halves a star, so the first passes go by the ids themselves. They collapse cliques and
+stars of any size, which most graphs of duplicates consist of.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import join_groups
 from tillbook.sources.scratch import materialize
 
+_PASSES_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge, its component's smallest node and ``component_size``.
@@ -36,14 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``target`` of each node: the one with the smallest hash of it and its neighbours."""
-    one, other = (F.xxhash64(F.lit(seed), end) for end in ("one", "other"))
+    """The ``target`` of each node: the first of it and its neighbours in this pass's order."""
+    one, other = (
+        F.col(end) if seed < _PASSES_BY_ID else F.xxhash64(F.lit(seed), end)
+        for end in ("one", "other")
+    )
     ends = edges.select(
         F.explode(F.array("one", "other")).alias("node"),
         F.when(one < other, F.col("one")).otherwise(F.col("other")).alias("target"),
-        F.least(one, other).alias("hash"),
+        F.least(one, other).alias("place"),
     )
-    return ends.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
+    return ends.groupBy("node").agg(F.min_by("target", "place").alias("target"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -11,44 +11,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_groups
+from tillbook.sources.scratch import materialize
 
 _KEY = ["shingle", "as_smaller"]
+# A set calls the hubs of so many of its rarest shingles. Hubs only save work and decide no result.
+_HUB_SHINGLES = 8
 
 
 def upward_visits(sets: DataFrame, rank: Column, percent: int) -> DataFrame:
     """Send each set to every shard that could hold a partner of a higher ``rank``."""
-    entries = _entries(sets.withColumn("rank", rank), percent)
+    entries = _entries(sets, percent, rank.alias("rank"))
+    ranks = entries.groupBy("shingle").agg(
+        F.min("rank").alias("lowest"), F.max("rank").alias("highest")
+    )
+    contested = join_groups(entries, ranks.where("lowest < highest").drop("lowest"), ["shingle"])
+    entries = _in_roles(materialize(contested, "contested"))
     directory = _directory(entries, F.max("rank").alias("shard_rank"))
     # However many sets share the highest rank, none of them meets the directory.
-    highest = directory.groupBy(_KEY).agg(F.max("shard_rank").alias("highest"))
-    probes = join_groups(entries, highest, _KEY).where("rank < highest")
+    probes = entries.where("rank < highest")
     return _visits(probes.join(directory, _KEY).where("rank < shard_rank"), percent)
 
 
 def hub_visits(sets: DataFrame, percent: int) -> DataFrame:
-    """Send one set for each rare shingle, its hub, to the shards that list the shingle.
+    """Send a rare shingle's hub to the shards that call it, which a set does for a few shingles.
 
-    The hub has the smallest share of still rarer shingles. Among near copies it is the least
-    edited one, which most others link with. There are no more visits than directory entries.
+    The hub is the set with the smallest share of still rarer shingles. Among near copies it is the
+    least edited one, which most others link with. Sets call by their smallest hashes, so similar
+    ones call the same hubs.
     """
-    entries = _entries(sets, percent)
-    plainness = (F.size("rarest") - F.col("place")) / F.col("n_shingles")
-    hub = F.max(F.struct(plainness.alias("plainness"), "node", "home", "n_shingles"))
-    hubs = entries.groupBy(_KEY).agg(hub.alias("hub")).select(*_KEY, "hub.*")
-    return _visits(join_groups(_directory(entries), hubs, _KEY), percent)
+    plainness = ((F.size("rarest") - F.col("place")) / F.col("n_shingles")).alias("plainness")
+    last_call = F.array_max(F.slice(F.sort_array("rarest"), 1, _HUB_SHINGLES))
+    entries = _entries(sets.withColumn("last_call", last_call), percent, plainness, "last_call")
+    calls = _in_roles(entries.where("shingle <= last_call"))
+    hub = F.max(F.struct("plainness", "node", "home", "n_shingles"))
+    hubs = calls.groupBy(_KEY).agg(hub.alias("hub")).select(*_KEY, "hub.*")
+    return _visits(join_groups(_directory(calls), hubs, _KEY), percent)
 
 
-def _entries(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's rarest shingles, and once more those that count for it ``as_smaller`` of a pair."""
+def _entries(sets: DataFrame, percent: int, *extras: Column | str) -> DataFrame:
+    """Each set's rarest shingles. One that ``leads`` also counts for the smaller set of a pair."""
     size = F.col("n_shingles")
     needless = F.ceil(size * 2 * percent / (100 + percent)) - F.ceil(size * percent / 100)
-    leads = F.col("place") < F.size("rarest") - needless
-    roles = F.when(leads, F.lit([False, True])).otherwise(F.lit([False]))
-    return (
-        sets.withColumnRenamed("shard", "home")
-        .select("*", F.posexplode("rarest").alias("place", "shingle"))
-        .withColumn("as_smaller", F.explode(roles))
-    )
+    leads = (F.col("place") < F.size("rarest") - needless).alias("leads")
+    shingles = sets.select("*", F.posexplode("rarest").alias("place", "shingle"))
+    return shingles.select("node", F.col("shard").alias("home"), size, "shingle", leads, *extras)
+
+
+def _in_roles(entries: DataFrame) -> DataFrame:
+    roles = F.when(F.col("leads"), F.lit([False, True])).otherwise(F.lit([False]))
+    return entries.withColumn("as_smaller", F.explode(roles))
 
 
 def _directory(entries: DataFrame, *extras: Column) -> DataFrame:

@@ -11,10 +11,10 @@ hot keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import REVENUE_PARTS, line_cents, revenue_parts
+from tillbook.functions.money import REVENUE_PARTS, line_cents, revenue_parts, sum_or_zero
 from tillbook.functions.periods import month_start
 from tillbook.operators.joins import broadcast_if_few, join_groups, with_key_in
 from tillbook.sources.scratch import materialize
@@ -27,6 +27,9 @@ MEASURES = ("line_count", "units", "cents", *REVENUE_PARTS)
 # Pairing an order's lines with up to this many rows of it costs less than adding them up first.
 _FEW_ROWS = 8
 
+_MASK_ROW_BYTES = 64
+_MOST_MASK_BYTES = 64 * 2**20
+
 
 def sale_date() -> Column:
     """The order key for daily figures."""
@@ -43,6 +46,22 @@ def sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return items.drop("received_at").join(orders.drop("received_at"), "order_id")
 
 
+def pair_once(orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored ``sales_lines`` for several reports to share, and the orders and lines left unpaired.
+
+    Much re-sent orders are left unpaired, for each report to add up by its own keys first.
+    ``items`` is computed only once; ``orders`` should be a stored table.
+    """
+    resent = materialize(_much_resent(orders), "resent-orders")
+    if resent.isEmpty():
+        unpaired = [orders.limit(0), items.limit(0)]
+    else:
+        chosen, tables = broadcast_if_few(resent), (orders, materialize(items, "lines"))
+        unpaired = [rows.join(chosen, "order_id", "left_semi") for rows in tables]
+        orders, items = (rows.join(chosen, "order_id", "left_anti") for rows in tables)
+    return materialize(sales_lines(orders, items), "sales-lines", "zstd"), *unpaired
+
+
 def order_headers(orders: DataFrame, order_keys: Keys, *extras: Column) -> DataFrame:
     """The distinct values of ``order_id`` and the keys, with their ``copies`` and any extras."""
     known = orders.where(F.col("order_id").isNotNull())
@@ -155,6 +174,28 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.join(products.select("product_id", "category"), "product_id")
 
 
+def with_listings(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Each row once per ``category`` of its product, with the number of such catalog ``listings``.
+
+    Both are null for an unknown product. Of a row's results, all but one are marked ``repeated``.
+    The catalog is broadcast as bit masks of 64 neighbouring ids if those are small enough.
+    """
+    known = products.dropna(subset="product_id").groupBy("product_id", "category")
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy("category"))
+    catalog = known.agg(F.count("*").alias("listings")).withColumn("repeated", place > 1)
+
+    block, bit = F.shiftright("product_id", 6), F.expr("shiftleft(1L, int(product_id & 63))")
+    blocks = catalog.groupBy(block.alias("block"), "category", "listings", "repeated")
+    masks = materialize(blocks.agg(F.bit_or(bit).alias("mask")), "catalog-masks")
+    size = F.count("*") * _MASK_ROW_BYTES + sum_or_zero(F.octet_length("category"))
+    if masks.agg(size).first()[0] <= _MOST_MASK_BYTES:
+        listed = [block == F.col("block"), bit.bitwiseAND(F.col("mask")) != 0]
+        found = rows.join(F.broadcast(masks), listed, "left").drop("block", "mask")
+    else:
+        found = rows.join(materialize(catalog, "catalog"), "product_id", "left")
+    return found.fillna(False, "repeated")
+
+
 def _measures_of(rows: DataFrame) -> list[str]:
     return [name for name in MEASURES if name in rows.columns]
 

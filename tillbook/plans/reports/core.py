@@ -1,4 +1,8 @@
-"""What the three sales reports contain."""
+"""What the three sales reports contain.
+
+Each report joins the orders and lines that it is given, and also counts any ``paired`` sales
+lines, which come ``with_listings`` and which ``pair_once`` has joined for all of them.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +15,13 @@ from tillbook.operators.sales import (
     category_sales,
     distinct_customers,
     distinct_orders,
+    line_measures,
     line_sales,
     order_sales,
     sale_date,
     sale_month,
     totals,
+    weigh,
 )
 from tillbook.operators.trailing import HISTORY_LENGTH, OUTLIER_DEVIATIONS, history, with_history
 
@@ -23,19 +29,29 @@ TOP_PRODUCT_COUNT = 10
 STORE_DAY = ["store_id", "sale_date"]
 
 
-def top_products(orders: DataFrame, items: DataFrame, top: int = TOP_PRODUCT_COUNT) -> DataFrame:
+def top_products(
+    orders: DataFrame,
+    items: DataFrame,
+    top: int = TOP_PRODUCT_COUNT,
+    paired: DataFrame | None = None,
+) -> DataFrame:
     """The products with the highest revenue on each day. Ties at the cut all stay."""
-    days = line_sales(orders, at_any_price(items), [sale_date()]).groupBy("sale_date", "product_id")
+    sales = line_sales(orders, at_any_price(items), [sale_date()])
+    days = _with_paired(sales, paired, sale_date(), "product_id").groupBy("sale_date", "product_id")
     return rank_product_days(days.agg(*totals("units"), rounded_revenue()), top)
 
 
-def category_tickets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def category_tickets(
+    orders: DataFrame, items: DataFrame, products: DataFrame, paired: DataFrame | None = None
+) -> DataFrame:
     """Unique customers, orders, revenue and revenue per order, by month and category.
 
     An order counts once in every category it touches; lines of unknown products are left out.
     """
+    order_keys = [sale_month(), "customer_id"]
+    sales = category_sales(orders, at_any_price(items), products, order_keys)
     groups = (
-        category_sales(orders, at_any_price(items), products, [sale_month(), "customer_id"])
+        _with_paired(sales, paired, *order_keys, by_category=True)
         .groupBy("month", "category")
         .agg(distinct_customers(), distinct_orders(), rounded_revenue())
     )
@@ -47,9 +63,10 @@ def store_outliers(
     items: DataFrame,
     history_days: int = HISTORY_LENGTH,
     deviations: float = OUTLIER_DEVIATIONS,
+    paired: DataFrame | None = None,
 ) -> DataFrame:
     """Every store's daily sales, flagged where they lie far above its previous sale days."""
-    sales = order_sales(orders, at_any_price(items))
+    sales = _with_paired(order_sales(orders, at_any_price(items)), paired, "store_id", "order_date")
     days = sales.groupBy("store_id", sale_date()).agg(rounded_revenue())
     # Ranges of stores serve the window, and also the sort with which the report is published.
     return flag_store_days(days.repartitionByRange("store_id"), history_days, deviations)
@@ -126,3 +143,18 @@ def flag_store_days(
         amount("stddev").alias("trailing_stddev"),
         stands_out.eqNullSafe(True).alias("is_outlier"),
     )
+
+
+def _with_paired(
+    sales: DataFrame, paired: DataFrame | None, *keys: Column | str, by_category: bool = False
+) -> DataFrame:
+    """Add the paired lines: each once, or ``by_category`` once for every listing of its product."""
+    if paired is None:
+        return sales
+    lines = at_any_price(paired)
+    if by_category:
+        listed = lines.dropna(subset="listings").withColumnRenamed("listings", "copies")
+        measured = weigh(line_measures(listed, [*keys, "category", "copies"]))
+    else:
+        measured = line_measures(lines.where(~F.col("repeated")), keys)
+    return measured.unionByName(sales.select(measured.columns))

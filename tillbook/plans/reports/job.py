@@ -1,13 +1,15 @@
 """The batch job: three CSV inputs in, three Parquet reports out."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.sales import pair_once, sales_lines, with_listings
 from tillbook.plans.feeds.ingest import read_delivered
 from tillbook.plans.reports import core
 from tillbook.plans.reports.publishing import publish_reports, side_by_side
-from tillbook.session import run_together
+from tillbook.session import run_together, small_tasks
 from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.tables import ITEMS, ORDERS, PRODUCTS, Layout
 
@@ -33,17 +35,39 @@ def retail_analytics_job(
     ``explain``, the plans of the top products report are printed first. The result is every
     stored row of the three reports.
     """
+    reports, _ = run_job(spark, data_dir, output_folder(spark, output_dir), check_headers, explain)
+    return reports
+
+
+def run_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    check_headers: bool = False,
+    explain: bool = False,
+    line_columns: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The result of ``retail_analytics_job``, and every sales line that it read from the inputs.
+
+    The lines come ``with_listings``, and have the reported columns and ``line_columns``.
+    """
 
     def parse_once(layout: Layout) -> DataFrame:
         rows = read_delivered(spark, data_dir, layout, check_headers)
+        if layout is ITEMS:
+            return rows.select(*_REPORTED_COLUMNS[layout], *line_columns)
         return materialize(rows.select(_REPORTED_COLUMNS[layout]), layout.feed)
 
     parses = (partial(parse_once, layout) for layout in (ORDERS, ITEMS, PRODUCTS))
     orders, items, products = run_together(spark, parses)
+    with small_tasks(spark, orders.count()):
+        paired, orders, unpaired = pair_once(orders, with_listings(items, products))
+    items = unpaired.where("NOT repeated").select(items.columns)
     if explain:
-        core.top_products(orders, items).explain("extended")
-    stored = publish_reports(orders, items, products, output_folder(spark, output_dir))
+        core.top_products(orders, items, paired=paired).explain("extended")
+    with small_tasks(spark, paired.count()):
+        stored = publish_reports(orders, items, products, output_dir, paired)
     for report, rows in stored.items():
         print(report.name)
         report.preview(rows).show(truncate=False)
-    return side_by_side(stored)
+    return side_by_side(stored), paired.unionByName(sales_lines(orders, unpaired))

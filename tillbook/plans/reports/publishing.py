@@ -62,10 +62,14 @@ def build_reports(
 
 
 def publish_reports(
-    orders: DataFrame, items: DataFrame, products: DataFrame, output_dir: str
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    output_dir: str,
+    paired: DataFrame | None = None,
 ) -> dict[Report, DataFrame]:
     """Replace all three report folders, and return the reports as stored."""
-    plans = _planners(orders, items, products)
+    plans = _planners(orders, items, products, paired)
 
     def write(report: Report) -> DataFrame:
         return report.publish(plans[report](), output_dir)
@@ -116,11 +120,11 @@ def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planners(
-    orders: DataFrame, items: DataFrame, products: DataFrame
+    orders: DataFrame, items: DataFrame, products: DataFrame, paired: DataFrame | None = None
 ) -> dict[Report, Callable[[], DataFrame]]:
     """Planning a report can take a look at the data, which need not hold up the others."""
     return {
-        TOP_PRODUCTS: partial(core.top_products, orders, items),
-        CATEGORY_TICKETS: partial(core.category_tickets, orders, items, products),
-        STORE_OUTLIERS: partial(core.store_outliers, orders, items),
+        TOP_PRODUCTS: partial(core.top_products, orders, items, paired=paired),
+        CATEGORY_TICKETS: partial(core.category_tickets, orders, items, products, paired=paired),
+        STORE_OUTLIERS: partial(core.store_outliers, orders, items, paired=paired),
     }

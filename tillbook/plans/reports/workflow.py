@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import stack
 from tillbook.operators.sales import sale_date
-from tillbook.plans.feeds.generate import Chain, chain_like, write_dataset, written_lines
+from tillbook.plans.feeds.generate import Chain, chain_like, write_dataset
 from tillbook.plans.reports.audit import audit_reports
-from tillbook.plans.reports.job import retail_analytics_job
+from tillbook.plans.reports.job import run_job
 from tillbook.sources.scratch import output_folder
 
 _LINE_ONLY = ["order_item_id", "order_id", "customer_id", "quantity", "unit_price"]
@@ -22,9 +22,10 @@ def run_workflow(spark: SparkSession, output_dir: str, chain: Chain) -> DataFram
     """
     raw, analytics = f"{output_dir}/raw", f"{output_dir}/analytics"
     write_dataset(spark, raw, chain)
-    reports = retail_analytics_job(spark, raw, analytics).withColumnRenamed("report", "dataset")
+    reports, read_back = run_job(spark, raw, analytics, line_columns=["order_item_id"])
+    reports = reports.withColumnRenamed("report", "dataset")
     audit_reports(spark, analytics).show(truncate=False)
-    lines = written_lines(spark, raw).select(
+    lines = read_back.select(
         F.lit("order_items").alias("dataset"),
         *_LINE_ONLY,
         sale_date(),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.versions import latest_versions
+from tillbook.session import small_tasks
 from tillbook.sources.csv_lines import check_headers, parse_lines
 from tillbook.sources.parquet import publish
 from tillbook.sources.scratch import materialize, output_folder
@@ -48,12 +49,14 @@ def start_table(table: StoredTable, rows: DataFrame, layout: Layout) -> None:
 
 def merge_orders(table: StoredTable, delivered: DataFrame, layout: Layout = ORDERS) -> None:
     """Insert new orders or order lines, and replace those with other values, nulls included."""
-    stored = _packed(table.read_around(delivered), layout, "stored")
-    action = F.when(F.col("stored").isNull(), "inserted").when(
-        F.col("stored") != _values(layout), "updated"
-    )
-    changes = delivered.join(stored, layout.key, "left").withColumn("merge_action", action)
-    table.upsert(changes.where(F.col("merge_action").isNotNull()).drop("stored"))
+
+    def revise(stored: Column, offered: Column) -> Column:
+        action = F.when(stored.isNull(), "inserted").when(
+            stored.dropFields("merge_action") != offered, "updated"
+        )
+        return F.when(action.isNotNull(), offered.withField("merge_action", action))
+
+    table.upsert_differing(delivered.select(layout.columns), revise)
 
 
 def merge_catalog(table: StoredTable, edition: DataFrame) -> None:
@@ -81,7 +84,8 @@ def merge_order_deliveries(
 
     The first run starts that table with the latest version of every loaded order.
     """
-    return merged_history(spark, data_dir, output_folder(spark, output_dir), ORDERS)
+    with small_tasks(spark):
+        return merged_history(spark, data_dir, output_folder(spark, output_dir), ORDERS)
 
 
 def merged_history(

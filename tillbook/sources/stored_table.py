@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import join_groups
+from tillbook.operators.joins import join_groups, stack
+from tillbook.session import SMALL_TASK_ROWS, task_count
 from tillbook.sources.parquet import publish, write_partitions
 from tillbook.sources.storage import Location
 
 Combine = Callable[[DataFrame], DataFrame]
+Revise = Callable[[Column, Column], Column]
+
+# A change writes its partitions twice, so tight compression pays.
+_FORMAT = {"compression": "zstd"}
 
 # Stored tables depend on these two values: 2**22 consecutive ids share a bucket, and bucket
 # numbers wrap around after 2**16.
@@ -107,7 +112,7 @@ class StoredTable:
         rows = rows.withColumns(self._derived)
         if self._journal.read():
             self._journal.write(None)
-        write_partitions(rows, self.path, self.partition, keep_others=False)
+        write_partitions(rows, self.path, self.partition, keep_others=False, **_FORMAT)
         self._note(rows, batch_id, applied=True)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -140,6 +145,37 @@ class StoredTable:
             merged = join_groups(stored, changes, self.keys, "left_anti").unionByName(changes)
         self.replace_partitions(merged, batch_id)
 
+    def upsert_differing(self, rows: DataFrame, revise: Revise) -> None:
+        """Compare rows, one per key, with those of a ``keyed_table`` and upsert in one shuffle.
+
+        ``revise`` takes the stored and the offered fields of a key as structs, the first being null
+        for a new key. It returns the fields to store, or null to leave the row alone. Partitions
+        in which it changes nothing keep their files.
+        """
+        offered = publish(rows, f"{self._pending}/changes", **_FORMAT)
+        stored = self.read_around(offered)
+        both = stack([stored, offered.withColumn("_offered", F.lit(True))])
+
+        def fields(side: DataFrame, is_from_it: Column) -> Column:
+            return F.max(F.when(is_from_it, F.struct(*side.drop(*self.keys).columns)))
+
+        old = fields(stored, F.col("_offered").isNull())
+        new = fields(offered, F.col("_offered"))
+        revised = F.when(new.isNotNull(), revise(old, new))
+        # Ranges of keys bring the two versions together and are also the layout of the table.
+        place = [self.partition, *self.keys]
+        merged = (
+            both.withColumns(self._derived)
+            .repartitionByRange(task_count(self.spark, both.count(), SMALL_TASK_ROWS), *place)
+            .groupBy(place)
+            .agg(F.coalesce(revised, old).alias("row"), revised.isNotNull().alias("_revised"))
+            .select(*self.keys, "row.*", self.partition, "_revised")
+        )
+        pending = publish(merged, f"{self._pending}/partitions", **_FORMAT)
+        if changed := partition_values(pending.where("_revised"), self.partition):
+            self._note(pending.drop("_revised"), None, applied=False, clustered=changed)
+            self._recover()
+
     def _partitions_of(self, rows: DataFrame) -> list:
         return partition_values(rows.withColumns(self._derived), self.partition)
 
@@ -148,13 +184,17 @@ class StoredTable:
         entry = self._journal.read()
         if entry and not entry["applied"]:
             pending = self._scan(f"{self._pending}/partitions", entry)
-            write_partitions(pending, self.path, self.partition, keep_others=True)
+            if clustered := "clustered" in entry:
+                pending = pending.where(is_among(F.col(self.partition), entry["clustered"]))
+            write_partitions(
+                pending, self.path, self.partition, keep_others=True, clustered=clustered, **_FORMAT
+            )
             self._journal.write(entry | {"applied": True})
         return entry
 
-    def _note(self, rows: DataFrame, batch_id: int | None, applied: bool) -> None:
+    def _note(self, rows: DataFrame, batch_id: int | None, applied: bool, **more: list) -> None:
         schema = rows.schema.jsonValue()
-        self._journal.write({"schema": schema, "batch_id": batch_id, "applied": applied})
+        self._journal.write({"schema": schema, "batch_id": batch_id, "applied": applied, **more})
 
     def _scan(self, path: str, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import sum_or_zero
 from tillbook.operators.joins import stack
+from tillbook.session import small_tasks
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ALL_TABLES, Layout, read_table
 
 # A cell keeps its value in the slot for its type. Ids get their own, as doubles would merge
@@ -22,7 +24,8 @@ _TYPE_OF_SLOT = {"whole": "bigint", "fraction": "double", "day": "date", "text":
 def profile_tables(tables: dict[Layout, DataFrame]) -> DataFrame:
     """One row of exact counts and bounds per column, from one scan of each table.
 
-    Rows are taken apart into cells, and equal cells are counted before they are shuffled.
+    Rows are taken apart into cells, and equal cells are counted before they are shuffled. A task
+    holds an entry for each distinct cell that it sees, so the counting is done in small tasks.
     """
     names = [(layout.name, column) for layout in tables for column in layout.columns]
     numbers = {name: number for number, name in enumerate(names)}
@@ -47,6 +50,8 @@ def profile_tables(tables: dict[Layout, DataFrame]) -> DataFrame:
             F.max("day").alias("max_date"),
         )
     )
+    with small_tasks(cells.sparkSession, stack(rows.select() for rows in tables.values()).count()):
+        profile = materialize(profile, "profile")
     table_names, column_names = (F.lit(list(part)) for part in zip(*names))
     return profile.select(
         table_names[F.col("number")].alias("table_name"),

@@ -45,7 +45,7 @@ class BatchLog:
         run = (batch_id ^ (batch_id + 1)).bit_length() - 1
         if run:
             rows = publish(rows, f"{self.path}/latest")
-            self._write(self._combine(self._read(range(run)).unionByName(rows)), run)
+            self._write(self._combine(rows.unionByName(self._read(range(run)))), run)
         else:
             self._write(rows, run)
             rows = self._read([run])

@@ -21,6 +21,7 @@ from tillbook.operators.sales import (
 from tillbook.plans.reports.core import product_days, rank_product_days, ticket_columns
 from tillbook.plans.reports.publishing import TOP_PRODUCTS
 from tillbook.plans.reports.refresh import category_table
+from tillbook.session import small_tasks
 from tillbook.sources.parquet import publish
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.stored_table import StoredTable, is_among, partition_values
@@ -89,7 +90,9 @@ def start_category_tickets(
         seen = counted.select(*_MEMBER, F.lit(True).alias("seen"))
         members = join_groups(_members(headers, batch, products), seen, _MEMBER, "left")
         new = F.col("seen").isNull()
-        gains = log.append(members, batch_id).select(
+        with small_tasks(batch.sparkSession, batch.count()):
+            added = log.append(members, batch_id)
+        gains = added.select(
             month_label("month").alias("sale_month"),
             "category",
             (new & (F.col("is_order") == 0)).cast("int").alias("unique_customers"),
@@ -98,7 +101,9 @@ def start_category_tickets(
         )
         table.upsert(_add_up_tickets(gains), _add_up_tickets, batch_id)
 
-    return start_updating(items, table, handle, trigger)
+    # A stream keeps the settings that it starts with, and splits each batch's files by them.
+    with small_tasks(items.sparkSession):
+        return start_updating(items, table, handle, trigger)
 
 
 def stream_top_products_daily(

@@ -8,7 +8,8 @@ differs from the catalog is a real hint that the catalog is wrong.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import task_count
+from tillbook.functions.money import sum_or_zero
+from tillbook.session import small_tasks
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import PRODUCTS, read_table
 
@@ -20,9 +21,6 @@ SMOOTHING = 100
 # a candidate even for a product without name or price.
 _ANY = ""
 
-# Scoring turns a product into a row per clue and category, so a task takes few products.
-_PRODUCTS_PER_TASK = 100_000
-
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Each product's likeliest category and its probability; null if no other has a category."""
@@ -30,12 +28,23 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     clues = products.select("product_id", "category", F.explode(_clues()).alias("clue"))
     counts = clues.groupBy("clue", F.col("category").alias("label")).count()
     holders = F.sum("count").over(Window.partitionBy("clue"))
-    model = counts.withColumn("made_up", SMOOTHING * holders / range_size)
+    model = counts.withColumns({"holders": holders, "made_up": SMOOTHING * holders / range_size})
     model = materialize(model.dropna(subset="label"), "clue-counts")
 
+    # Scoring turns a product into a row per clue and category, so those rows size the tasks.
+    pairs = model.agg(sum_or_zero("holders")).first()[0]
+    with small_tasks(products.sparkSession, pairs) as tasks:
+        best = materialize(_likeliest(products, model, min(tasks, range_size)), "suggestions")
+    return products.select("product_id", "category").join(best, "product_id", "left")
+
+
+def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a category for every product from its name and price."""
+    return suggest_categories(read_table(spark, data_dir, PRODUCTS))
+
+
+def _likeliest(products: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
     others = F.col("count") - F.col("label").eqNullSafe(F.col("category")).cast("int")
-    # While Spark finds the model small enough to broadcast, this is the only shuffle of scoring.
-    tasks = task_count(products.sparkSession, range_size, _PRODUCTS_PER_TASK)
     dealt = products.repartition(tasks, "product_id")
     described = dealt.withColumn("clues", _clues()).select(
         "product_id", "category", F.size("clues").alias("clues"), F.explode("clues").alias("clue")
@@ -43,6 +52,8 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     candidates = (
         described.join(model, "clue")
         .where(others > 0)
+        # Spark skips this shuffle while it finds the model small enough to broadcast.
+        .repartition(tasks, "product_id")
         .groupBy("product_id", "clues", "label")
         .agg(
             F.max(F.when(F.col("clue") == _ANY, others)).alias("size"),
@@ -52,7 +63,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     unseen = F.log(SMOOTHING / (F.col("size") + SMOOTHING))
     log_odds = F.round(F.log("size") + F.col("evidence") + F.col("clues") * unseen, 8)
     top = F.max("log_odds").over(Window.partitionBy("product_id"))
-    best = (
+    return (
         candidates.withColumn("log_odds", log_odds)
         .withColumn("shortfall", F.col("log_odds") - top)
         .groupBy("product_id")
@@ -61,12 +72,6 @@ def suggest_categories(products: DataFrame) -> DataFrame:
             F.round(1 / F.sum(F.exp("shortfall")), 6).alias("confidence"),
         )
     )
-    return products.select("product_id", "category").join(best, "product_id", "left")
-
-
-def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a category for every product from its name and price."""
-    return suggest_categories(read_table(spark, data_dir, PRODUCTS))
 
 
 def _clues() -> Column:

@@ -17,7 +17,7 @@ from tillbook.operators.ordering import running_totals
 from tillbook.operators.sales import sales_lines
 from tillbook.session import run_together, task_count
 from tillbook.sources.csv_files import read_csv, write_csv_tables
-from tillbook.sources.scratch import output_folder
+from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, STORES, Layout, read_tables
 
 # The values that rows are drawn from. All ranges include both ends.
@@ -123,7 +123,10 @@ def written_lines(spark: SparkSession, folder: str) -> DataFrame:
     orders, items, products = (
         read_csv(spark, folder, layout) for layout in (ORDERS, ITEMS, PRODUCTS)
     )
-    lines = sales_lines(orders, items).join(products, "product_id")
+    # Spark sizes a CSV table by its whole files, and would shuffle every line a second time for a
+    # catalog whose needed columns are small enough to broadcast.
+    catalog = materialize(products.select("product_id", "category", "list_price"), "catalog")
+    lines = sales_lines(orders, items).join(catalog, "product_id")
     return lines.select(*ITEMS.columns, *ORDERS.columns[1:], "category", "list_price")
 
 

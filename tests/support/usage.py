@@ -22,6 +22,9 @@ def finished_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     yield stages
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
+        # A long session forgets its skipped stages first.
+        if spark.sparkContext.statusTracker().getStageInfo(number) is None:
+            continue
         stage = context.statusStore().lastStageAttempt(number)
         if tasks := stage.numCompleteTasks():
             counts = stage.shuffleReadRecords(), stage.shuffleWriteRecords()
